@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import approx, cleaning, drivers, earnings, feed, leaders, speeds, traffic
 from .session import new_run_dir, read_table
-from .sources import csv_lines, trip_files
+from .plans import batch_reports, merge, realtime, requests
+from .plans import traffic_statistics as stats_plan
+from .sources import csv_lines, report_files, trip_files
 
 # Fixed moments of the trailing-leader reports, as wall-clock texts.
 LEADERS_AS_OF = "2013-01-02 00:00:00"
@@ -250,3 +252,42 @@ def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_trips_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "trip-export")
     return trip_files.export_trips_gzip(spark, _raw(spark, tables_dir), out)
+
+
+def trip_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the raw trips as view ``trip`` and return ``SELECT * FROM trip``."""
+    trip_files.register_trip_view(_raw(spark, tables_dir), "trip")
+    return spark.sql("SELECT * FROM trip")
+
+
+def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "speed-report")
+    return report_files.write_report(spark, speeds.average_speeds(_clean(spark, tables_dir)), f"{out}/AverageSpeeds")
+
+
+# --- multi-step jobs ---------------------------------------------------------
+
+def resolve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.resolve_report_requests(read_table(spark, tables_dir, "report_requests"))
+
+
+def run_batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch_reports.run_batch_reports(spark, _raw(spark, tables_dir), new_run_dir(spark, "batch-reports"))
+
+
+def traffic_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats_plan.traffic_statistics(spark, _raw(spark, tables_dir), new_run_dir(spark, "traffic-statistics"))
+
+
+def realtime_leader_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return realtime.realtime_leader_board(spark, _raw(spark, tables_dir))
+
+
+def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the clean table from trip_records, then merge trip_csv_lines into it as a delivery."""
+    run = new_run_dir(spark, "trip-merge")
+    _clean(spark, tables_dir).write.parquet(f"{run}/clean_v0")
+    existing = spark.read.parquet(f"{run}/clean_v0")
+    merged = merge.incremental_trip_merge(existing, _lines(spark, tables_dir), f"{run}/malformed_lines")
+    merged.write.parquet(f"{run}/clean_v1")
+    return spark.read.parquet(f"{run}/clean_v1")

@@ -60,3 +60,9 @@ def export_trips_gzip(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
     """Export ``raw`` as gzip CSV under ``path`` and return the rows read back."""
     export_trips(raw, path, "gzip")
     return read_trips(spark, path, "csv")
+
+
+def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:
+    """Expose raw trips as a temporary view for ad-hoc SQL (``SELECT ... FROM trip``)."""
+    raw.createOrReplaceTempView(name)
+    return raw.sparkSession.table(name)
