@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..functions.timecols import HALF_HOUR_S, epoch_seconds, floor_seconds, from_epoch_seconds
 
 
-def _fragments(trips: DataFrame, width_s: int, keep: list[str]) -> DataFrame:
+def period_pieces(trips: DataFrame, width_s: int, keep: list[str]) -> DataFrame:
+    """Split [pickup_ts, dropoff_ts) into ``width_s`` buckets: ``keep`` + (period, seconds)."""
     s = epoch_seconds(F.col("pickup_ts"))
     e = epoch_seconds(F.col("dropoff_ts"))
     # Reversed or empty intervals have no fragment; a trip ending exactly on
@@ -38,7 +39,7 @@ def split_by_period(trips: DataFrame, width_s: int = HALF_HOUR_S) -> DataFrame:
     Trips are identified by (driver, vehicle, dropoff_ts). Per trip the
     seconds sum to its duration. Long trips are split fully, never capped.
     """
-    return _fragments(trips, width_s, ["driver", "vehicle", "dropoff_ts"])
+    return period_pieces(trips, width_s, ["driver", "vehicle", "dropoff_ts"])
 
 
 def trip_speed() -> Column:
@@ -49,7 +50,7 @@ def trip_speed() -> Column:
 def speed_fragments(trips: DataFrame, width_s: int = HALF_HOUR_S) -> DataFrame:
     """The split_by_period rows, each with the whole trip's speed (mph)."""
     with_speed = trips.withColumn("mph", trip_speed())
-    return _fragments(with_speed, width_s, ["driver", "vehicle", "dropoff_ts", "mph"]).select(
+    return period_pieces(with_speed, width_s, ["driver", "vehicle", "dropoff_ts", "mph"]).select(
         "driver", "vehicle", "dropoff_ts", "period", "seconds", "mph"
     )
 
@@ -61,15 +62,31 @@ def weighted_mean(df: DataFrame, keys: list[str], value: str, weight: str, name:
     )
 
 
+# Exact type for speed x seconds sums: a sum that does not depend on the
+# order rows are added in, so the report is the same for any partitioning,
+# and a streaming update can take a replaced trip's share back out exactly.
+SPEED_WEIGHT = "decimal(38,12)"
+
+
+def speed_weight(mph: Column, seconds: Column) -> Column:
+    return (mph * seconds).cast(SPEED_WEIGHT)
+
+
+def mean_speed(weight_sum: Column, seconds_sum: Column, decimals: int = 6) -> Column:
+    return F.round(F.try_divide(weight_sum.cast("double"), seconds_sum.cast("double")), decimals)
+
+
 def average_speeds(trips: DataFrame, width_s: int = HALF_HOUR_S, decimals: int = 6) -> DataFrame:
     """Time-weighted mean speed of traffic per half hour, in period order.
 
     Only fragment rows are needed: the explode feeds a partial hash aggregate
     directly, so nothing wider than (period, seconds, mph) is shuffled.
     """
-    frags = _fragments(trips.withColumn("mph", trip_speed()), width_s, ["mph"])
-    means = weighted_mean(frags, ["period"], "mph", "seconds", "mph")
-    return means.select("period", F.round(F.col("mph"), decimals).alias("mph")).orderBy("period")
+    frags = period_pieces(trips.withColumn("mph", trip_speed()), width_s, ["mph"])
+    sums = frags.groupBy("period").agg(
+        F.sum(speed_weight(F.col("mph"), F.col("seconds"))).alias("wsum"), F.sum("seconds").alias("secs")
+    )
+    return sums.select("period", mean_speed(F.col("wsum"), F.col("secs"), decimals).alias("mph")).orderBy("period")
 
 
 def approx_speed_median_per_period(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -113,4 +130,5 @@ SPLIT_BY_PERIOD_SQL = _fragments_sql() + " SELECT driver, vehicle, dropoff_ts, p
 SPEED_FRAGMENTS_SQL = _fragments_sql() + " SELECT driver, vehicle, dropoff_ts, period, seconds, mph FROM pieces"
 
 AVERAGE_SPEEDS_SQL = _fragments_sql() + """
-SELECT period, round(sum(mph * seconds) / sum(seconds), 6) AS mph FROM pieces GROUP BY period ORDER BY period"""
+SELECT period, round(CAST(sum(CAST(mph * seconds AS DECIMAL(38,12))) AS DOUBLE) / sum(seconds), 6) AS mph
+FROM pieces GROUP BY period ORDER BY period"""

@@ -1,0 +1,43 @@
+"""Tables that streaming jobs keep per micro-batch, written idempotently.
+
+Every micro-batch writes its rows tagged with its ``batch_id`` into Parquet
+tables partitioned by ``batch_id`` (plus any extra partition columns), with
+dynamic partition overwrite. A batch that Spark re-runs after a failure or
+a restart (it re-runs the last batch that is not committed in the query's
+checkpoint, with the same id and the same input) therefore replaces exactly
+its own earlier partial output: nothing is lost and nothing is counted
+twice. Readers fold the per-batch rows (sums of deltas, or the preferred
+row per key), so the tables are append-style changelogs that can be
+compacted offline.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows into ``path``, replacing only that batch's partitions."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(path)
+    )
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all written batches (or of batches before ``before``); empty if none yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    df = spark.read.schema(schema + ", batch_id bigint").parquet(path)
+    return df if before is None else df.where(F.col("batch_id") < before)
