@@ -26,7 +26,7 @@ whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,10 +68,10 @@ def _key_match(left: DataFrame, right: DataFrame) -> list:
     return [left[c].eqNullSafe(right[c]) for c in TRIP_KEY]
 
 
-def _signed(x, sign=F.col("sign")):
+def _signed(x: Column) -> Column:
     """``x`` or ``-x`` by the row's sign; negation keeps the exact decimal type,
     where multiplying by the sign would widen it and lose scale."""
-    return F.when(sign > 0, x).otherwise(-x)
+    return F.when(F.col("sign") > 0, x).otherwise(-x)
 
 
 def _contributions(trips: DataFrame, sign: int) -> DataFrame:
