@@ -31,7 +31,9 @@ HEADER_LINE = ",".join(RAW_NAMES)
 # commas and quotes. Possessive quantifiers keep long junk lines linear.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
-FIELD_TOKEN = rf"(?:^|,)({_FIELD})"
+# Applied to the line with a comma put in front, so every field, the first
+# one included, is a comma followed by its text and no match is empty.
+FIELD_TOKEN = rf",({_FIELD})"
 
 INT_TEXT = r"^-?[0-9]+$"
 DOUBLE_TEXT = r"^(?:-?[0-9]+(?:\.[0-9]+)?|NaN|Inf|-Inf)$"
@@ -51,7 +53,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     text = _strip_cr(F.col("line"))
     with_text = lines.withColumn("text", text)
     quotes = F.length(F.col("text")) - F.length(F.regexp_replace(F.col("text"), '"', ""))
-    fields = F.regexp_extract_all(F.col("text"), F.lit(FIELD_TOKEN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_TOKEN), 1)
     kind = (
         F.when((F.col("text") == "") | (F.col("text") == HEADER_LINE), F.lit("skip"))
         .when(F.pmod(quotes, F.lit(2)) == 1, F.lit("quote"))

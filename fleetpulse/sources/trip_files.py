@@ -28,7 +28,10 @@ CSV_OPTIONS = {
     "negativeInf": "-Infinity",
 }
 
-READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", mode="PERMISSIVE", multiLine="true")
+# Reading: an unquoted empty field is null and a quoted empty field is an
+# empty text. Spark turns any field equal to ``nullValue`` into null, so the
+# null marker for unquoted empty fields must differ from the empty text.
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", mode="PERMISSIVE", multiLine="true")
 
 
 def read_trips(spark: SparkSession, path: str, fmt: str = "csv", header: bool = False) -> DataFrame:
@@ -66,3 +69,9 @@ def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:
     """Expose raw trips as a temporary view for ad-hoc SQL (``SELECT ... FROM trip``)."""
     raw.createOrReplaceTempView(name)
     return raw.sparkSession.table(name)
+
+
+# Reference SQL (DuckDB dialect): the gzip export reads back as the raw table,
+# and the ``trip`` view shows the raw table as it is.
+EXPORT_TRIPS_GZIP_SQL = "SELECT * FROM trip_records"
+TRIP_SQL_VIEW_SQL = "SELECT * FROM trip_records"
