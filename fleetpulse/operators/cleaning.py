@@ -230,7 +230,9 @@ __all__ = [
 # names) stating what the cleaning queries return; tests compare against it.
 TIME_TEXT_SQL = r"'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'"
 
-NORMALIZED_TRIPS_CTE_SQL = f"""
+def normalized_trips_cte(source: str) -> str:
+    """The cleaning steps as DuckDB CTEs (norm, valid, dedup, clean) over ``source``."""
+    return f"""
 norm0 AS (
   SELECT vehicle, driver,
     CASE WHEN regexp_matches(pickup_datetime_s, {TIME_TEXT_SQL})
@@ -240,7 +242,7 @@ norm0 AS (
     coalesce(trip_distance, 0.0) AS distance,
     coalesce(fare_amount, 0.0) AS fare,
     coalesce(tip_amount, 0.0) AS tip
-  FROM trip_records
+  FROM {source}
 ),
 norm AS (
   SELECT *, epoch_us(dropoff_ts) // 1000000 - epoch_us(pickup_ts) // 1000000 AS duration_s,
@@ -268,6 +270,9 @@ clean AS (
 )
 """
 
+
+NORMALIZED_TRIPS_CTE_SQL = normalized_trips_cte("trip_records")
+
 NORMALIZE_TRIPS_SQL = f"WITH {NORMALIZED_TRIPS_CTE_SQL} SELECT vehicle, driver, pickup_ts, dropoff_ts, distance, fare, tip, duration_s, parse_ok FROM norm"
 
 ASSIGN_PERIOD_SQL = f"""WITH {NORMALIZED_TRIPS_CTE_SQL}

@@ -232,7 +232,9 @@ SELECT TIMESTAMP '2013-01-02 00:00:00' AS as_of, CAST(hours AS INTEGER) AS hours
        CAST(distance AS DOUBLE) AS distance, CAST(trips AS BIGINT) AS trips
 FROM r WHERE rn = 1"""
 
-LEADER_HISTORY_SQL = f"""WITH ev AS ({DROPOFF_EVENTS_SQL}),
+def leader_history_sql(events_sql: str, extra: str = "") -> str:
+    """Brute-force leaders at every tick of 2013-01-02 over the events of ``events_sql``."""
+    return f"""WITH ev AS ({events_sql}),
 ticks AS (SELECT unnest(range(TIMESTAMP '2013-01-02 00:00:00', TIMESTAMP '2013-01-03 00:00:01', INTERVAL 20 SECOND)) AS as_of),
 h AS (SELECT unnest([24, 4, 1]) AS hours),
 w AS (SELECT t.as_of, h.hours, ev.driver, ev.distance FROM ticks t, h, ev
@@ -242,5 +244,8 @@ d AS (SELECT as_of, hours, driver, sum(CAST(distance AS DECIMAL(28,10))) AS dist
 r AS (SELECT *, row_number() OVER (PARTITION BY as_of, hours ORDER BY distance DESC, driver) AS rn,
              sum(n) OVER (PARTITION BY as_of, hours) AS trips FROM d)
 SELECT as_of, CAST(hours AS INTEGER) AS hours, driver, CAST(distance AS DOUBLE) AS distance,
-       CAST(trips AS BIGINT) AS trips
+       CAST(trips AS BIGINT) AS trips{extra}
 FROM r WHERE rn = 1"""
+
+
+LEADER_HISTORY_SQL = leader_history_sql(DROPOFF_EVENTS_SQL)

@@ -43,3 +43,17 @@ def incremental_trip_merge(existing: DataFrame, delivery_lines: DataFrame, quara
     if quarantine_path is not None:
         malformed_csv_lines(delivery_lines).write.mode("errorifexists").parquet(quarantine_path)
     return merge_clean_trips(existing, load_trip_csv(delivery_lines))
+
+
+# Reference SQL (DuckDB dialect): the merged table is the cleaning job over the
+# union of the old raw rows and the delivery's parsed rows.
+def _merge_sql() -> str:
+    from ..operators.cleaning import normalized_trips_cte
+    from ..sources.csv_lines import LOAD_TRIP_CSV_SQL
+
+    cols = ", ".join(RAW_NAMES)
+    union = f"(SELECT {cols} FROM trip_records UNION ALL SELECT {cols} FROM ({LOAD_TRIP_CSV_SQL}))"
+    return f"WITH {normalized_trips_cte(union)} SELECT * FROM clean"
+
+
+INCREMENTAL_TRIP_MERGE_SQL = _merge_sql()

@@ -41,3 +41,21 @@ def realtime_leader_board(
     loaded = events.count()
     board = leader_history(events, start, end, step_s, hours)
     return board.withColumn("loaded", F.lit(loaded).cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect): brute-force leaders at every tick over the
+# two days of drop-offs taken from the raw trip table, with the loaded count.
+def _board_sql() -> str:
+    from ..operators.leaders import leader_history_sql
+
+    events = r"""SELECT try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') AS dropoff_ts, driver,
+    trip_distance AS distance
+  FROM trip_records
+  WHERE driver IS NOT NULL AND trip_distance IS NOT NULL AND isfinite(trip_distance)
+    AND regexp_matches(dropoff_datetime_s, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+    AND try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') > TIMESTAMP '2013-01-01 00:00:00'
+    AND try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') < TIMESTAMP '2013-01-03 00:00:00'"""
+    return leader_history_sql(events, f", (SELECT count(*) FROM ({events})) AS loaded")
+
+
+REALTIME_LEADER_BOARD_SQL = _board_sql()

@@ -57,3 +57,13 @@ def resolve_report_requests(requests: DataFrame) -> DataFrame:
     return requests.select(
         F.col("request_id"), F.explode(selected).alias("report"), hdfs.alias("hdfs")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what request resolution returns.
+_MAPPING_ROWS = ", ".join(f"('{arg}', '{rep}')" for arg, reps in ARGUMENT_REPORTS.items() for rep in reps)
+
+RESOLVE_REPORT_REQUESTS_SQL = f"""WITH a AS (
+  SELECT request_id, upper(x) AS u FROM (SELECT request_id, unnest(args) AS x FROM report_requests) WHERE x IS NOT NULL
+), m AS (SELECT * FROM (VALUES {_MAPPING_ROWS}) AS m(arg, report)),
+h AS (SELECT request_id, bool_or(u = '{HDFS_ARGUMENT}') AS hdfs FROM a GROUP BY request_id)
+SELECT DISTINCT a.request_id, m.report, h.hdfs FROM a JOIN m ON a.u = m.arg JOIN h USING (request_id)"""

@@ -140,3 +140,89 @@ def quality_report_by_file(lines: DataFrame) -> DataFrame:
         (F.col("parsed") - F.col("valid")).cast("bigint").alias("invalid"),
         F.col("exceptions").cast("bigint").alias("exceptions"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the delivered-line queries return.
+_FIELD_RE2 = '(?:"(?:[^"]|"")*"|[^,"]*)'
+
+
+def _judged_lines_sql() -> str:
+    header = HEADER_LINE
+    return f"""l AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+  FROM trip_csv_lines
+), j AS (
+  SELECT *, length(text) - length(replace(text, '"', '')) AS quotes,
+         regexp_extract_all(',' || text, ',({_FIELD_RE2})', 1) AS f
+  FROM l
+), k AS (
+  SELECT *, CASE
+      WHEN text = '' OR text = '{header}' THEN 'skip'
+      WHEN quotes % 2 = 1 THEN 'quote'
+      WHEN NOT regexp_full_match(text, '{_FIELD_RE2}(?:,{_FIELD_RE2})*') THEN 'field_count'
+      WHEN len(f) <> 17 THEN 'field_count'
+      ELSE 'row' END AS kind
+  FROM j
+)"""
+
+
+def _value_sql(i: int) -> str:
+    v = f"f[{i + 1}]"
+    return f"""(CASE WHEN {v} = '' THEN NULL WHEN starts_with({v}, '"')
+      THEN replace({v}[2:length({v}) - 1], '""', '"') ELSE {v} END)"""
+
+
+def _typed_sql(i: int, dtype: T.DataType) -> str:
+    v = _value_sql(i)
+    if isinstance(dtype, T.IntegerType):
+        return f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+    if isinstance(dtype, T.DoubleType):
+        return (f"CASE WHEN {v} = 'NaN' THEN CAST('NaN' AS DOUBLE) WHEN {v} = 'Inf' THEN CAST('inf' AS DOUBLE) "
+                f"WHEN {v} = '-Inf' THEN CAST('-inf' AS DOUBLE) "
+                f"WHEN regexp_full_match({v}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({v} AS DOUBLE) END")
+    return v
+
+
+def _parsed_rows_sql() -> str:
+    cols = ",\n  ".join(f"{_typed_sql(i, dt)} AS {name}" for i, (name, dt) in enumerate(RAW_COLUMNS))
+    return f"SELECT file_name, line_no,\n  {cols}\nFROM k WHERE kind = 'row'"
+
+
+LOAD_TRIP_CSV_SQL = f"WITH {_judged_lines_sql()} {_parsed_rows_sql()}"
+
+MALFORMED_CSV_LINES_SQL = f"""WITH {_judged_lines_sql()}
+SELECT file_name, line_no, line, kind AS reason FROM k WHERE kind IN ('quote', 'field_count')"""
+
+
+def _quality_by_file_sql() -> str:
+    from ..operators.cleaning import TIME_TEXT_SQL
+
+    return f"""WITH {_judged_lines_sql()},
+rows AS ({_parsed_rows_sql()}),
+typed AS (
+  SELECT file_name,
+    CASE WHEN regexp_matches(pickup_datetime_s, {TIME_TEXT_SQL})
+         THEN try_strptime(pickup_datetime_s, '%Y-%m-%d %H:%M:%S') END AS p,
+    CASE WHEN regexp_matches(dropoff_datetime_s, {TIME_TEXT_SQL})
+         THEN try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') END AS d,
+    coalesce(trip_distance, 0.0) AS dist, coalesce(fare_amount, 0.0) AS fa, coalesce(tip_amount, 0.0) AS ti
+  FROM rows
+), flags AS (
+  SELECT file_name,
+    count(*) AS parsed,
+    count(*) FILTER (WHERE p IS NOT NULL AND d IS NOT NULL AND p < d AND isfinite(dist) AND dist > 0
+                     AND isfinite(fa) AND fa > 0 AND isfinite(ti) AND ti >= 0) AS valid,
+    count(*) FILTER (WHERE p IS NULL OR d IS NULL) AS exceptions
+  FROM typed GROUP BY file_name
+), lines AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'skip') AS skipped,
+         count(*) FILTER (WHERE kind IN ('quote', 'field_count')) AS malformed
+  FROM k GROUP BY file_name
+)
+SELECT lines.file_name, lines, skipped, malformed, coalesce(parsed, 0) AS parsed, coalesce(valid, 0) AS valid,
+       coalesce(parsed, 0) - coalesce(valid, 0) AS invalid, coalesce(exceptions, 0) AS exceptions
+FROM lines LEFT JOIN flags USING (file_name)"""
+
+
+QUALITY_REPORT_BY_FILE_SQL = _quality_by_file_sql()

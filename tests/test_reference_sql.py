@@ -10,7 +10,8 @@ import pytest
 
 from fleetpulse import jobs
 from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, speeds, traffic
-from fleetpulse.sources import trip_files
+from fleetpulse.plans import merge, realtime, requests
+from fleetpulse.sources import csv_lines, trip_files
 
 CASES = {
     "normalize_trips": (jobs.normalize_trips, cleaning.NORMALIZE_TRIPS_SQL),
@@ -55,6 +56,12 @@ CASES = {
     "late_feed_rows": (jobs.late_feed_rows, feed.LATE_FEED_ROWS_SQL),
     "feed_redeliveries": (jobs.feed_redeliveries, feed.FEED_REDELIVERIES_SQL),
     "export_trips_gzip": (jobs.export_trips_gzip, trip_files.EXPORT_TRIPS_GZIP_SQL),
+    "load_trip_csv": (jobs.load_trip_csv, csv_lines.LOAD_TRIP_CSV_SQL),
+    "malformed_csv_lines": (jobs.malformed_csv_lines, csv_lines.MALFORMED_CSV_LINES_SQL),
+    "quality_report_by_file": (jobs.quality_report_by_file, csv_lines.QUALITY_REPORT_BY_FILE_SQL),
+    "resolve_report_requests": (jobs.resolve_report_requests, requests.RESOLVE_REPORT_REQUESTS_SQL),
+    "incremental_trip_merge": (jobs.incremental_trip_merge, merge.INCREMENTAL_TRIP_MERGE_SQL),
+    "realtime_leader_board": (jobs.realtime_leader_board, realtime.REALTIME_LEADER_BOARD_SQL),
 }
 
 # Jobs whose rows come in a defined order.
