@@ -16,17 +16,35 @@ from pyspark.sql import functions as F
 from ..functions.timecols import HALF_HOUR_S, epoch_seconds, floor_seconds, from_epoch_seconds
 
 
+# Buckets are enumerated in blocks of this many buckets, so no single row
+# builds an array longer than one block plus one entry per block, however
+# long its trip lasts.
+PIECES_PER_BLOCK = 48
+
+
 def period_pieces(trips: DataFrame, width_s: int, keep: list[str]) -> DataFrame:
-    """Split [pickup_ts, dropoff_ts) into ``width_s`` buckets: ``keep`` + (period, seconds)."""
+    """Split [pickup_ts, dropoff_ts) into ``width_s`` buckets: ``keep`` + (period, seconds).
+
+    Every bucket the interval overlaps gets one row, without a cap. The
+    buckets are enumerated in two levels (blocks, then buckets inside a
+    block), which keeps per-row memory small for trips lasting days or more.
+    """
     s = epoch_seconds(F.col("pickup_ts"))
     e = epoch_seconds(F.col("dropoff_ts"))
     # Reversed or empty intervals have no fragment; a trip ending exactly on
     # a boundary gets no empty last piece (the grid stops at e - 1).
     spans = trips.select(*keep, s.alias("_s"), e.alias("_e")).where(F.col("_s") < F.col("_e"))
+    first = floor_seconds(F.col("_s"), width_s)
+    last = floor_seconds(F.col("_e") - 1, width_s)
+    block = width_s * PIECES_PER_BLOCK
+    blocks = F.sequence(floor_seconds(first, block), floor_seconds(last, block), F.lit(block).cast("bigint"))
+    in_blocks = spans.select(*keep, "_s", "_e", F.explode(blocks).alias("_b"))
     starts = F.sequence(
-        floor_seconds(F.col("_s"), width_s), floor_seconds(F.col("_e") - 1, width_s), F.lit(width_s).cast("bigint")
+        F.greatest(floor_seconds(F.col("_s"), width_s), F.col("_b")),
+        F.least(floor_seconds(F.col("_e") - 1, width_s), F.col("_b") + (block - width_s)),
+        F.lit(width_s).cast("bigint"),
     )
-    exploded = spans.select(*keep, "_s", "_e", F.explode(starts).alias("_p"))
+    exploded = in_blocks.select(*keep, "_s", "_e", F.explode(starts).alias("_p"))
     seconds = F.least(F.col("_e"), F.col("_p") + width_s) - F.greatest(F.col("_s"), F.col("_p"))
     return exploded.select(
         *keep, from_epoch_seconds(F.col("_p")).alias("period"), seconds.cast("bigint").alias("seconds")
