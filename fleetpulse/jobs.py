@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import approx, cleaning, drivers, earnings, feed, leaders, speeds, traffic
 from .session import new_run_dir, read_table
-from .plans import batch_reports, merge, realtime, requests
+from .plans import batch_reports, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
 from .sources import csv_lines, report_files, trip_files
 
@@ -68,7 +68,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.quarantine_invalid_trips(_raw(spark, tables_dir))
+    return landing.quarantine_trips(spark, _raw(spark, tables_dir), new_run_dir(spark, "trip-quarantine"))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +82,11 @@ def count_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- delivered CSV files ----------------------------------------------------
 
 def load_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.load_trip_csv(_lines(spark, tables_dir))
+    return landing.land_delivery(spark, _lines(spark, tables_dir), new_run_dir(spark, "delivery"))
 
 
 def malformed_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_lines.malformed_csv_lines(_lines(spark, tables_dir))
+    return landing.quarantine_delivery(spark, _lines(spark, tables_dir), new_run_dir(spark, "delivery-quarantine"))
 
 
 def quality_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
