@@ -75,3 +75,9 @@ def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:
 # and the ``trip`` view shows the raw table as it is.
 EXPORT_TRIPS_GZIP_SQL = "SELECT * FROM trip_records"
 TRIP_SQL_VIEW_SQL = "SELECT * FROM trip_records"
+
+
+def trip_sql(raw: DataFrame, query: str, name: str = "trip") -> DataFrame:
+    """Run an ad-hoc SQL ``query`` against the raw trips registered as view ``name``."""
+    register_trip_view(raw, name)
+    return raw.sparkSession.sql(query)

@@ -113,3 +113,21 @@ def test_history_agrees_with_single_moment(spark, tables):
         single = leaders.trailing_leaders(events, moment)
         at = history.where(F.col("as_of") == F.lit(moment).cast("timestamp_ntz"))
         assert sorted(map(tuple, at.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_command_line_reports(spark, scratch_dir):
+    from fleetpulse.__main__ import main
+    from fleetpulse.sources.trip_files import export_trips
+
+    rows = [trip("2013-01-01 00:15:00", "2013-01-01 01:15:00", 10.0, 8.0, 1.0)]
+    export_trips(raw_frame(spark, rows), f"{scratch_dir}/trips", "none")
+    assert main(["reports", f"{scratch_dir}/trips", f"{scratch_dir}/out", "averagespeeds"]) == 0
+    with open(f"{scratch_dir}/out/AverageSpeeds") as fh:
+        assert fh.read().splitlines() == ["2013-01-01 00:00,10.00", "2013-01-01 00:30,10.00", "2013-01-01 01:00,10.00"]
+
+
+def test_trip_sql(spark):
+    from fleetpulse.sources.trip_files import trip_sql
+
+    raw = raw_frame(spark, [trip("2013-01-01 10:00:00", "2013-01-01 10:10:00", 2.5)])
+    assert trip_sql(raw, "SELECT sum(trip_distance) AS d FROM trip").collect()[0]["d"] == 2.5
