@@ -226,7 +226,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their own
+# Expected-result SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the cleaning queries return; tests compare against it.
 TIME_TEXT_SQL = r"'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'"
 

@@ -28,7 +28,7 @@ def driver_of_the_year(trips: DataFrame) -> DataFrame:
     return best.select("year", "driver", to_double(F.col("distance")).alias("distance")).orderBy("year")
 
 
-# Reference SQL (DuckDB dialect) stating what the driver queries return.
+# Expected-result SQL (DuckDB dialect) stating what the driver queries return.
 def _distance_sql(tail: str) -> str:
     from .cleaning import NORMALIZED_TRIPS_CTE_SQL
 

@@ -137,7 +137,7 @@ def top_earner_chart_series(trips: DataFrame, year: int = 2013) -> DataFrame:
     ).orderBy("day")
 
 
-# Reference SQL (DuckDB dialect) stating what the money queries return.
+# Expected-result SQL (DuckDB dialect) stating what the money queries return.
 def _clean_sql(tail: str) -> str:
     from .cleaning import NORMALIZED_TRIPS_CTE_SQL
 

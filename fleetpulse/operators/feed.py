@@ -68,7 +68,7 @@ def feed_redeliveries(feed: DataFrame) -> DataFrame:
     ).select(msgs["seq"].alias("seq"), F.col("_first.seq").alias("first_seq"))
 
 
-# Reference SQL (DuckDB dialect) stating what the feed checks return.
+# Expected-result SQL (DuckDB dialect) stating what the feed checks return.
 LATE_FEED_ROWS_SQL = r"""WITH ev AS (
   SELECT seq, arrival_ts, try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') AS dropoff_ts
   FROM dropoff_feed

@@ -204,7 +204,7 @@ def leaders_on_grid(
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the drop-off queries return.
+# Expected-result SQL (DuckDB dialect) stating what the drop-off queries return.
 DROPOFF_EVENTS_SQL = r"""SELECT seq,
   try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') AS dropoff_ts, driver, trip_distance AS distance
 FROM dropoff_feed

@@ -123,7 +123,7 @@ def approx_speed_median_per_period(trips: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the speed queries return.
+# Expected-result SQL (DuckDB dialect) stating what the speed queries return.
 def _fragments_sql() -> str:
     from .cleaning import NORMALIZED_TRIPS_CTE_SQL
 

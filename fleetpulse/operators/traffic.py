@@ -93,7 +93,7 @@ def latest(counts: DataFrame, k: int = 20) -> DataFrame:
     return _report_order(top)
 
 
-# Reference SQL (DuckDB dialect) stating what the traffic queries return.
+# Expected-result SQL (DuckDB dialect) stating what the traffic queries return.
 def _traffic_sql(width: int) -> str:
     return rf"""WITH t AS (
   SELECT epoch_us(CASE WHEN regexp_matches(dropoff_datetime_s, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$')

@@ -45,7 +45,7 @@ def incremental_trip_merge(existing: DataFrame, delivery_lines: DataFrame, quara
     return merge_clean_trips(existing, load_trip_csv(delivery_lines))
 
 
-# Reference SQL (DuckDB dialect): the merged table is the cleaning job over the
+# Expected-result SQL (DuckDB dialect): the merged table is the cleaning job over the
 # union of the old raw rows and the delivery's parsed rows.
 def _merge_sql() -> str:
     from ..operators.cleaning import normalized_trips_cte

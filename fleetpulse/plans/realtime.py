@@ -43,7 +43,7 @@ def realtime_leader_board(
     return board.withColumn("loaded", F.lit(loaded).cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect): brute-force leaders at every tick over the
+# Expected-result SQL (DuckDB dialect): brute-force leaders at every tick over the
 # two days of drop-offs taken from the raw trip table, with the loaded count.
 def _board_sql() -> str:
     from ..operators.leaders import leader_history_sql

@@ -59,7 +59,7 @@ def resolve_report_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what request resolution returns.
+# Expected-result SQL (DuckDB dialect) stating what request resolution returns.
 _MAPPING_ROWS = ", ".join(f"('{arg}', '{rep}')" for arg, reps in ARGUMENT_REPORTS.items() for rep in reps)
 
 RESOLVE_REPORT_REQUESTS_SQL = f"""WITH a AS (

@@ -1,6 +1,6 @@
 """Parsing delivered trip CSV files that arrive line by line.
 
-Each delivered line is judged and split with built-in string and regex
+Each delivered line is classified and split with built-in string and regex
 expressions, so parsing runs inside whole-stage codegen with no Python per
 row. Rules:
 
@@ -43,7 +43,7 @@ def _strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (line without one trailing CR), ``kind`` and ``fields``.
 
     ``kind`` is ``skip`` for blank and header lines, ``quote`` or
@@ -79,8 +79,8 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed raw rows (with file_name and line_no) from well-formed 17-field lines."""
-    judged = judge_lines(lines).where(F.col("kind") == "row")
-    with_vals = judged.select("file_name", "line_no", F.transform(F.col("fields"), _unquote_token).alias("_vals"))
+    classified = classify_lines(lines).where(F.col("kind") == "row")
+    with_vals = classified.select("file_name", "line_no", F.transform(F.col("fields"), _unquote_token).alias("_vals"))
     cols = [
         _typed(F.get(F.col("_vals"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)
     ]
@@ -100,8 +100,8 @@ def load_trip_csv(lines: DataFrame) -> DataFrame:
 
 def malformed_csv_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read as one trip record, with the reason, for the quarantine."""
-    judged = judge_lines(lines)
-    return judged.where(F.col("kind").isin("quote", "field_count")).select(
+    classified = classify_lines(lines)
+    return classified.where(F.col("kind").isin("quote", "field_count")).select(
         "file_name", "line_no", "line", F.col("kind").alias("reason")
     )
 
@@ -114,8 +114,8 @@ def quality_report_by_file(lines: DataFrame) -> DataFrame:
     """
     from ..operators.cleaning import is_valid_trip, normalize_trips
 
-    judged = judge_lines(lines).withColumn("_vals", F.transform(F.col("fields"), _unquote_token))
-    typed = judged.select(
+    classified = classify_lines(lines).withColumn("_vals", F.transform(F.col("fields"), _unquote_token))
+    typed = classified.select(
         "file_name",
         "kind",
         *[_typed(F.get(F.col("_vals"), i), dtype).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)],
@@ -142,11 +142,11 @@ def quality_report_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the delivered-line queries return.
+# Expected-result SQL (DuckDB dialect) stating what the delivered-line queries return.
 _FIELD_RE2 = '(?:"(?:[^"]|"")*"|[^,"]*)'
 
 
-def _judged_lines_sql() -> str:
+def _classified_lines_sql() -> str:
     header = HEADER_LINE
     return f"""l AS (
   SELECT file_name, line_no, line,
@@ -189,16 +189,16 @@ def _parsed_rows_sql() -> str:
     return f"SELECT file_name, line_no,\n  {cols}\nFROM k WHERE kind = 'row'"
 
 
-LOAD_TRIP_CSV_SQL = f"WITH {_judged_lines_sql()} {_parsed_rows_sql()}"
+LOAD_TRIP_CSV_SQL = f"WITH {_classified_lines_sql()} {_parsed_rows_sql()}"
 
-MALFORMED_CSV_LINES_SQL = f"""WITH {_judged_lines_sql()}
+MALFORMED_CSV_LINES_SQL = f"""WITH {_classified_lines_sql()}
 SELECT file_name, line_no, line, kind AS reason FROM k WHERE kind IN ('quote', 'field_count')"""
 
 
 def _quality_by_file_sql() -> str:
     from ..operators.cleaning import TIME_TEXT_SQL
 
-    return f"""WITH {_judged_lines_sql()},
+    return f"""WITH {_classified_lines_sql()},
 rows AS ({_parsed_rows_sql()}),
 typed AS (
   SELECT file_name,

@@ -17,7 +17,8 @@ from ..functions.timecols import minute_label
 REPORT_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": ""}
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, the path object and the JVM view."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -38,7 +39,7 @@ def write_single_csv(df: DataFrame, path: str, order: list[Column], columns: lis
     if columns is not None:
         out = out.select(*columns)
     out.write.options(**REPORT_CSV_OPTIONS).mode("errorifexists").csv(parts)
-    fs, parts_path, jvm = _hadoop_fs(spark, parts)
+    fs, parts_path, jvm = hadoop_fs(spark, parts)
     target = jvm.org.apache.hadoop.fs.Path(path)
     written = [s.getPath() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-")]
     if written:

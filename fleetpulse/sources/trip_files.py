@@ -71,7 +71,7 @@ def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:
     return raw.sparkSession.table(name)
 
 
-# Reference SQL (DuckDB dialect): the gzip export reads back as the raw table,
+# Expected-result SQL (DuckDB dialect): the gzip export reads back as the raw table,
 # and the ``trip`` view shows the raw table as it is.
 EXPORT_TRIPS_GZIP_SQL = "SELECT * FROM trip_records"
 TRIP_SQL_VIEW_SQL = "SELECT * FROM trip_records"

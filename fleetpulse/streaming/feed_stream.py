@@ -174,7 +174,7 @@ def emitted_leaders(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_batches(spark, f"{state_dir}/leaders", LEADER_SCHEMA).drop("batch_id")
 
 
-# Reference SQL (DuckDB dialect): the landed events table after the feed is read.
+# Expected-result SQL (DuckDB dialect): the landed events table after the feed is read.
 INGEST_DROPOFF_FEED_SQL = r"""SELECT seq, arrival_ts,
   try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') AS dropoff_ts, driver, vehicle, trip_distance AS distance
 FROM dropoff_feed

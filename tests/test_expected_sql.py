@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB over the same tables (sf0.001)."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables (sf0.001)."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def duck(small_tables):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_tables, duck, name):
+def test_matches_expected_sql(spark, small_tables, duck, name):
     job, sql = CASES[name]
     got = [tuple(_norm(v) for v in r) for r in job(spark, small_tables).collect()]
     want = [tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall()]
