@@ -1,0 +1,43 @@
+"""The per-key survivor comparison run inside ``applyInPandasWithState``.
+
+This module imports nothing from the package, and is registered to be
+pickled by value, so executors can run the function without the package
+being installed on them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Preference among rows sharing a trip key, most important first.
+PREFERENCE = ["distance", "fare", "tip", "duration_s"]
+CHANGE_COLUMNS = ["sign", "is_new", "vehicle", "driver", "pickup_ts", "dropoff_ts", "distance", "fare", "tip", "duration_s"]
+_EPOCH = pd.Timestamp("1970-01-01")
+
+
+def survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Compare a key's best row in this batch with its stored survivor.
+
+    Emits the new survivor (+1) when it beats the stored one, together with
+    the replaced survivor (-1); emits nothing when the stored one still wins.
+    The state holds the survivor's preference values and pickup second.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.sort_values(PREFERENCE, ascending=False, kind="mergesort").iloc[0]
+    new_pref = (float(best["distance"]), float(best["fare"]), float(best["tip"]), int(best["duration_s"]))
+    driver, vehicle, dropoff = key
+    out = []
+    is_new = 1
+    if state.exists:
+        old = state.get
+        if tuple(old[:4]) >= new_pref:
+            return
+        pickup_old = _EPOCH + pd.Timedelta(seconds=int(old[4]))
+        out.append((-1, 0, vehicle, driver, pickup_old, dropoff, float(old[0]), float(old[1]), float(old[2]), int(old[3])))
+        is_new = 0
+    pickup = pd.Timestamp(best["pickup_ts"])
+    out.append((1, is_new, vehicle, driver, pickup, dropoff, *new_pref))
+    state.update(new_pref + (int((pickup - _EPOCH).total_seconds()),))
+    yield pd.DataFrame(out, columns=CHANGE_COLUMNS)

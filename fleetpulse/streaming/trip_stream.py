@@ -1,142 +1,137 @@
 """Keeping the clean trips and their reports current while raw trip files arrive.
 
-One Structured Streaming query reads the raw trip files with the fixed
-schema and, per micro-batch, maintains these tables under a state folder:
-
-* ``survivors`` - a changelog of clean-trip survivors, partitioned by
-  drop-off month and batch. A batch's rows are first deduplicated among
-  themselves; only the months they touch are read back (partition pruning) to
-  find each key's current survivor; a row is written only where it beats it.
-  Rows may arrive in any order and days late: nothing is dropped for
-  lateness, and the clean table is the preferred row per key.
-* ``minute_counts`` - drop-off counts per minute of the batch's raw rows.
-* ``speed_deltas`` and ``money_deltas`` - per half hour, what the batch
-  changes in the speed-weighted seconds and in the fare and tip totals:
-  the new survivors' share added and the replaced survivors' share taken
-  away, in exact decimals. Reports are the sums of the deltas.
-* ``counters`` - the batch's raw, valid and unparseable row counts and its
-  number of new trip keys.
-
-Every table is written per batch with dynamic partition overwrite, and the
-query's checkpoint records which source files each batch read, so a stop
-and restart (or a retried batch) neither loses nor double-counts rows. Work
-per batch is proportional to the batch and the months it touches, not to the
-whole history.
+Two Structured Streaming queries read the raw trip files with the fixed
+schema and maintain tables under a state folder.
+
+The **row counts** query folds each micro-batch's raw rows into
+``counters`` (raw, valid and unparseable rows) and ``minute_counts``
+(drop-offs per minute). Both are additive, so each batch only adds its
+own rows.
+
+The **survivors** query keys the valid rows by trip (driver, vehicle,
+drop-off) and keeps each key's preferred row in Spark's state store
+(``applyInPandasWithState``). Per micro-batch and key it compares the
+batch's best row with the stored survivor and emits signed changes: the
+new survivor with +1 and, when it replaces one, the old survivor with -1.
+From those changes every batch writes
+
+* ``survivors`` - the new survivors (a changelog; the clean table is the
+  preferred row per key, and survivors only ever improve);
+* ``speed_deltas`` and ``money_deltas`` - per half hour, the exact change in
+  speed-weighted seconds and in fare and tip totals;
+* ``key_counts`` - how many trip keys appeared for the first time.
+
+Rows may arrive in any order and days late; nothing is dropped for
+lateness. Work per batch is proportional to the batch: state is looked up
+by key, never by scanning history. Every table is written per batch with
+dynamic partition overwrite and each query checkpoints its source offsets
+and state, so a stop and restart (or a retried batch) neither loses nor
+double-counts rows.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.numbers import exact
-from ..functions.timecols import HALF_HOUR_S, ts_text
+from ..functions.timecols import HALF_HOUR_S
 from ..operators.cleaning import (
     assign_period,
     dedupe_trips,
     is_valid_trip,
     midpoint_period,
     normalize_trips,
-    survivor_order,
     valid_trips,
 )
 from ..operators.earnings import peaks_from_totals
 from ..operators.speeds import SPEED_WEIGHT, mean_speed, period_pieces, speed_weight, trip_speed
 from ..operators.traffic import traffic_per_minute
-from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_KEY
+from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS, TRIP_KEY
 from ..sources.trip_files import READ_OPTIONS
+from . import survivor_state
 from .batch_tables import read_batches, write_batch
 
+# Ship the per-key function by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(survivor_state)
+
 SURVIVOR_SCHEMA = (
     "vehicle string, driver string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, "
-    "distance double, fare double, tip double, duration_s bigint, dropoff_month string"
+    "distance double, fare double, tip double, duration_s bigint"
 )
 WEIGHT = SPEED_WEIGHT
 SPEED_SCHEMA = f"period timestamp_ntz, wsum {WEIGHT}, secs bigint"
 MONEY_SCHEMA = "period timestamp_ntz, fare decimal(38,10), tip decimal(38,10), n bigint"
 MINUTE_SCHEMA = "period timestamp_ntz, trips bigint"
-COUNTER_SCHEMA = "raw bigint, valid bigint, exceptions bigint, new_keys bigint"
+COUNTER_SCHEMA = "raw bigint, valid bigint, exceptions bigint"
+KEY_COUNT_SCHEMA = "new_keys bigint"
+
+# Signed survivor changes emitted by the keyed state, and the state kept per key.
+CHANGE_SCHEMA = "sign int, is_new int, " + SURVIVOR_SCHEMA
+STATE_SCHEMA = "distance double, fare double, tip double, duration_s bigint, pickup_s bigint"
 
 
 def _paths(state_dir: str) -> dict[str, str]:
-    names = ("survivors", "minute_counts", "speed_deltas", "money_deltas", "counters")
+    names = ("survivors", "minute_counts", "speed_deltas", "money_deltas", "counters", "key_counts")
     return {n: f"{state_dir.rstrip('/')}/{n}" for n in names}
 
 
-def _key_match(left: DataFrame, right: DataFrame) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in TRIP_KEY]
-
-
 def _signed(x: Column) -> Column:
     """``x`` or ``-x`` by the row's sign; negation keeps the exact decimal type,
     where multiplying by the sign would widen it and lose scale."""
     return F.when(F.col("sign") > 0, x).otherwise(-x)
 
 
-def _contributions(trips: DataFrame, sign: int) -> DataFrame:
-    return trips.select(
-        F.lit(sign).alias("sign"), "pickup_ts", "dropoff_ts", "distance", "fare", "tip", "duration_s"
-    )
-
+# --- raw row counts --------------------------------------------------------------
 
-def process_trip_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch of raw trip rows into the state tables."""
-    spark = batch.sparkSession
+def process_count_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add one micro-batch's raw row counts and drop-offs per minute."""
     paths = _paths(state_dir)
     batch = batch.persist()
     try:
-        norm = normalize_trips(batch)
-        counts = norm.agg(
+        counts = normalize_trips(batch).agg(
             F.count(F.lit(1)).alias("raw"),
             F.count_if(is_valid_trip()).alias("valid"),
             F.count_if(~F.col("parse_ok")).alias("exceptions"),
         )
+        write_batch(counts, paths["counters"], batch_id)
+        write_batch(traffic_per_minute(batch), paths["minute_counts"], batch_id)
+    finally:
+        batch.unpersist()
 
-        best = dedupe_trips(valid_trips(norm)).drop("parse_ok").withColumn(
-            "dropoff_month", ts_text(F.col("dropoff_ts"), 7)
-        )
-        best = best.persist()
-        # The months a batch touches are few (bounded by the time span), so
-        # only those partitions of the changelog are read back.
-        months = [r[0] for r in best.select("dropoff_month").distinct().collect()]
-        prior = read_batches(spark, paths["survivors"], SURVIVOR_SCHEMA, before=batch_id).where(
-            F.col("dropoff_month").isin(months)
-        )
-        current = prior.groupBy(*TRIP_KEY).agg(F.max(survivor_order()).alias("old"))
-        joined = best.join(current, _key_match(best, current), "left").select(
-            *[best[c] for c in best.columns], F.col("old")
-        )
-        changed = joined.where(F.col("old").isNull() | (survivor_order() > F.col("old"))).persist()
 
-        write_batch(changed.drop("old"), paths["survivors"], batch_id, ("dropoff_month",))
+# --- survivors in keyed state ---------------------------------------------------------
+
+def survivor_changes(raw_stream: DataFrame) -> DataFrame:
+    """Signed survivor changes of a raw trip stream, keyed state per trip."""
+    valid = valid_trips(normalize_trips(raw_stream)).select(*TRIP_COLUMNS)
+    return valid.groupBy(*TRIP_KEY).applyInPandasWithState(
+        survivor_state.survivor_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _contributions(changes: DataFrame) -> DataFrame:
+    return changes.select("sign", "pickup_ts", "dropoff_ts", "distance", "fare", "tip", "duration_s")
 
-        # Two partial rows; readers sum the counters table.
-        zero = F.lit(0).cast("bigint")
-        counter_rows = counts.select("raw", "valid", "exceptions", zero.alias("new_keys")).unionByName(
-            changed.agg(F.count_if(F.col("old").isNull()).alias("new_keys")).select(
-                zero.alias("raw"), zero.alias("valid"), zero.alias("exceptions"), "new_keys"
-            )
-        )
-        write_batch(counter_rows, paths["counters"], batch_id)
-
-        replaced = changed.where(F.col("old").isNotNull()).select(
-            F.col("old.pickup_ts").alias("pickup_ts"),
-            F.col("dropoff_ts"),
-            F.col("old.distance").alias("distance"),
-            F.col("old.fare").alias("fare"),
-            F.col("old.tip").alias("tip"),
-            F.col("old.duration_s").alias("duration_s"),
-        )
-        contrib = _contributions(changed, 1).unionByName(_contributions(replaced, -1))
 
+def process_change_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Fold one micro-batch of signed survivor changes into the state tables."""
+    paths = _paths(state_dir)
+    changes = changes.persist()
+    try:
+        write_batch(changes.where(F.col("sign") > 0).select(*TRIP_COLUMNS), paths["survivors"], batch_id)
+        write_batch(changes.agg(F.coalesce(F.sum("is_new"), F.lit(0)).cast("bigint").alias("new_keys")),
+                    paths["key_counts"], batch_id)
+        contrib = _contributions(changes)
         pieces = period_pieces(contrib.withColumn("mph", trip_speed()), HALF_HOUR_S, ["sign", "mph"])
         speed = pieces.groupBy("period").agg(
             F.sum(_signed(speed_weight(F.col("mph"), F.col("seconds")))).cast(WEIGHT).alias("wsum"),
             F.sum(F.col("sign") * F.col("seconds")).cast("bigint").alias("secs"),
         )
         write_batch(speed, paths["speed_deltas"], batch_id)
-
         money = contrib.withColumn("period", midpoint_period(F.col("pickup_ts"), F.col("dropoff_ts"))).groupBy(
             "period"
         ).agg(
@@ -145,12 +140,22 @@ def process_trip_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.sum("sign").cast("bigint").alias("n"),
         )
         write_batch(money, paths["money_deltas"], batch_id)
-
-        write_batch(traffic_per_minute(batch), paths["minute_counts"], batch_id)
-        changed.unpersist()
-        best.unpersist()
     finally:
-        batch.unpersist()
+        changes.unpersist()
+
+
+# --- starting the stream ---------------------------------------------------------------
+
+def read_trip_stream(
+    spark: SparkSession, source_dir: str, source_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Raw trip files arriving in ``source_dir`` as a stream with the fixed schema."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if source_format == "csv":
+        return reader.options(**READ_OPTIONS).option("header", "false").csv(source_dir)
+    return reader.format(source_format).load(source_dir)
 
 
 def start_trip_stream(
@@ -161,32 +166,39 @@ def start_trip_stream(
     source_format: str = "parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream over raw trip files arriving in ``source_dir``.
+) -> list[StreamingQuery]:
+    """Start the row-count and survivor queries over raw trip files in ``source_dir``.
 
-    With ``available_now`` the query processes what is there and stops
-    (a scheduled incremental run); otherwise it keeps running. Either way
-    it resumes from ``checkpoint_dir``.
+    With ``available_now`` the queries process what is there and stop (a
+    scheduled incremental run); otherwise they keep running. Either way
+    they resume from their checkpoints under ``checkpoint_dir``.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source_format == "csv":
-        stream = reader.options(**READ_OPTIONS).option("header", "false").csv(source_dir)
-    else:
-        stream = reader.format(source_format).load(source_dir)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, bid: process_trip_batch(df, bid, state_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
-    return writer.start()
+
+    def start(df: DataFrame, name: str, fn) -> StreamingQuery:
+        writer = df.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(fn)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
+        return writer.start()
+
+    def counts(df: DataFrame, batch_id: int) -> None:
+        process_count_batch(df, batch_id, state_dir)
+
+    def survivors(df: DataFrame, batch_id: int) -> None:
+        process_change_batch(df, batch_id, state_dir)
+
+    raw = read_trip_stream(spark, source_dir, source_format, files_per_batch)
+    return [start(raw, "counts", counts), start(survivor_changes(raw), "survivors", survivors)]
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
 # --- reading the maintained results -----------------------------------------
 
 def current_clean_trips(spark: SparkSession, state_dir: str) -> DataFrame:
     """The clean trips table: the preferred survivor per trip key."""
-    survivors = read_batches(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id", "dropoff_month")
+    survivors = read_batches(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id")
     return assign_period(dedupe_trips(survivors)).select(*CLEAN_COLUMNS)
 
 
@@ -196,7 +208,14 @@ def current_traffic_per_minute(spark: SparkSession, state_dir: str) -> DataFrame
 
 
 def current_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
-    c = read_batches(spark, _paths(state_dir)["counters"], COUNTER_SCHEMA).agg(
+    paths = _paths(state_dir)
+    rows = read_batches(spark, paths["counters"], COUNTER_SCHEMA).select(
+        "raw", "valid", "exceptions", F.lit(0).cast("bigint").alias("new_keys")
+    )
+    keys = read_batches(spark, paths["key_counts"], KEY_COUNT_SCHEMA).select(
+        *[F.lit(0).cast("bigint").alias(n) for n in ("raw", "valid", "exceptions")], "new_keys"
+    )
+    c = rows.unionByName(keys).agg(
         *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in ("raw", "valid", "exceptions", "new_keys")]
     )
     return c.select(

@@ -39,11 +39,9 @@ def test_trip_stream_matches_batch_across_restart(spark, scratch_dir):
     first, second = trip_batches()
     src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
     raw_frame(spark, first).coalesce(1).write.parquet(f"{src}/a")
-    q = trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt)
-    q.awaitTermination()
+    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
     raw_frame(spark, second).coalesce(1).write.parquet(f"{src}/b")
-    q = trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt)
-    q.awaitTermination()
+    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
 
     raw = raw_frame(spark, first + second)
     clean = cleaning.clean_trips(raw)
@@ -63,16 +61,31 @@ def test_trip_stream_matches_batch_across_restart(spark, scratch_dir):
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
     first, second = trip_batches()
     state = f"{scratch_dir}/state"
-    trip_stream.process_trip_batch(raw_frame(spark, first), 0, state)
-    trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
-    trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
-    raw = raw_frame(spark, first + second)
-    assert _rounded(trip_stream.current_quality_counters(spark, state).collect()) == _rounded(
-        cleaning.quality_report(raw).collect()
+    trip_stream.process_count_batch(raw_frame(spark, first), 0, state)
+    trip_stream.process_count_batch(raw_frame(spark, second), 1, state)
+    trip_stream.process_count_batch(raw_frame(spark, second), 1, state)
+    got = trip_stream.current_quality_counters(spark, state).collect()[0]
+    want = cleaning.quality_report(raw_frame(spark, first + second)).collect()[0]
+    assert (got["raw"], got["valid"], got["exceptions"]) == (want["raw"], want["valid"], want["exceptions"])
+
+    # Made-up signed changes: a new survivor, then one that replaces it.
+    changes = spark.createDataFrame(
+        [(1, 1, "V", "a", dt.datetime(2013, 1, 1, 10), dt.datetime(2013, 1, 1, 10, 40), 2.0, 10.0, 1.0, 2400)],
+        trip_stream.CHANGE_SCHEMA,
     )
-    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(
-        cleaning.clean_trips(raw)
-    ).collect()
+    replace = spark.createDataFrame(
+        [(-1, 0, "V", "a", dt.datetime(2013, 1, 1, 10), dt.datetime(2013, 1, 1, 10, 40), 2.0, 10.0, 1.0, 2400),
+         (1, 0, "V", "a", dt.datetime(2013, 1, 1, 9, 10), dt.datetime(2013, 1, 1, 10, 40), 9.0, 30.0, 2.0, 5400)],
+        trip_stream.CHANGE_SCHEMA,
+    )
+    trip_stream.process_change_batch(changes, 0, state)
+    trip_stream.process_change_batch(replace, 1, state)
+    trip_stream.process_change_batch(replace, 1, state)
+    clean = cleaning.clean_trips(raw_frame(spark, [
+        trip("2013-01-01 09:10:00", "2013-01-01 10:40:00", 9.0, 30.0, 2.0, driver="a"),
+    ]))
+    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
+    assert trip_stream.current_quality_counters(spark, state).collect()[0]["clean"] == 1
 
 
 def feed_frame(spark, rows):
