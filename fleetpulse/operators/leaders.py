@@ -10,9 +10,10 @@ without fanning each event out to every tick it touches. Each event adds
 its distance from the first tick after it and removes it after the last tick
 it still counts for; a running sum per (horizon, driver) over those change
 points then gives each driver's window total as constant spans of ticks.
-Only spans where the driver has rows are expanded, so the work is bounded
-by active drivers x ticks instead of events x ticks, and pre-aggregating the
-change points per tick bounds what a hot driver adds to one task.
+Pre-aggregating the change points per tick bounds what a hot driver adds to
+one task. The spans are then combined over a binary tree of ticks (see
+``leaders_on_grid``), so the work grows with events x log(ticks) rather than
+with events x ticks or active drivers x ticks.
 """
 
 from __future__ import annotations
@@ -180,23 +181,70 @@ def leader_history(
     return leaders_on_grid(events_s, t0, t1, step_s, hours)
 
 
+def dyadic_blocks(first: Column, last: Column, levels: int) -> Column:
+    """The aligned blocks that exactly cover tick indexes ``first`` .. ``last``.
+
+    A block (level, index) covers indexes index * 2**level up to
+    (index + 1) * 2**level - 1. Any range splits into at most two blocks per
+    level; this is the usual bottom-up segment-tree walk, with the walk's
+    bounds at each level in closed form.
+    """
+    parts = []
+    for level in range(levels + 1):
+        lo = F.shiftright(first + ((1 << level) - 1), level)
+        hi = F.shiftright(last + 1, level)
+        inside = lo < hi
+        parts.append(F.when(inside & (F.pmod(lo, F.lit(2)) == 1),
+                            F.struct(F.lit(level).alias("level"), lo.alias("block"))))
+        parts.append(F.when(inside & (F.pmod(hi, F.lit(2)) == 1),
+                            F.struct(F.lit(level).alias("level"), (hi - 1).alias("block"))))
+    return F.filter(F.array(*parts), lambda b: b.isNotNull())
+
+
 def leaders_on_grid(
     events_s: DataFrame, t0: int, t1: int, step_s: int, hours: tuple[int, ...]
 ) -> DataFrame:
-    """Leaders at ticks t0, t0 + step, ..., <= t1 from (driver, t, d) events."""
+    """Leaders at ticks t0, t0 + step, ..., <= t1 from (driver, t, d) events.
+
+    Each span of a driver's constant window total covers a range of ticks.
+    Rather than copying it to every tick, the range is split into at most
+    two aligned blocks per level of a binary tree over the ticks; the
+    best (driver, total) and the row count are aggregated per block, and
+    each tick then combines the blocks on its path to the root. Rows grow
+    with spans x log(ticks), not with drivers x ticks.
+    """
+    n_ticks = (t1 - t0) // step_s + 1
+    levels = max(n_ticks - 1, 1).bit_length()
     spans = window_spans(events_s, t0, step_s, hours)
     lo = F.greatest(F.col("span_from"), F.lit(t0))
     hi = F.least(F.coalesce(F.col("span_next") - step_s, F.lit(t1)), F.lit(t1))
-    ticks = spans.where(lo <= hi).select(
-        "hours",
-        "driver",
-        "distance",
-        "n",
-        F.explode(F.sequence(lo, hi, F.lit(step_s).cast("bigint"))).alias("tick"),
+    first = ((lo - F.lit(t0)) / F.lit(step_s)).cast("bigint")
+    last = ((hi - F.lit(t0)) / F.lit(step_s)).cast("bigint")
+    in_blocks = spans.where(lo <= hi).select(
+        "hours", "driver", "distance", "n", F.explode(dyadic_blocks(first, last, levels)).alias("b")
+    )
+    per_block = _leader_of(
+        in_blocks.select("hours", F.col("b.level").alias("level"), F.col("b.block").alias("block"),
+                         "driver", "distance", "n"),
+        ["hours", "level", "block"],
+    ).select("hours", "level", "block", F.col("best").alias("block_best"), F.col("trips").alias("block_n"))
+
+    # Every tick with the block it falls in at every level: a grid whose
+    # size follows from the tick range and horizons, not from the events.
+    spark = events_s.sparkSession
+    grid = spark.range(n_ticks).select(
+        F.col("id").alias("tick_index"),
+        F.explode(F.array(*[F.lit(h) for h in hours])).alias("hours"),
+    ).select(
+        "tick_index", "hours", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    ).withColumn("block", F.call_function("shiftright", F.col("tick_index"), F.col("level")))
+    joined = grid.join(per_block, ["hours", "level", "block"])
+    best = joined.groupBy("hours", "tick_index").agg(
+        F.min("block_best").alias("best"), F.sum("block_n").alias("trips")
     )
-    best = _leader_of(ticks, ["hours", "tick"])
+    tick = F.lit(t0) + F.col("tick_index") * F.lit(step_s)
     return best.select(
-        from_epoch_seconds(F.col("tick")).alias("as_of"),
+        from_epoch_seconds(tick).alias("as_of"),
         F.col("hours").cast("int").alias("hours"),
         F.col("best.driver").alias("driver"),
         to_double(-F.col("best.neg")).alias("distance"),
