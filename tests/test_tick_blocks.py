@@ -13,7 +13,7 @@ def test_blocks_partition_every_range(spark):
     rng = random.Random(7)
     ranges = [(a, b) for a in range(0, 20) for b in range(a, 21)]
     ranges += [(a, a + rng.randrange(0, 4400)) for a in (rng.randrange(0, 4321) for _ in range(200))]
-    ranges = [(a, min(b, 4320)) for a, b in ranges]
+    ranges = sorted({(a, min(b, 4320)) for a, b in ranges})
     df = spark.createDataFrame(ranges, "a bigint, b bigint")
     blocks = df.select("a", "b", F.explode(dyadic_blocks(F.col("a"), F.col("b"), 13)).alias("blk")).collect()
     covered: dict[tuple[int, int], list[int]] = {r: [] for r in ranges}
