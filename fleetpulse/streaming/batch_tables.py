@@ -1,43 +1,76 @@
-"""Tables that streaming jobs keep per micro-batch, written idempotently.
-
-Every micro-batch writes its rows tagged with its ``batch_id`` into Parquet
-tables partitioned by ``batch_id`` (plus any extra partition columns), with
-dynamic partition overwrite. A batch that Spark re-runs after a failure or
-a restart (it re-runs the last batch that is not committed in the query's
-checkpoint, with the same id and the same input) therefore replaces exactly
-its own earlier partial output: nothing is lost and nothing is counted
-twice. Readers fold the per-batch rows (sums of deltas, or the preferred
-row per key), so the tables are append-style changelogs that can be
+"""Tables that streaming jobs keep per micro-batch, written exactly once.
+
+Each micro-batch appends its rows to a Parquet table under a fresh attempt
+folder (partitioned by ``batch_id`` and ``attempt``) and then records a
+commit marker ``_commits/<batch_id>`` naming that attempt. Readers use
+only committed attempts. A batch that Spark re-runs after a failure or a
+restart (the last batch not yet committed in the query's checkpoint, with
+the same id and the same input) finds its marker and writes nothing, or,
+if the earlier attempt never committed, writes a new attempt that replaces
+it for readers. Nothing is deleted, nothing is lost and nothing counts
+twice. Readers fold the committed rows (sums of deltas, or the preferred
+row per key), so the tables are append-only changelogs that can be
 compacted offline.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def _marker(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/_commits/{batch_id}"
+
+
+def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    fs, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(_marker(path, batch_id)))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows into ``path``, replacing only that batch's partitions."""
+    """Append one micro-batch's rows to ``path`` once; a committed batch is skipped."""
+    spark = df.sparkSession
+    if is_committed(spark, path, batch_id):
+        return
+    attempt = uuid.uuid4().hex
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_by, "batch_id", "attempt")
         .parquet(path)
     )
+    fs, jvm = _fs(spark, path)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(_marker(path, batch_id)), False)
+    out.write(bytearray(attempt.encode("ascii")))
+    out.close()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    fs, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_commits"))
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    markers = spark.read.text(f"{path.rstrip('/')}/_commits")
+    return markers.select(
+        F.col("_metadata.file_name").cast("bigint").alias("batch_id"), F.col("value").alias("attempt")
+    )
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of all written batches (or of batches before ``before``); empty if none yet."""
+    """Rows of all committed batches (or of those before ``before``); empty if none yet."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    df = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    return df if before is None else df.where(F.col("batch_id") < before)
+    rows = spark.read.schema(schema + ", batch_id bigint, attempt string").parquet(path)
+    committed = rows.join(_commits(spark, path), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return committed if before is None else committed.where(F.col("batch_id") < before)

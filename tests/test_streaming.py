@@ -136,3 +136,21 @@ def test_stream_leaders_match_batch_history(spark, scratch_dir):
     want = leaders.leader_history(events, "2013-01-01 00:00:00", limit.strftime("%Y-%m-%d %H:%M:%S"), 20)
     assert got.count() == got.select("as_of", "hours").distinct().count()
     assert _rounded(got.collect()) == _rounded(want.collect())
+
+
+def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.streaming.batch_tables import read_batches, write_batch
+
+    path = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([(1,), (2,)], "x bigint")
+    # An attempt that crashed before its commit marker was written.
+    rows.withColumn("batch_id", F.lit(0).cast("bigint")).withColumn("attempt", F.lit("crashed")).write.partitionBy(
+        "batch_id", "attempt"
+    ).parquet(path)
+    write_batch(rows, path, 0)
+    write_batch(rows, path, 0)
+    write_batch(rows.limit(1), path, 1)
+    got = sorted((r["batch_id"], r["x"]) for r in read_batches(spark, path, "x bigint").collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
