@@ -90,3 +90,74 @@ def test_trip_view(spark):
     trip_files.register_trip_view(raw, "trip")
     assert spark.sql("SELECT count(*) AS n FROM trip").collect()[0]["n"] == 1
     assert spark.table("trip").where(F.col("vehicle") == "V").count() == 1
+
+
+def _expected_number(text, integer):
+    import re
+
+    if text is None:
+        return None
+    if integer:
+        if re.fullmatch(r"-?[0-9]+", text) and -2**31 <= int(text) < 2**31:
+            return int(text)
+        return None
+    if text in ("NaN", "Inf", "-Inf"):
+        return {"NaN": float("nan"), "Inf": float("inf"), "-Inf": float("-inf")}[text]
+    return float(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+
+
+def test_random_lines_match_a_plain_csv_reader(spark):
+    import csv
+    import io
+    import random
+
+    from fleetpulse.schema import RAW_COLUMNS
+    from pyspark.sql import types as T
+
+    rng = random.Random(11)
+    pieces = ["", "a", "B7", " x ", ",", '"', '""', "1", "-2", "3.5", "1.2.3", "12,50", "NaN", "Inf", "-Inf",
+              "n/a", "2013-01-01 10:00:00", "99999999999", "0", "x,y\"z"]
+    lines, expected = [], {}
+    for i in range(400):
+        fields = [rng.choice(pieces) for _ in range(17)]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        line = buf.getvalue()
+        if rng.random() < 0.2:
+            line += "\r"
+        lines.append(line)
+        # An empty unquoted field is null; csv quotes an empty field only when it is alone.
+        reader_fields = next(csv.reader([line.rstrip("\r")]))
+        raw_tokens = [t for t in csv_tokens(line.rstrip("\r"))]
+        expected[i + 1] = [None if tok == "" else f for f, tok in zip(reader_fields, raw_tokens)]
+    df = spark.createDataFrame([("r.csv", i + 1, ln) for i, ln in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    parsed = {r["line_no"]: r for r in csv_lines.load_trip_csv(df).collect()}
+    assert sorted(parsed) == sorted(expected)
+    for line_no, fields in expected.items():
+        row = parsed[line_no]
+        for (name, dtype), text in zip(RAW_COLUMNS, fields):
+            want = text
+            if isinstance(dtype, (T.IntegerType, T.DoubleType)):
+                want = _expected_number(text, isinstance(dtype, T.IntegerType))
+            got = row[name]
+            if isinstance(want, float) and math.isnan(want):
+                assert math.isnan(got)
+            else:
+                assert got == want, (line_no, name, text)
+
+
+def csv_tokens(line):
+    """Raw field tokens of a well-formed CSV line, quotes kept."""
+    out, cur, quoted = [], "", False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+            cur += ch
+        elif ch == "," and not quoted:
+            out.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    out.append(cur)
+    return out
