@@ -191,3 +191,18 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
     assert not any(math.isnan(r["mph"]) for r in a)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables):
+    from fleetpulse import jobs
+
+    names = ["average_speeds", "traffic_per_hour", "top_vehicle_per_day", "leader_history"]
+    before = {n: getattr(jobs, n)(spark, tables).collect() for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for other in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", other)
+        try:
+            for n in names:
+                assert sorted(map(tuple, getattr(jobs, n)(spark, tables).collect())) == sorted(map(tuple, before[n]))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
