@@ -44,130 +44,160 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning -------------------------------------------------------------
 
 def normalize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip rows as typed trips, one per row; unparseable times are marked, not fatal."""
     return cleaning.normalize_trips(_raw(spark, tables_dir))
 
 
 def assign_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips with the half hour holding each trip's midpoint."""
     return cleaning.assign_period(cleaning.normalize_trips(_raw(spark, tables_dir)))
 
 
 def valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trips that pass validation (times in order, finite positive distance and fare, tip >= 0)."""
     return cleaning.valid_trips(cleaning.normalize_trips(_raw(spark, tables_dir)))
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid trip per (driver, vehicle, drop-off): the longest, then highest-earning row."""
     return cleaning.dedupe_trips(cleaning.valid_trips(cleaning.normalize_trips(_raw(spark, tables_dir))))
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean trips every batch report reads: validated, deduplicated, with midpoint period."""
     return _clean(spark, tables_dir)
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, valid, invalid, unparseable, duplicate and clean row counts of one cleaning run."""
     return cleaning.quality_report(_raw(spark, tables_dir))
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows with the first rule each breaks, written to a quarantine table."""
     return landing.quarantine_trips(spark, _raw(spark, tables_dir), new_run_dir(spark, "trip-quarantine"))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip keys claimed by two or more valid rows, with how many rows claim each."""
     return cleaning.duplicate_keys(_raw(spark, tables_dir))
 
 
 def count_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of raw trip rows."""
     return cleaning.count_rows(_raw(spark, tables_dir), "trips")
 
 
 # --- delivered CSV files ----------------------------------------------------
 
 def load_trip_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A delivery of CSV lines landed as typed raw rows, malformed lines quarantined."""
     return landing.land_delivery(spark, _lines(spark, tables_dir), new_run_dir(spark, "delivery"))
 
 
 def malformed_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines that are not one 17-field record, with the reason, quarantined."""
     return landing.quarantine_delivery(spark, _lines(spark, tables_dir), new_run_dir(spark, "delivery-quarantine"))
 
 
 def quality_report_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, skipped, malformed, parsed, valid, invalid, unparseable."""
     return csv_lines.quality_report_by_file(_lines(spark, tables_dir))
 
 
 # --- speeds -------------------------------------------------------------------
 
 def split_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean trip split into the half hours it overlaps, with seconds in each."""
     return speeds.split_by_period(_clean(spark, tables_dir))
 
 
 def speed_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The half-hour pieces of each clean trip with the trip's overall speed."""
     return speeds.speed_fragments(_clean(spark, tables_dir))
 
 
 def average_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-weighted average traffic speed per half hour (the flagship report)."""
     return speeds.average_speeds(_clean(spark, tables_dir))
 
 
 def approx_speed_median_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median trip speed per midpoint half hour."""
     return speeds.approx_speed_median_per_period(_clean(spark, tables_dir))
 
 
 # --- money ------------------------------------------------------------------
 
 def period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare and tip totals per midpoint half hour."""
     return earnings.period_totals(_clean(spark, tables_dir))
 
 
 def peak_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The half hours with the highest fare total and the highest tip total."""
     return earnings.peak_periods(_clean(spark, tables_dir))
 
 
 def vehicle_earnings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare plus tip per vehicle and day."""
     return earnings.vehicle_earnings(_clean(spark, tables_dir), "day")
 
 
 def vehicle_earnings_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare plus tip per vehicle and month."""
     return earnings.vehicle_earnings(_clean(spark, tables_dir), "month")
 
 
 def vehicle_earnings_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare plus tip per vehicle and year."""
     return earnings.vehicle_earnings(_clean(spark, tables_dir), "year")
 
 
 def vehicle_earnings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle earnings at day, month and year grain in one result."""
     return earnings.vehicle_earnings_rollup(_clean(spark, tables_dir))
 
 
 def top_vehicle_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-earning vehicle of each day."""
     return earnings.top_vehicle_per_day(_clean(spark, tables_dir))
 
 
 def top_vehicle_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-earning vehicle of each month, on month totals."""
     return earnings.top_vehicle_per_month(_clean(spark, tables_dir))
 
 
 def top_vehicle_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-earning vehicle of each year."""
     return earnings.top_vehicle_per_year(_clean(spark, tables_dir))
 
 
 def top_earner_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily top earnings of 2013 with the year's maximum and month positions, for the chart."""
     return earnings.top_earner_chart_series(_clean(spark, tables_dir), 2013)
 
 
 # --- drivers ------------------------------------------------------------------
 
 def driver_distance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per driver and calendar year."""
     return drivers.driver_distance_by_year(_clean(spark, tables_dir))
 
 
 def driver_of_the_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver who drove furthest in each year."""
     return drivers.driver_of_the_year(_clean(spark, tables_dir))
 
 
 def approx_distinct_drivers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct drivers per drop-off day."""
     return approx.approx_distinct_drivers_per_day(_clean(spark, tables_dir))
 
 
 def approx_distinct_vehicles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct vehicles per drop-off hour."""
     return approx.approx_distinct_vehicles_per_hour(_clean(spark, tables_dir))
 
 
@@ -178,78 +208,96 @@ def _drop_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-offs per minute on uncleaned rows."""
     return traffic.traffic_per_minute(_drop_column(spark, tables_dir))
 
 
 def traffic_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-offs per hour on uncleaned rows."""
     return traffic.traffic_per_hour(_drop_column(spark, tables_dir))
 
 
 def traffic_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-offs per calendar day on uncleaned rows."""
     return traffic.traffic_per_day(_drop_column(spark, tables_dir))
 
 
 def traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off counts at minute, hour and day grain in one result."""
     return traffic.traffic_rollup(_drop_column(spark, tables_dir))
 
 
 def busiest_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 minutes with most drop-offs, by count ascending."""
     return traffic.busiest(traffic.traffic_per_minute(_drop_column(spark, tables_dir)), 20)
 
 
 def busiest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 hours with most drop-offs, by count ascending."""
     return traffic.busiest(traffic.traffic_per_hour(_drop_column(spark, tables_dir)), 20)
 
 
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 days with most drop-offs, by count ascending."""
     return traffic.busiest(traffic.traffic_per_day(_drop_column(spark, tables_dir)), 20)
 
 
 def latest_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 latest minutes with drop-offs, by count ascending."""
     return traffic.latest(traffic.traffic_per_minute(_drop_column(spark, tables_dir)), 20)
 
 
 def latest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 latest hours with drop-offs, by count ascending."""
     return traffic.latest(traffic.traffic_per_hour(_drop_column(spark, tables_dir)), 20)
 
 
 def latest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 latest days with drop-offs, by count ascending."""
     return traffic.latest(traffic.traffic_per_day(_drop_column(spark, tables_dir)), 20)
 
 
 # --- drop-off feed and leaders ---------------------------------------------
 
 def dropoff_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live drop-off messages as typed events of driver, time and distance."""
     return _events(spark, tables_dir)
 
 
 def dropoffs_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off events strictly between 2013-01-01 and 2013-01-03."""
     return leaders.dropoffs_between(_events(spark, tables_dir), LOAD_FROM, LOAD_UNTIL)
 
 
 def best_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver with the greatest total distance over all drop-off events."""
     return leaders.best_driver(_events(spark, tables_dir))
 
 
 def trailing_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 24, 4 and 1 hour distance leaders at 2013-01-02 00:00."""
     return leaders.trailing_leaders(_events(spark, tables_dir), LEADERS_AS_OF)
 
 
 def leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 24, 4 and 1 hour leaders at every 20-second tick of 2013-01-02."""
     return leaders.leader_history(_events(spark, tables_dir), HISTORY_START, HISTORY_END, 20)
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages more than 2 hours behind the event time already seen."""
     return feed.late_feed_rows(read_table(spark, tables_dir, "dropoff_feed"), 7200)
 
 
 def feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages that repeat an earlier message's payload, with the first one's seq."""
     return feed.feed_redeliveries(read_table(spark, tables_dir, "dropoff_feed"))
 
 
 # --- files ----------------------------------------------------------------------
 
 def export_trips_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trips exported as gzip CSV and read back."""
     out = new_run_dir(spark, "trip-export")
     return trip_files.export_trips_gzip(spark, _raw(spark, tables_dir), out)
 
@@ -261,6 +309,7 @@ def trip_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the average-speed report file and return its lines."""
     out = new_run_dir(spark, "speed-report")
     return report_files.write_report(spark, speeds.average_speeds(_clean(spark, tables_dir)), f"{out}/AverageSpeeds")
 
@@ -268,18 +317,22 @@ def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- multi-step jobs ---------------------------------------------------------
 
 def resolve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports each recorded batch-job argument list asks for."""
     return requests.resolve_report_requests(read_table(spark, tables_dir, "report_requests"))
 
 
 def run_batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean once, write all six batch reports to a new run folder, return their status."""
     return batch_reports.run_batch_reports(spark, _raw(spark, tables_dir), new_run_dir(spark, "batch-reports"))
 
 
 def traffic_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the minute, hour and day traffic report files; return their rows."""
     return stats_plan.traffic_statistics(spark, _raw(spark, tables_dir), new_run_dir(spark, "traffic-statistics"))
 
 
 def realtime_leader_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing leaders every 20 s of 2013-01-02 over two days of raw drop-offs, with the loaded count."""
     return realtime.realtime_leader_board(spark, _raw(spark, tables_dir))
 
 
