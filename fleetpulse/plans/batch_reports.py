@@ -96,3 +96,30 @@ def run_batch_reports(
         except Exception:
             status.append((report, None, "failed"))
     return spark.createDataFrame(status, STATUS_SCHEMA)
+
+
+# Expected-result SQL (DuckDB dialect): every report written, with its row count.
+def _batch_reports_sql() -> str:
+    from ..operators.drivers import DRIVER_OF_THE_YEAR_SQL
+    from ..operators.earnings import (
+        PEAK_PERIODS_SQL,
+        TOP_VEHICLE_PER_DAY_SQL,
+        TOP_VEHICLE_PER_MONTH_SQL,
+        TOP_VEHICLE_PER_YEAR_SQL,
+    )
+    from ..operators.speeds import AVERAGE_SPEEDS_SQL
+
+    parts = [
+        (rq.AVERAGE_SPEEDS, AVERAGE_SPEEDS_SQL),
+        (rq.PEAK_PERIODS, PEAK_PERIODS_SQL),
+        (rq.DRIVER_OF_THE_YEAR, DRIVER_OF_THE_YEAR_SQL),
+        (rq.TOP_PER_DAY, TOP_VEHICLE_PER_DAY_SQL),
+        (rq.TOP_PER_MONTH, TOP_VEHICLE_PER_MONTH_SQL),
+        (rq.TOP_PER_YEAR, TOP_VEHICLE_PER_YEAR_SQL),
+    ]
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows, 'ok' AS status" for name, sql in parts
+    )
+
+
+RUN_BATCH_REPORTS_SQL = _batch_reports_sql()

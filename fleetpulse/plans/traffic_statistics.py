@@ -51,3 +51,15 @@ def traffic_statistics(spark: SparkSession, raw: DataFrame, out_dir: str, k: int
         )
         write_single_csv(rows, f"{out_dir}/{name}", [F.col("trips").asc(), F.col("period").desc()], ["label", "count"])
     return result
+
+
+# Expected-result SQL (DuckDB dialect): the 20 latest periods of each grain.
+def _statistics_sql() -> str:
+    from ..operators.traffic import LATEST_DAYS_SQL, LATEST_HOURS_SQL, LATEST_MINUTES_SQL
+
+    return f"""SELECT 'minute' AS grain, * FROM ({LATEST_MINUTES_SQL})
+UNION ALL SELECT 'hour', * FROM ({LATEST_HOURS_SQL})
+UNION ALL SELECT 'day', * FROM ({LATEST_DAYS_SQL})"""
+
+
+TRAFFIC_STATISTICS_SQL = _statistics_sql()

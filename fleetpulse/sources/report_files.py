@@ -68,3 +68,16 @@ def write_report(spark: SparkSession, speeds: DataFrame, path: str) -> DataFrame
     """Write the average-speed report file and return its lines as read back."""
     write_speed_report(speeds, path)
     return read_lines(spark, path)
+
+
+# Expected-result SQL (DuckDB dialect): the speed report's lines, formatted
+# with two decimals and no leading zero before the point.
+def _write_report_sql() -> str:
+    from ..operators.speeds import AVERAGE_SPEEDS_SQL
+
+    return f"""SELECT strftime(period, '%Y-%m-%d %H:%M') || ',' ||
+       regexp_replace(printf('%.2f', mph), '^(-?)0\\.', '\\1.') AS line
+FROM ({AVERAGE_SPEEDS_SQL})"""
+
+
+WRITE_REPORT_SQL = _write_report_sql()

@@ -10,8 +10,9 @@ import pytest
 
 from fleetpulse import jobs
 from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, speeds, traffic
-from fleetpulse.plans import merge, realtime, requests
-from fleetpulse.sources import csv_lines, trip_files
+from fleetpulse.plans import batch_reports, merge, realtime, requests
+from fleetpulse.plans import traffic_statistics as statistics
+from fleetpulse.sources import csv_lines, report_files, trip_files
 
 CASES = {
     "normalize_trips": (jobs.normalize_trips, cleaning.NORMALIZE_TRIPS_SQL),
@@ -62,6 +63,9 @@ CASES = {
     "resolve_report_requests": (jobs.resolve_report_requests, requests.RESOLVE_REPORT_REQUESTS_SQL),
     "incremental_trip_merge": (jobs.incremental_trip_merge, merge.INCREMENTAL_TRIP_MERGE_SQL),
     "realtime_leader_board": (jobs.realtime_leader_board, realtime.REALTIME_LEADER_BOARD_SQL),
+    "write_report": (jobs.write_report, report_files.WRITE_REPORT_SQL),
+    "traffic_statistics": (jobs.traffic_statistics, statistics.TRAFFIC_STATISTICS_SQL),
+    "run_batch_reports": (jobs.run_batch_reports, batch_reports.RUN_BATCH_REPORTS_SQL),
 }
 
 # Jobs whose rows come in a defined order.
