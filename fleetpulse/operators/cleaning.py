@@ -145,11 +145,14 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
     Counted with aggregates, never accumulators, so retried tasks do not
     double-count. Rows are first reduced per dedupe key (map-side combine
-    keeps a hot key cheap); ``clean`` counts keys with a valid row.
+    keeps a hot key cheap); ``clean`` counts keys with a valid row. Invalid
+    rows all share one empty key (a valid key always has a drop-off time),
+    so they collapse map-side and only valid keys are shuffled.
     """
-    flagged = normalize_trips(raw).select(
-        *TRIP_KEY,
-        is_valid_trip().alias("ok"),
+    norm = normalize_trips(raw).withColumn("ok", is_valid_trip())
+    flagged = norm.select(
+        *[F.when(F.col("ok"), F.col(c)).alias(c) for c in TRIP_KEY],
+        "ok",
         (~F.col("parse_ok")).alias("exc"),
     )
     per_key = flagged.groupBy(*TRIP_KEY).agg(
