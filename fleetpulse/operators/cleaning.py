@@ -81,10 +81,17 @@ def is_valid_trip() -> Column:
     return F.coalesce(rule, F.lit(False))
 
 
-def valid_trips(trips: DataFrame) -> DataFrame:
+def valid_trips(trips: DataFrame, max_duration_s: int | None = None) -> DataFrame:
     """Keep typed trips that pass validation: both times, pickup before drop-off,
-    finite positive distance and fare, finite non-negative tip. Ids are not checked."""
-    return trips.where(is_valid_trip())
+    finite positive distance and fare, finite non-negative tip. Ids are not checked.
+
+    ``max_duration_s`` optionally also rejects trips lasting longer (off by
+    default: the standard rules set no upper bound).
+    """
+    kept = trips.where(is_valid_trip())
+    if max_duration_s is not None:
+        kept = kept.where(F.col("duration_s") <= F.lit(max_duration_s))
+    return kept
 
 
 def rejection_reason() -> Column:

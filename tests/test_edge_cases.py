@@ -206,3 +206,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables):
                 assert sorted(map(tuple, getattr(jobs, n)(spark, tables).collect())) == sorted(map(tuple, before[n]))
         finally:
             spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_optional_maximum_duration(spark):
+    rows = [trip("2013-01-01 10:00:00", "2013-01-03 10:00:00"), trip("2013-01-01 10:00:00", "2013-01-01 10:10:00", driver="e")]
+    norm = cleaning.normalize_trips(raw_frame(spark, rows))
+    assert cleaning.valid_trips(norm).count() == 2
+    assert [r["driver"] for r in cleaning.valid_trips(norm, max_duration_s=86400).collect()] == ["e"]
