@@ -23,6 +23,8 @@ HISTORY_START = "2013-01-02 00:00:00"
 HISTORY_END = "2013-01-03 00:00:00"
 LOAD_FROM = "2013-01-01 00:00:00"
 LOAD_UNTIL = "2013-01-03 00:00:00"
+# 24 hours (the widest horizon) before the first moment reported.
+WINDOWS_FROM = "2013-01-01 00:00:00"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +39,11 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaders.dropoff_events(read_table(spark, tables_dir, "dropoff_feed"))
 
 
+def _events_between(spark: SparkSession, tables_dir: str, lo: str, hi: str) -> DataFrame:
+    feed_rows = leaders.dropoff_text_between(read_table(spark, tables_dir, "dropoff_feed"), lo, hi)
+    return leaders.dropoff_events(feed_rows)
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_csv_lines")
 
@@ -266,7 +273,7 @@ def dropoff_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropoffs_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop-off events strictly between 2013-01-01 and 2013-01-03."""
-    return leaders.dropoffs_between(_events(spark, tables_dir), LOAD_FROM, LOAD_UNTIL)
+    return leaders.dropoffs_between(_events_between(spark, tables_dir, LOAD_FROM, LOAD_UNTIL), LOAD_FROM, LOAD_UNTIL)
 
 
 def best_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,12 +283,14 @@ def best_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trailing_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 24, 4 and 1 hour distance leaders at 2013-01-02 00:00."""
-    return leaders.trailing_leaders(_events(spark, tables_dir), LEADERS_AS_OF)
+    events = _events_between(spark, tables_dir, WINDOWS_FROM, LEADERS_AS_OF)
+    return leaders.trailing_leaders(events, LEADERS_AS_OF)
 
 
 def leader_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 24, 4 and 1 hour leaders at every 20-second tick of 2013-01-02."""
-    return leaders.leader_history(_events(spark, tables_dir), HISTORY_START, HISTORY_END, 20)
+    events = _events_between(spark, tables_dir, WINDOWS_FROM, HISTORY_END)
+    return leaders.leader_history(events, HISTORY_START, HISTORY_END, 20)
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,22 @@ def dropoff_events(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFra
     )
 
 
+def dropoff_text_between(raw: DataFrame, lo: dt.datetime | str, hi: dt.datetime | str) -> DataFrame:
+    """Rows whose drop-off text lies strictly between ``lo`` and ``hi`` as text.
+
+    For texts of the exact ``yyyy-MM-dd HH:mm:ss`` shape, text order is time
+    order, and texts of any other shape are dropped later by parsing, so
+    this filter keeps every row the time filter keeps. Being a plain column
+    comparison it reaches the Parquet scan, which can then skip files and
+    row groups outside the range.
+    """
+    def text(v):
+        return v.strftime("%Y-%m-%d %H:%M:%S") if isinstance(v, dt.datetime) else v
+
+    c = F.col("dropoff_datetime_s")
+    return raw.where((c > F.lit(text(lo))) & (c < F.lit(text(hi))))
+
+
 def dropoffs_between(events: DataFrame, lo: dt.datetime | str, hi: dt.datetime | str) -> DataFrame:
     """Events with lo < dropoff_ts < hi (open at both ends)."""
     return events.where((F.col("dropoff_ts") > _ntz(lo)) & (F.col("dropoff_ts") < _ntz(hi)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.leaders import DEFAULT_HOURS, dropoff_events, dropoffs_between, leader_history
+from ..operators.leaders import DEFAULT_HOURS, dropoff_events, dropoff_text_between, dropoffs_between, leader_history
 from ..session import ensure_checkpoint_dir
 
 LOAD_FROM = "2013-01-01 00:00:00"
@@ -33,11 +33,8 @@ def realtime_leader_board(
 ) -> DataFrame:
     """Leaders at every tick from ``start`` to ``end`` with the loaded event count on each row."""
     ensure_checkpoint_dir(spark)
-    events = dropoffs_between(
-        dropoff_events(raw.select("driver", "dropoff_datetime_s", "trip_distance"), keep=()),
-        load_from,
-        load_until,
-    ).checkpoint()
+    window = dropoff_text_between(raw.select("driver", "dropoff_datetime_s", "trip_distance"), load_from, load_until)
+    events = dropoffs_between(dropoff_events(window, keep=()), load_from, load_until).checkpoint()
     loaded = events.count()
     board = leader_history(events, start, end, step_s, hours)
     return board.withColumn("loaded", F.lit(loaded).cast("bigint"))
