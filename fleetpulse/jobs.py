@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import approx, cleaning, drivers, earnings, feed, leaders, speeds, traffic
 from .session import new_run_dir, read_table
@@ -23,6 +24,8 @@ HISTORY_START = "2013-01-02 00:00:00"
 HISTORY_END = "2013-01-03 00:00:00"
 LOAD_FROM = "2013-01-01 00:00:00"
 LOAD_UNTIL = "2013-01-03 00:00:00"
+# Year shown by the top-earner chart.
+CHART_YEAR = 2013
 # 24 hours (the widest horizon) before the first moment reported.
 WINDOWS_FROM = "2013-01-01 00:00:00"
 
@@ -183,7 +186,12 @@ def top_vehicle_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_earner_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily top earnings of 2013 with the year's maximum and month positions, for the chart."""
-    return earnings.top_earner_chart_series(_clean(spark, tables_dir), 2013)
+    # A trip whose midpoint falls in the year cannot end before the year
+    # starts, and all rows of a trip key share its drop-off, so this text
+    # filter (pushed to the scan) keeps every trip the chart needs.
+    raw = _raw(spark, tables_dir)
+    from_year = raw.where(F.col("dropoff_datetime_s") >= F.lit(f"{CHART_YEAR:04d}-01-01 00:00:00"))
+    return earnings.top_earner_chart_series(cleaning.clean_trips(from_year), CHART_YEAR)
 
 
 # --- drivers ------------------------------------------------------------------
