@@ -131,3 +131,15 @@ def test_trip_sql(spark):
 
     raw = raw_frame(spark, [trip("2013-01-01 10:00:00", "2013-01-01 10:10:00", 2.5)])
     assert trip_sql(raw, "SELECT sum(trip_distance) AS d FROM trip").collect()[0]["d"] == 2.5
+
+
+def test_a_failing_report_does_not_stop_the_others(spark, scratch_dir, monkeypatch):
+    def broken(trips, path):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setitem(batch_reports.REPORT_WRITERS, "DriverOfTheYear", broken)
+    rows = [trip("2013-01-01 00:15:00", "2013-01-01 01:15:00", 10.0, 8.0, 1.0)]
+    status = {r["report"]: r["status"] for r in
+              batch_reports.run_batch_reports(spark, raw_frame(spark, rows), f"{scratch_dir}/run").collect()}
+    assert status.pop("DriverOfTheYear") == "failed"
+    assert set(status.values()) == {"ok"} and len(status) == 5
