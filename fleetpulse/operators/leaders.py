@@ -48,15 +48,20 @@ def dropoff_events(feed: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFra
     stay separate rows. ``keep`` lists extra input columns to carry in front.
     """
     ts = parse_wallclock(F.col("dropoff_datetime_s"))
+    return feed.where(usable_message()).select(
+        *keep, ts.alias("dropoff_ts"), F.col("driver"), F.col("trip_distance").alias("distance")
+    )
+
+
+def usable_message() -> Column:
+    """True for a message with a driver, a valid drop-off time and a finite distance."""
     ok = (
         F.col("driver").isNotNull()
-        & ts.isNotNull()
+        & parse_wallclock(F.col("dropoff_datetime_s")).isNotNull()
         & F.col("trip_distance").isNotNull()
         & is_finite(F.col("trip_distance"))
     )
-    return feed.where(ok).select(
-        *keep, ts.alias("dropoff_ts"), F.col("driver"), F.col("trip_distance").alias("distance")
-    )
+    return F.coalesce(ok, F.lit(False))
 
 
 def dropoff_text_between(raw: DataFrame, lo: dt.datetime | str, hi: dt.datetime | str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import exact
 from ..functions.timecols import epoch_seconds, ts_text
-from ..operators.leaders import DEFAULT_HOURS, dropoff_events, leaders_on_grid
+from ..operators.leaders import DEFAULT_HOURS, dropoff_events, leaders_on_grid, usable_message
 from ..schema import FEED_SCHEMA
 from .batch_tables import read_batches, write_batch
 
@@ -63,8 +63,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
         events = dropoff_events(batch, keep=("seq", "arrival_ts", "vehicle"))
         events = events.select("seq", "arrival_ts", "dropoff_ts", "driver", "vehicle", "distance")
         write_batch(events, f"{table_dir}/events", batch_id)
-        kept = events.select("seq")
-        rejected = batch.join(kept, "seq", "left_anti").select(
+        rejected = batch.where(~usable_message()).select(
             "seq", "arrival_ts", "driver", "vehicle", "dropoff_datetime_s", "trip_distance"
         )
         write_batch(rejected, f"{table_dir}/quarantine", batch_id)
