@@ -143,3 +143,16 @@ def test_a_failing_report_does_not_stop_the_others(spark, scratch_dir, monkeypat
               batch_reports.run_batch_reports(spark, raw_frame(spark, rows), f"{scratch_dir}/run").collect()}
     assert status.pop("DriverOfTheYear") == "failed"
     assert set(status.values()) == {"ok"} and len(status) == 5
+
+
+def test_command_line_count_and_statistics(spark, scratch_dir, capsys):
+    from fleetpulse.__main__ import main
+    from fleetpulse.sources.trip_files import export_trips
+
+    rows = [trip("2013-01-01 09:00:00", f"2013-01-01 10:0{m}:00") for m in range(3)]
+    export_trips(raw_frame(spark, rows), f"{scratch_dir}/trips", "none")
+    assert main(["count", f"{scratch_dir}/trips"]) == 0
+    assert capsys.readouterr().out.strip().splitlines()[-1] == "3"
+    assert main(["statistics", f"{scratch_dir}/trips", f"{scratch_dir}/stats"]) == 0
+    with open(f"{scratch_dir}/stats/busiestHours.csv") as fh:
+        assert fh.read().splitlines() == ["2013-01-01 10:00,3.0"]
