@@ -15,11 +15,14 @@ from ..functions.timecols import epoch_seconds
 from .leaders import dropoff_events
 
 
-def late_feed_rows(feed: DataFrame, lateness_s: int = 7200, bucket_s: int = 3600) -> DataFrame:
+def late_feed_rows(feed: DataFrame, lateness_s: int = 7200, bucket_s: int = 60) -> DataFrame:
     """Events whose drop-off is more than ``lateness_s`` behind the greatest
     drop-off among events that arrived before them.
 
     Returns seq, dropoff_ts, prior_max and behind_s (whole seconds).
+    Arrival buckets of ``bucket_s`` seconds bound what one task sorts (a
+    minute of arrivals by default); the carried maximum needs one small row
+    per bucket.
     """
     ev = dropoff_events(feed, keep=("seq", "arrival_ts")).withColumn(
         "_b", F.floor(F.unix_micros(F.col("arrival_ts")) / F.lit(bucket_s * 1_000_000)).cast("bigint")
