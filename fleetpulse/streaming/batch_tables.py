@@ -9,14 +9,20 @@ the same id and the same input) finds its marker and writes nothing, or,
 if the earlier attempt never committed, writes a new attempt that replaces
 it for readers. Nothing is deleted, nothing is lost and nothing counts
 twice. Readers fold the committed rows (sums of deltas, or the preferred
-row per key), so the tables are append-only changelogs that can be
-compacted offline.
+row per key), so the tables are append-only changelogs.
+
+``compact`` folds every committed batch up to a given id into a snapshot
+(written and committed the same way); readers then start from the newest
+snapshot and add only the batches after it, so reading does not slow down
+as history grows. Old batch folders are left in place.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +73,63 @@ def _commits(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _snapshot_marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Committed snapshots as (last batch folded, attempt); few, one per compaction."""
+    fs, jvm = _fs(spark, path)
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_snapshot_commits")
+    if not fs.exists(marks):
+        return []
+    out = []
+    for status in fs.listStatus(marks):
+        stream = fs.open(status.getPath())
+        try:
+            attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        out.append((int(status.getPath().getName()), attempt))
+    return out
+
+
+def _committed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(schema + ", batch_id bigint, attempt string").parquet(path)
+    return rows.join(_commits(spark, path), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of all committed batches (or of those before ``before``); empty if none yet."""
+    """Rows of all committed batches (or of those before ``before``); empty if none yet.
+
+    When a snapshot covers the requested batches, its folded rows (tagged
+    with the last batch they cover) stand in for those batches.
+    """
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    rows = spark.read.schema(schema + ", batch_id bigint, attempt string").parquet(path)
-    committed = rows.join(_commits(spark, path), ["batch_id", "attempt"], "left_semi").drop("attempt")
-    return committed if before is None else committed.where(F.col("batch_id") < before)
+    marks = [m for m in _snapshot_marks(spark, path) if before is None or m[0] < before]
+    rows = _committed_rows(spark, path, schema)
+    if marks:
+        upto, attempt = max(marks)
+        snap = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_snapshot/upto={upto}/attempt={attempt}")
+        rows = snap.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(
+            rows.where(F.col("batch_id") > upto)
+        )
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+def compact(
+    spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], upto: int
+) -> None:
+    """Fold all committed batches up to ``upto`` into a committed snapshot.
+
+    ``fold`` maps the rows (without ``batch_id``) to the same schema with the
+    same meaning, e.g. sums per key or the preferred row per key. Running it
+    again for the same ``upto`` does nothing.
+    """
+    fs, jvm = _fs(spark, path)
+    mark = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_snapshot_commits/{upto}")
+    if fs.exists(mark) or not table_exists(spark, path):
+        return
+    rows = read_batches(spark, path, schema, before=upto + 1).drop("batch_id")
+    attempt = uuid.uuid4().hex
+    fold(rows).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_snapshot/upto={upto}/attempt={attempt}")
+    out = fs.create(mark, False)
+    out.write(bytearray(attempt.encode("ascii")))
+    out.close()

@@ -53,7 +53,7 @@ from ..operators.traffic import traffic_per_minute
 from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS, TRIP_KEY
 from ..sources.trip_files import READ_OPTIONS
 from . import survivor_state
-from .batch_tables import read_batches, write_batch
+from .batch_tables import compact, read_batches, write_batch
 
 # Ship the per-key function by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(survivor_state)
@@ -246,3 +246,32 @@ def current_peak_periods(spark: SparkSession, state_dir: str) -> DataFrame:
         F.sum("n").alias("n"),
     )
     return peaks_from_totals(totals.where(F.col("n") > 0).select("period", "fare", "tip"))
+
+
+# --- compaction ---------------------------------------------------------------------
+
+def _sum_by(keys: list[str], values: list[str]):
+    def fold(df: DataFrame) -> DataFrame:
+        sums = [F.sum(v).cast(df.schema[v].dataType).alias(v) for v in values]
+        return df.groupBy(*keys).agg(*sums) if keys else df.agg(*sums)
+
+    return fold
+
+
+def _survivors_fold(df: DataFrame) -> DataFrame:
+    return dedupe_trips(df).select(*TRIP_COLUMNS)
+
+
+def compact_trip_state(spark: SparkSession, state_dir: str, upto_batch: int) -> None:
+    """Fold every table of the trip streams up to ``upto_batch`` into snapshots.
+
+    Safe to run while the streams run, for a batch both queries have
+    committed; readers switch to the snapshot once it is committed.
+    """
+    paths = _paths(state_dir)
+    compact(spark, paths["survivors"], SURVIVOR_SCHEMA, _survivors_fold, upto_batch)
+    compact(spark, paths["minute_counts"], MINUTE_SCHEMA, _sum_by(["period"], ["trips"]), upto_batch)
+    compact(spark, paths["speed_deltas"], SPEED_SCHEMA, _sum_by(["period"], ["wsum", "secs"]), upto_batch)
+    compact(spark, paths["money_deltas"], MONEY_SCHEMA, _sum_by(["period"], ["fare", "tip", "n"]), upto_batch)
+    compact(spark, paths["counters"], COUNTER_SCHEMA, _sum_by([], ["raw", "valid", "exceptions"]), upto_batch)
+    compact(spark, paths["key_counts"], KEY_COUNT_SCHEMA, _sum_by([], ["new_keys"]), upto_batch)

@@ -154,3 +154,31 @@ def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
     write_batch(rows.limit(1), path, 1)
     got = sorted((r["batch_id"], r["x"]) for r in read_batches(spark, path, "x bigint").collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_compaction_keeps_every_result(spark, scratch_dir):
+    first, second = trip_batches()
+    src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    raw_frame(spark, first).coalesce(1).write.parquet(f"{src}/a")
+    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+    trip_stream.compact_trip_state(spark, state, 0)
+    trip_stream.compact_trip_state(spark, state, 0)
+    raw_frame(spark, second).coalesce(1).write.parquet(f"{src}/b")
+    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+
+    raw = raw_frame(spark, first + second)
+    clean = cleaning.clean_trips(raw)
+    assert _rounded(trip_stream.current_clean_trips(spark, state).collect()) == _rounded(clean.collect())
+    assert _rounded(trip_stream.current_quality_counters(spark, state).collect()) == _rounded(
+        cleaning.quality_report(raw).collect()
+    )
+    assert _rounded(trip_stream.current_traffic_per_minute(spark, state).collect()) == _rounded(
+        traffic.traffic_per_minute(raw).collect()
+    )
+    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
+    assert _rounded(trip_stream.current_peak_periods(spark, state).collect()) == _rounded(
+        earnings.peak_periods(clean).collect()
+    )
+    trip_stream.compact_trip_state(spark, state, 1)
+    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
+    assert _rounded(trip_stream.current_clean_trips(spark, state).collect()) == _rounded(clean.collect())
