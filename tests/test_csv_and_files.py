@@ -161,3 +161,13 @@ def csv_tokens(line):
             cur += ch
     out.append(cur)
     return out
+
+
+def test_read_trips_with_a_header_line(spark, scratch_dir):
+    path = f"{scratch_dir}/with_header.csv"
+    with open(path, "w") as fh:
+        fh.write(csv_lines.HEADER_LINE + "\n" + GOOD + "\n" + GOOD.replace(",8.00,", ",abc,") + "\n")
+    rows = trip_files.read_trips(spark, path, header=True).collect()
+    assert len(rows) == 2
+    assert rows[0]["fare_amount"] == 8.0 and rows[1]["fare_amount"] is None
+    assert rows[1]["vehicle"] == "V1"

@@ -176,3 +176,9 @@ def test_split_long_trip_has_every_half_hour(spark):
     assert len(got) == 40 * 48 + 1
     assert sum(s for _, s, _ in got) == 40 * 86400 + 600
     assert len({p for p, _, _ in got}) == len(got)
+
+
+def test_weighted_mean_with_zero_weights_is_null(spark):
+    df = spark.createDataFrame([("Z", 0, 5.0), ("Z", 0, 7.0), ("Y", 2, 3.0)], "key string, weight bigint, value double")
+    got = {r["key"]: r["mean"] for r in speeds.weighted_mean(df, ["key"], "value", "weight").collect()}
+    assert got == {"Z": None, "Y": 3.0}
