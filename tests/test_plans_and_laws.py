@@ -156,3 +156,15 @@ def test_command_line_count_and_statistics(spark, scratch_dir, capsys):
     assert main(["statistics", f"{scratch_dir}/trips", f"{scratch_dir}/stats"]) == 0
     with open(f"{scratch_dir}/stats/busiestHours.csv") as fh:
         assert fh.read().splitlines() == ["2013-01-01 10:00,3.0"]
+
+
+def test_merge_order_does_not_matter(spark, tables):
+    raw = spark.read.parquet(f"{tables}/trip_records.parquet")
+    lines = spark.read.parquet(f"{tables}/trip_csv_lines.parquet")
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    first = lines.where(F.col("file_name") == files[0])
+    rest = lines.where(F.col("file_name") != files[0])
+    base = cleaning.clean_trips(raw)
+    ab = merge.incremental_trip_merge(merge.incremental_trip_merge(base, first), rest)
+    ba = merge.incremental_trip_merge(merge.incremental_trip_merge(base, rest), first)
+    assert ab.exceptAll(ba).count() == 0 and ba.exceptAll(ab).count() == 0
