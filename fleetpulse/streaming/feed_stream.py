@@ -48,9 +48,11 @@ def _feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir)
 
 
-def _start(stream: DataFrame, checkpoint_dir: str, fn, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame, checkpoint_dir: str, fn, available_now: bool, trigger_interval: str = "20 seconds"
+) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 

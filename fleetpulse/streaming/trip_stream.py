@@ -166,6 +166,7 @@ def start_trip_stream(
     source_format: str = "parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    trigger_interval: str = "20 seconds",
 ) -> list[StreamingQuery]:
     """Start the row-count and survivor queries over raw trip files in ``source_dir``.
 
@@ -176,7 +177,7 @@ def start_trip_stream(
 
     def start(df: DataFrame, name: str, fn) -> StreamingQuery:
         writer = df.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(fn)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="20 seconds")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
         return writer.start()
 
     def counts(df: DataFrame, batch_id: int) -> None:
