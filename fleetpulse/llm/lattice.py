@@ -32,7 +32,9 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from math import exp, log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,8 @@ GROUPS = 7
 ZIPF_OFFSET = 10.0
 PRIOR_PIECES = 1_000.0
 
+UNKNOWN = object()
+
 Pieces = tuple[dict[bytes, float | None], dict[bytes, float]]
 
 
@@ -98,57 +102,65 @@ def _log_sum(terms: list[float]) -> float:
     if len(terms) == 1:
         return terms[0]
     top = max(terms)
-    return top + math.log(sum([math.exp(t - top) for t in terms]))
+    return top + log(sum([exp(t - top) for t in terms]))
 
 
-def forward(word: bytes, edges: Pieces, longest: int) -> tuple[list[float], float]:
-    """Log mass of reaching each position, and the word's log marginal probability."""
+def paths(word: bytes, edges: Pieces, longest: int) -> list[list[tuple[int, float, bytes]]]:
+    """For each position, the pieces that start there: (end, log probability, piece)."""
     inner, final = edges
     n = len(word)
-    reach: list[list[float]] = [[] for _ in range(n)]
-    reach[0].append(0.0)
-    alpha = [0.0] * n
-    ends = []
+    out = []
     for i in range(n):
-        here = alpha[i] = _log_sum(reach[i])
+        here = []
         for j in range(i + 1, min(n, i + longest + 1)):
             piece = word[i:j]
-            if piece not in inner:
+            score = inner.get(piece, UNKNOWN)
+            if score is None:
+                continue
+            if score is UNKNOWN:
                 break
-            score = inner[piece]
-            if score is not None:
-                reach[j].append(here + score)
+            here.append((j, score, piece))
         if n - i <= longest:
-            score = final.get(word[i:])
+            piece = word[i:]
+            score = final.get(piece)
             if score is not None:
-                ends.append(here + score)
-    return alpha, _log_sum(ends)
+                here.append((n, score, piece))
+        out.append(here)
+    return out
 
 
-def expected_pieces(word: bytes, edges: Pieces, longest: int, tally: dict[tuple[bytes, bool], float]) -> None:
+def forward(lattice: list[list[tuple[int, float, bytes]]]) -> list[float]:
+    """Log mass of reaching each position from the start; the last is the word's log probability."""
+    n = len(lattice)
+    reach: list[list[float]] = [[] for _ in range(n + 1)]
+    reach[0].append(0.0)
+    alpha = []
+    for i, here in enumerate(lattice):
+        mass = _log_sum(reach[i])
+        alpha.append(mass)
+        for end, score, _ in here:
+            reach[end].append(mass + score)
+    alpha.append(_log_sum(reach[n]))
+    return alpha
+
+
+def expected_pieces(
+    lattice: list[list[tuple[int, float, bytes]]], inside: dict[bytes, float], at_end: dict[bytes, float]
+) -> None:
     """Add how often each piece is expected in the word, over all its segmentations."""
-    inner, final = edges
-    n = len(word)
-    alpha, total = forward(word, edges, longest)
-    beta = [0.0] * n
+    n = len(lattice)
+    alpha = forward(lattice)
+    total = alpha[n]
+    beta = [0.0] * (n + 1)
     for i in range(n - 1, -1, -1):
-        paths = []
-        for j in range(i + 1, min(n, i + longest + 1)):
-            piece = word[i:j]
-            if piece not in inner:
-                break
-            score = inner[piece]
-            if score is not None:
-                paths.append(score + beta[j])
-                key = (piece, False)
-                tally[key] = tally.get(key, 0.0) + math.exp(alpha[i] + paths[-1] - total)
-        if n - i <= longest:
-            score = final.get(word[i:])
-            if score is not None:
-                paths.append(score)
-                key = (word[i:], True)
-                tally[key] = tally.get(key, 0.0) + math.exp(alpha[i] + score - total)
-        beta[i] = _log_sum(paths)
+        onward = []
+        reached = alpha[i] - total
+        for end, score, piece in lattice[i]:
+            rest = score + beta[end]
+            onward.append(rest)
+            tally = at_end if end == n else inside
+            tally[piece] = tally.get(piece, 0.0) + exp(reached + rest)
+        beta[i] = _log_sum(onward)
 
 
 def _longest(scores: Iterable[tuple[bytes, bool]]) -> int:
@@ -162,28 +174,28 @@ def count_words(docs: DataFrame, groups: int) -> DataFrame:
     from). Tasks count words before the shuffle and pass their counts on
     whenever the table is full.
     """
-    names = [f"trained_{g}" for g in range(groups)]
 
-    def rows(tallies: list[Counter]) -> pa.RecordBatch:
-        words = list(set().union(*tallies))
-        columns = [pa.array([t[w] for w in words], pa.int64()) for t in tallies[:-1]]
-        seen = pa.array([sum(t[w] for t in tallies) for w in words], pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), seen, *columns], ["word", "seen", *names])
+    def rows(tallies: list[Counter]) -> Iterator[pa.RecordBatch]:
+        for group, tally in enumerate(tallies):
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(list(tally), pa.binary()),
+                "group": pa.array(np.full(len(tally), group, np.int32)),
+                "n": pa.array(list(tally.values()), pa.int64()),
+            })
+            tally.clear()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [Counter() for _ in range(groups + 1)]
         for batch in batches:
             for text, group in zip(batch.column("text").to_pylist(), batch.column("group").to_pylist()):
-                tallies[-1 if group is None else group].update(text.lower().split())
+                tallies[groups if group is None else group].update(text.lower().split())
                 if sum(map(len, tallies)) > FLUSH_WORDS:
-                    yield rows(tallies)
-                    tallies = [Counter() for _ in range(groups + 1)]
-        yield rows(tallies)
+                    yield from rows(tallies)
+        yield from rows(tallies)
 
-    partial = docs.select("text", "group").mapInArrow(
-        tally, ", ".join(["word binary", "seen long", *(f"{n} long" for n in names)])
-    )
-    return partial.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("seen", *names)])
+    partial = docs.select("text", "group").mapInArrow(tally, "word binary, group int, n long")
+    own = [F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"trained_{g}") for g in range(groups)]
+    return partial.groupBy("word").agg(F.sum("n").alias("seen"), *own)
 
 
 def refit_scores(
@@ -198,14 +210,15 @@ def refit_scores(
     longest = _longest(scores)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[bytes, bool], float] = {}
+        inside: dict[bytes, float] = {}
+        at_end: dict[bytes, float] = {}
         for batch in batches:
             for word in batch.column("word").to_pylist():
-                expected_pieces(word, shared.value, longest, counts)
+                expected_pieces(paths(word, shared.value, longest), inside, at_end)
         yield pa.RecordBatch.from_pydict({
-            "piece": pa.array([p for p, _ in counts], pa.binary()),
-            "ends": pa.array([e for _, e in counts], pa.bool_()),
-            "n": pa.array(list(counts.values()), pa.float64()),
+            "piece": pa.array([*inside, *at_end], pa.binary()),
+            "ends": pa.array([False] * len(inside) + [True] * len(at_end), pa.bool_()),
+            "n": pa.array([*inside.values(), *at_end.values()], pa.float64()),
         })
 
     found = (
@@ -281,7 +294,7 @@ def score_texts(
             solved = []
             counts = zip(*(batch.column(c).to_pylist() for c in names))
             for word, trained, own in zip(batch.column("word").to_pylist(), batch.column("trained").to_pylist(), counts):
-                subword = math.exp(max(forward(word, edges.value, longest)[1], -700.0))
+                subword = math.exp(max(forward(paths(word, edges.value, longest))[-1], -700.0))
                 overall = (max(trained - discount, 0.0) + spare * subword) / (size_trained + 1.0)
                 solved.append([
                     math.log10(max(c - discount, 0.0) + s * overall) - m for c, s, m in zip(own, group_spare, group_mass)
@@ -294,39 +307,41 @@ def score_texts(
     size_trained, size_seen = size.trained, size.seen
     solved = words.mapInArrow(solve, "word binary, trained long, seen long, word_scores array<double>").checkpoint()
     is_head = F.col("seen") * F.lit(HEAD_SHARE) > F.lit(size_seen)
-    head = spark.sparkContext.broadcast({
-        bytes(r.word): (int(r.trained > 0), math.log10(r.trained + 1) - base_total, *r.word_scores)
-        for r in solved.where(is_head).toLocalIterator()
-    })
-    start = (int(sum(ends) > 0), math.log10(sum(ends) + 1) - base_total,
-             *(math.log10(n + 1) - m for n, m in zip(ends, group_mass)))
+    frequent = solved.where(is_head).collect()
+    head = spark.sparkContext.broadcast((
+        {bytes(r.word): i for i, r in enumerate(frequent)},
+        np.array([(r.trained > 0, math.log10(r.trained + 1) - base_total, *r.word_scores) for r in frequent])
+        .reshape(len(frequent), groups + 2),
+    ))
+    start = np.array([sum(ends) > 0, math.log10(sum(ends) + 1) - base_total,
+                      *(math.log10(n + 1) - m for n, m in zip(ends, group_mass))])
     sums = ["known", "base", *(f"score_{g}" for g in range(groups))]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = head.value
+        place, sums_of = head.value
         for batch in batches:
             keys, found, counts, tokens, totals = [], [], [], [], []
-            for key, content in zip(batch.column("doc_id"), batch.column("text").to_pylist()):
-                own = list(start)
-                length = 1
-                for word, times in Counter(content.lower().split()).items():
-                    length += times
-                    entry = table.get(word)
-                    if entry is None:
-                        keys.append(key)
+            for key, content in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                own_words = Counter(content.lower().split())
+                places, weights = [], []
+                for word, times in own_words.items():
+                    if word in place:
+                        places.append(place[word])
+                        weights.append(times)
+                    else:
                         found.append(word)
                         counts.append(times)
-                        tokens.append(0)
-                        totals.append(nothing)
-                    else:
-                        for i, value in enumerate(entry):
-                            own[i] += times * value
+                rare = len(own_words) - len(places)
+                keys += [key] * rare
+                tokens += [0] * rare
+                totals += [nothing] * rare
+                own = start + np.dot(weights, sums_of[places]) if places else start
                 # The text's own sums travel under a key no word can equal, as it
                 # holds a space; one key per text keeps them spread over all tasks.
                 keys.append(key)
                 found.append(b" %d" % zlib.crc32(str(key).encode()))
                 counts.append(0)
-                tokens.append(length)
+                tokens.append(own_words.total() + 1)
                 totals.append(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, batch.schema.field("doc_id").type), pa.array(found, pa.binary()),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import lattice, mixing, sharding, topk
+from fleetpulse.llm import decontaminate, lattice, mixing, sharding, topk, toxicity
 from fleetpulse.llm.text_rows import id_split
 from fleetpulse.session import read_table
 
@@ -49,3 +49,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
     )
     return topk.exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, nearly or exactly, with the place of the match."""
+    return decontaminate.contaminated(
+        spark, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    held_out = id_split("doc_id", 5) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(spark, read_table(spark, tables_dir, "documents"), labels)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits"
+    )
