@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, lattice, mixing, sharding, topk, toxicity
+from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.text_rows import id_split
 from fleetpulse.session import read_table
 
@@ -66,3 +67,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits"
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles; the first of each is kept."""
+    grouped = near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"), percent=85)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
