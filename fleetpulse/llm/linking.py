@@ -60,12 +60,41 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def linked_groups(posts: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def open_ids(posts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of the ids that share a key with an id of another component."""
+    placed = posts.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    split = placed.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
+    return placed.join(split, "key", "left_semi").select("id", "root").distinct()
+
+
+def cross_pairs(posts: DataFrame, may_link: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Pairs (a, b) that share a key but not a component.
+
+    ``posts`` has ``key``, ``id`` and ``root``; ``may_link`` can drop pairs by other
+    columns, which the second side has with the prefix ``other_``. One side of each
+    pair is outside the key's main component, so that component costs nothing.
+    """
+    split = posts.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "root")).getField("root").alias("main"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    open_posts = posts.join(split, "key")
+    outside = open_posts.where("root <> main")
+    outside = outside.select("key", *[F.col(c).alias(f"other_{c}") for c in posts.columns if c != "key"])
+    return _pairs(may_link(open_posts.join(outside, "key").where("root <> other_root")), "id", "other_id")
+
+
+def linked_groups(
+    posts: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    undecided: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``id`` and ``root`` of all ids connected through confirmed pairs that share a key.
 
     ``posts`` has ``key``, ``id`` and ``weight`` (how typical the row is; the
     greatest under a key becomes its hub). ``confirm`` takes pairs (a, b) and
-    returns those that are links.
+    returns those that are links. ``undecided`` may replace step 2's search: it
+    takes the open ids with their roots and returns the pairs still to compare,
+    which must hold every link between different roots.
     """
     posts = posts.checkpoint()
     hubs = posts.groupBy("key").agg(
@@ -74,14 +103,10 @@ def linked_groups(posts: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
     tried = _pairs(posts.join(hubs, "key").where("id <> hub"), "id", "hub").checkpoint()
     links = confirm(tried).checkpoint()
     roots = components(links)
-
-    placed = posts.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
-    split = placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "root")).getField("root").alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    open_posts = placed.join(split, "key").checkpoint()
-    outside = open_posts.where("root <> main").select("key", F.col("id").alias("one"), F.col("root").alias("one_root"))
-    rest = _pairs(open_posts.join(outside, "key").where("root <> one_root"), "id", "one")
+    if undecided:
+        rest = undecided(open_ids(posts, roots).checkpoint())
+    else:
+        rest = cross_pairs(posts.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root")))
     found = confirm(rest.join(tried, ["a", "b"], "left_anti").checkpoint()).checkpoint()
     if found.isEmpty():
         return roots

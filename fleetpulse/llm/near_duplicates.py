@@ -10,6 +10,11 @@
    is merged, which avoids the long lists of common values.
 4. Pairs that agree in at least t places are confirmed on their full sets.
 
+A group of near copies may be huge, and its less similar members are hard to
+tell apart from links by signature. What step 3 leaves undecided is therefore
+searched by full sets: two sets that are similar enough share one of the rarest
+shingles of each, early enough in both for the wanted overlap to follow.
+
 t lies MARGIN standard deviations below the agreement expected at the wanted
 similarity, so about one in 200,000 links right at the threshold is missed.
 """
@@ -26,12 +31,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.linking import linked_groups
+from fleetpulse.llm.linking import cross_pairs, linked_groups
 from fleetpulse.llm.text_rows import plain, utf8
 from fleetpulse.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
-COORDINATES = 96
+COORDINATES = 64
 MARGIN = 4.4
 COLUMNS_AT_ONCE = 16_384
 
@@ -101,6 +106,42 @@ def _confirmed(percent: int):
     return check
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, root, text in zip(*(batch.column(c).to_pylist() for c in ("id", "root", "text"))):
+            found = shingles(text).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), v)) for v in (key, root, len(found))] + [pa.array(found)],
+                ["id", "root", "size", "key"],
+            )
+
+
+def pairs_by_full_sets(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different roots that may reach the similarity, judged by their rarest shared shingles.
+
+    ``texts`` has ``id``, ``root`` and ``text``. Shingles are ordered from rare to
+    common. The first one that two sets share stands within the prefix of each
+    that a sufficient overlap allows, and the overlap cannot exceed what follows it.
+    """
+    listed = texts.mapInArrow(_list_shingles, "id long, root long, size long, key long").repartition("key")
+    shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # One entry per shingle of a single text; shingles of no other text come first and are only counted.
+    ordered = listed.join(shared, "key").groupBy("id", "root", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared")
+    )
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    posts = (
+        ordered.select("id", "root", "size", (F.col("size") - F.size("shared")).alias("alone"), F.posexplode("shared"))
+        .withColumn("place", F.col("alone") + F.col("pos")).where(F.col("place") < prefix)
+        .select(F.col("col.key").alias("key"), "id", "root", "size", "place").checkpoint()
+    )
+    left_over = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    return cross_pairs(
+        posts,
+        lambda pairs: pairs.where(left_over * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))),
+    )
+
+
 def near_duplicate_groups(
     spark: SparkSession, docs: DataFrame, *, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -138,7 +179,7 @@ def near_duplicate_groups(
     )
     involved = prefix.select("id")
     known = speakers.join(involved, "id", "left_semi").checkpoint()
-    texts = rows.join(involved, rows.doc_id == involved.id, "left_semi").checkpoint()
+    texts = rows.withColumnRenamed("doc_id", "id").join(involved, "id", "left_semi").checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = known.select(F.col("id").alias("a"), F.col("signature").alias("one"))
@@ -147,13 +188,16 @@ def near_duplicate_groups(
             F.size(F.array_intersect("one", "other")) >= least
         ).select("a", "b")
         return (
-            likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            likely.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b")
             .mapInArrow(_confirmed(percent), "a long, b long")
         )
 
-    roots = linked_groups(posts, confirm)
+    def undecided(ids: DataFrame) -> DataFrame:
+        return pairs_by_full_sets(texts.join(ids, "id").select("id", "root", "text"), percent)
+
+    roots = linked_groups(posts, confirm, undecided)
     return members.join(roots, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "id").alias("component_id")
     )

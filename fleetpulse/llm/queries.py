@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, lattice, mixing, sharding, topk, toxicity
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
+from fleetpulse.llm.repeated_passages import drop_repeated_passages
 from fleetpulse.llm.text_rows import id_split
 from fleetpulse.session import read_table
 
@@ -73,3 +74,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles; the first of each is kept."""
     grouped = near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"), percent=85)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 words that an earlier document holds are removed."""
+    return drop_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
