@@ -114,11 +114,10 @@ def mix_sources(
     holds ``share`` times all words, at most ``most`` times each source's own.
     Returns ``doc_id``, ``source``, ``size`` (words; a null text has none),
     ``source_size``, ``target`` (of the source) and ``taken`` (words, counting a
-    document each time it is taken; at most ``most`` times its size).
+    document each time it is taken; at most ``most`` times its size) and ``times``.
 
     The same rows give the same mix on every run. Rows that repeat an id are taken
-    or left together. Documents without words take nothing. An empty table gives
-    no rows.
+    or left together. An empty table gives no rows.
     """
     ensure_checkpoint_dir(spark)
     key = F.col(doc_id)
@@ -138,7 +137,7 @@ def mix_sources(
     located = rows.join(known, rows.source.eqNullSafe(known.own_source)).drop("own_source")
     cuts = thresholds(located.select("number", "point", "size"), sources.select("number", "budget"))
     once_more = F.coalesce((F.col("point") < F.col("threshold")).cast("long"), F.lit(0))
+    times = F.least(F.lit(most), F.col("times") + once_more).cast("int")
     return located.join(cuts, "number", "left").select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("size") * F.least(F.lit(most), F.col("times") + once_more)).cast("long").alias("taken"),
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("times")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, lattice, mixing, sharding, topk, toxicity
+from fleetpulse.llm.fuzzy_lines import duplicate_lines
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.repeated_passages import drop_repeated_passages
 from fleetpulse.llm.text_rows import id_split
@@ -79,3 +80,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages of 50 words that an earlier document holds are removed."""
     return drop_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def fuzzy_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the documents with its group of near-equal lines; the first of each group is kept."""
+    return duplicate_lines(spark, read_table(spark, tables_dir, "documents"))

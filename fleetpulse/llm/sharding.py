@@ -17,7 +17,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,39 +38,53 @@ def schedule(items: Iterable[tuple[str, int]], shards: int) -> list[tuple[str, i
     return placed
 
 
-def shard_rows(
-    spark: SparkSession, docs: DataFrame, shards: int, *, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Where every row goes: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+def with_shard(spark: SparkSession, docs: DataFrame, shards: int, *, text: str = "text") -> tuple[DataFrame, int]:
+    """The rows as they are with a column ``shard``, and their number.
 
-    ``size`` is the text's UTF-8 bytes plus one, ``slot`` numbers a shard's rows
-    from 0 without gaps. Null and empty texts are the same text. Rows that
-    repeat an id are kept and placed like any other. An empty table gives no rows.
+    Rows do not move: what the heap decides is a small table that every task gets.
+    An existing column of that name is replaced.
     """
     content = utf8(text)
-    rows = plain(
-        docs, doc_id=F.col(doc_id), size=(F.length(content) + 1).cast("long"),
-        text_crc32=F.crc32(content), group=F.md5(content),
+    groups = plain(docs, size=F.length(content) + 1, group=F.md5(content)).groupBy("group").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows")
     )
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     whole = groups.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
                        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
     slots = BUNDLES * shards
-    bundle = F.concat(F.lit("bundle-"), F.pmod(F.xxhash64("group"), F.lit(slots)).cast("string"))
+
+    def bundle(group: Column) -> Column:
+        return F.concat(F.lit("bundle-"), F.pmod(F.xxhash64(group), F.lit(slots)).cast("string"))
+
     large = F.col("size") * F.lit(slots) > F.lit(whole.size)
-    items = groups.select(F.when(large, F.col("group")).otherwise(bundle).alias("item"), "size")
+    items = groups.select(F.when(large, F.col("group")).otherwise(bundle(F.col("group"))).alias("item"), "size")
     placed = schedule(
         [(r.item, r.size) for r in items.groupBy("item").agg(F.sum("size").alias("size")).collect()], shards
     )
-    # At most two items per slot, so the table below is small at any size of corpus.
-    homes = spark.createDataFrame(placed, "item string, home int")
-    own = F.broadcast(homes.select(F.col("item").alias("group"), F.col("home").alias("own_home")))
-    shared = F.broadcast(homes.select(F.col("item").alias("bundle"), F.col("home").alias("bundle_home")))
-    located = (
-        rows.join(own, "group", "left").withColumn("bundle", bundle).join(shared, "bundle", "left")
-        .select("doc_id", "size", "text_crc32", F.coalesce("own_home", "bundle_home").alias("shard"))
+    # At most two items per slot, so the table is small at any size of corpus.
+    homes = spark.createDataFrame(placed, "_item string, _home int")
+    own = F.broadcast(homes.select(F.col("_item").alias("_group"), F.col("_home").alias("_own_home")))
+    shared = F.broadcast(homes.select(F.col("_item").alias("_bundle"), F.col("_home").alias("_bundle_home")))
+    rows = docs.drop("shard").withColumn("_group", F.md5(content)).withColumn("_bundle", bundle(F.col("_group")))
+    located = rows.join(own, "_group", "left").join(shared, "_bundle", "left").withColumn(
+        "shard", F.coalesce("_own_home", "_bundle_home")
+    )
+    return located.drop("_group", "_bundle", "_own_home", "_bundle_home"), whole.rows
+
+
+def shard_rows(
+    spark: SparkSession, docs: DataFrame, shards: int, *, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Where every row goes: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+
+    ``size`` is the text's UTF-8 bytes plus one, ``slot`` numbers a shard's rows
+    from 0 without gaps. Null and empty texts are the same text. Rows that
+    repeat an id are kept and placed like any other. An empty table gives no rows.
+    """
+    located, rows = with_shard(spark, plain(docs, doc_id=F.col(doc_id), text=utf8(text)), shards)
+    placed = located.select(
+        "doc_id", (F.length("text") + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"), "shard"
     )
-    return number_slots(located, max(1, whole.rows // (CHUNK_ROWS * shards)) * 4)
+    return number_slots(placed, 4 * max(1, rows // (CHUNK_ROWS * shards)))
 
 
 def number_slots(located: DataFrame, chunks: int) -> DataFrame:
