@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.text_rows import plain, utf8
 
 WINDOW = 50
-GRAM = 8
+GRAM = 16
 GROUP_WINDOWS = 50_000
 BATCH_WORDS = 2_000_000
 
@@ -101,28 +101,36 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of text for small groups; single windows, named by two hashes, for large ones."""
-    schema = pa.schema([("key", pa.int64()), ("second", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                        ("stretch", pa.binary())])
+    """The stretches of text whose windows belong to the wanted groups."""
     for batch in batches:
-        out: list[tuple] = []
-        for doc, text, small, large in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "small", "large"))):
+        groups, docs, places, texts = [], [], [], []
+        for doc, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "groups"))):
             words = text.split()
-            hashes = word_hashes(words)
-            keys = group_keys(hashes)
+            keys = group_keys(word_hashes(words))
             starts, ends = runs(keys)
-            wanted = np.isin(keys[starts], np.array(small, np.int64))
-            for start, end in zip(starts[wanted].tolist(), ends[wanted].tolist()):
-                out.append((int(keys[start]), None, doc, start, b" ".join(words[start : end + WINDOW - 1])))
-            if large:
-                places = np.flatnonzero(np.isin(keys, np.array(large, np.int64)))
-                one, two = (sequence_hashes(hashes, WINDOW, seed)[places].view(np.int64).tolist() for seed in (1, 2))
-                out += [(a, b, doc, at, None) for a, b, at in zip(one, two, places.tolist())]
-            if len(out) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+            chosen = np.isin(keys[starts], np.array(wanted, np.int64))
+            groups += keys[starts[chosen]].tolist()
+            docs += [doc] * int(chosen.sum())
+            places += starts[chosen].tolist()
+            texts += [b" ".join(words[a : b + WINDOW - 1]) for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(groups, pa.int64()), pa.array(docs, pa.int64()), pa.array(places, pa.int64()),
+             pa.array(texts, pa.binary())],
+            ["key", "doc_id", "start", "stretch"],
+        )
+
+
+def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the wanted groups, named by two hashes of all its words."""
+    for batch in batches:
+        columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(4)]
+        for doc, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "groups"))):
+            hashes = word_hashes(text.split())
+            places = np.flatnonzero(np.isin(group_keys(hashes), np.array(wanted, np.int64)))
+            names = [sequence_hashes(hashes, WINDOW, seed)[places].view(np.int64) for seed in (1, 2)]
+            for column, values in zip(columns, (*names, np.full(len(places), doc, np.int64), places)):
+                column.append(values)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["one", "two", "doc_id", "start"])
 
 
 def repeats_in(stretches: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
@@ -211,22 +219,24 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
     originals = rows.join(copies, "doc_id", "left_anti")
     listed = originals.mapInArrow(_count_keys, "doc_id long, key long, windows long").repartition("key")
-    shared = listed.groupBy("key").agg(F.count("*").alias("docs"), F.sum("windows").alias("total")).where("docs > 1")
-    is_large = F.col("total") > GROUP_WINDOWS
-    needed = listed.join(shared, "key").groupBy("doc_id").agg(
-        F.collect_list(F.when(~is_large, F.col("key"))).alias("small"),
-        F.collect_list(F.when(is_large, F.col("key"))).alias("large"),
-    )
-    pieces = rows.join(needed, "doc_id").mapInArrow(
-        _cut_stretches, "key long, second long, doc_id long, start long, stretch binary"
-    ).repartition("key")
+    # Both readers of this list use all its columns, so that Spark makes and shuffles it once.
+    shared = listed.groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.sum("windows").alias("total")
+    ).where("first < last").select("key", (F.col("total") > GROUP_WINDOWS).alias("is_large"))
+    needed = listed.where("windows > 0").join(shared, "key")
+
+    def texts_of(is_large: bool) -> DataFrame:
+        groups = needed.where(F.col("is_large") == is_large).groupBy("doc_id").agg(F.collect_list("key").alias("groups"))
+        return rows.join(groups, "doc_id")
+
     from_trees = (
-        pieces.where("second is null").sortWithinPartitions("key")
+        texts_of(False).mapInArrow(_cut_stretches, "key long, doc_id long, start long, stretch binary")
+        .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_search_groups, "doc_id long, start long, end long")
     )
-    windows = pieces.where("second is not null").select("key", "second", "doc_id", "start")
-    nodes = windows.groupBy("key", "second").agg(F.min("doc_id").alias("least"))
-    from_nodes = windows.join(nodes, ["key", "second"]).where("doc_id > least").select(
+    windows = texts_of(True).mapInArrow(_name_windows, "one long, two long, doc_id long, start long").repartition("one", "two")
+    nodes = windows.groupBy("one", "two").agg(F.min(F.struct("doc_id", "start")).alias("least"))
+    from_nodes = windows.join(nodes, ["one", "two"]).where("doc_id > least.doc_id").select(
         "doc_id", "start", (F.col("start") + WINDOW).alias("end")
     )
     # One entry per repeated stretch of a single document.
