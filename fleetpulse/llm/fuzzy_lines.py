@@ -14,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.linking import linked_groups
@@ -23,38 +23,44 @@ from fleetpulse.session import ensure_checkpoint_dir
 
 BITS = 2
 BLOCKS = 4
-# Bit counts are summed in lanes of 21 bits, three to a whole number, for up to two million words.
+BROADCAST_LINES = 1_000_000
+# Bit counts are summed in lanes of 21 bits, three to a whole number, for up to half a million words.
 LANES, LANE_BITS = 3, 21
 SUMS = -(-64 // LANES)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, ``line`` (normalised) and ``id`` (its hash) of every line with a letter or digit."""
+    """``doc_id``, ``line_no`` from 0, ``line`` and ``written`` (a hash of the line as it stands)."""
     split = plain(docs, doc_id=F.col(doc_id), lines=F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-    lines = split.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
-    clean = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("doc_id", "line_no", clean.alias("line")).where("line <> ''").withColumn("id", F.xxhash64("line"))
+    return split.select("doc_id", F.posexplode("lines").alias("line_no", "line")).withColumn("written", F.xxhash64("line"))
+
+
+def comparable(line: str) -> Column:
+    """The line's letters and digits in lower case, with single spaces between words."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` and ``bits`` of every line."""
-    words = lines.select("doc_id", "line_no", "id", F.explode(F.split("line", " ")).alias("word")).withColumn(
-        "hash", F.xxhash64("word")
-    )
-    mask = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
+    """``doc_id``, ``line_no``, ``id`` (of the normalised line), ``written`` and ``bits`` of lines with a letter or digit."""
+    clean = lines.withColumn("line", comparable("line")).where("line <> ''")
+    words = clean.select(
+        "doc_id", "line_no", "written", F.xxhash64("line").alias("id"), F.explode(F.split("line", " ")).alias("word")
+    ).withColumn("hash", F.xxhash64("word"))
+    ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
-        F.first("id").alias("id"), F.count("*").alias("n"),
-        *[F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(mask))).alias(f"sum_{s}") for s in range(SUMS)],
+        F.first("id").alias("id"), F.first("written").alias("written"), F.count("*").alias("n"),
+        *[F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
-    # Sum s holds in lane k the count of bit s + 21 k.
+    # Sum s holds in lane k the count of bit s + 21 k. With each lane's top bit set, taking
+    # n + 1 from twice the count leaves that bit in place exactly where the count is a majority.
+    tops = ones << (LANE_BITS - 1)
+    less = (F.least(F.col("n"), F.lit((1 << (LANE_BITS - 1)) - 2)) + 1) * F.lit(ones)
     bits = []
-    for bit in range(64):
-        lane = min(bit // LANE_BITS, LANES - 1)
-        shift = bit - LANE_BITS * lane
-        count = F.shiftrightunsigned(f"sum_{shift}", LANE_BITS * lane).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
-        value = (1 << bit) if bit < 63 else -(1 << 63)
-        bits.append(F.when(count * 2 > F.col("n"), F.lit(value)).otherwise(F.lit(0).cast("long")))
-    return counted.select("doc_id", "line_no", "id", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
+    for s in range(SUMS):
+        twice = F.shiftleft(F.coalesce(f"sum_{s}", F.lit(0)), 1).bitwiseAND(F.lit((1 << 63) - 1))
+        majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
+        bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
+    return counted.select("doc_id", "line_no", "id", "written", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,18 +74,27 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     ensure_checkpoint_dir(spark)
     lines = lines_of(docs, doc_id, text)
     hashed = simhashes(lines).checkpoint()
-    distinct = hashed.groupBy("id").agg(F.first("bits").alias("bits"), F.count("*").alias("n"))
+    distinct = hashed.groupBy("id").agg(
+        F.first("bits").alias("bits"), F.first("written").alias("written"), F.count("*").alias("weight")
+    )
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
     keys = F.array(*[
         F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), BLOCKS - BITS)
     ])
-    posts = distinct.select("id", "bits", F.col("n").alias("weight"), F.explode(keys).alias("key")).repartition("key")
-    met = posts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    posts = distinct.select("id", F.explode(keys).alias("key")).repartition("key")
+    met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
     posts = posts.join(met, "key", "left_semi").checkpoint()
-    involved = posts.select("id", "bits").distinct()
-    contents = lines.join(involved, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    known = involved.join(contents, "id").checkpoint()
+    involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()
+    # A list of up to BROADCAST_LINES numbers goes to every task; a longer one is joined by shuffling.
+    written = involved.select("id", "bits", "weight", "written")
+    if involved.count() <= BROADCAST_LINES:
+        written = F.broadcast(written)
+    known = (
+        lines.join(written, "written").groupBy("id")
+        .agg(F.first("bits").alias("bits"), F.first("weight").alias("weight"), F.first("line").alias("line"))
+        .withColumn("line", comparable("line")).checkpoint()
+    )
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = known.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"), F.col("line").alias("line_a"))
@@ -91,7 +106,7 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
             .where(f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
         )
 
-    roots = linked_groups(posts.select("key", "id", "weight"), confirm)
+    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm)
     placed = hashed.join(roots, "id", "left").select("doc_id", "line_no", F.coalesce("root", "id").alias("group_id"))
     firsts = placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     return placed.join(firsts, "group_id").select(
