@@ -30,25 +30,26 @@ SUMS = -(-64 // LANES)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0, ``line`` and ``written`` (a hash of the line as it stands)."""
+    """``doc_id``, ``line_no`` from 0 and ``line`` for every line of the texts."""
     split = plain(docs, doc_id=F.col(doc_id), lines=F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-    return split.select("doc_id", F.posexplode("lines").alias("line_no", "line")).withColumn("written", F.xxhash64("line"))
+    return split.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
 
 
-def comparable(line: str) -> Column:
-    """The line's letters and digits in lower case, with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def words_of(line: str) -> Column:
+    """The line's runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` (of the normalised line), ``written`` and ``bits`` of lines with a letter or digit."""
-    clean = lines.withColumn("line", comparable("line")).where("line <> ''")
-    words = clean.select(
-        "doc_id", "line_no", "written", F.xxhash64("line").alias("id"), F.explode(F.split("line", " ")).alias("word")
-    ).withColumn("hash", F.xxhash64("word"))
+    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words) and ``bits`` of lines with a letter or digit."""
+    words = (
+        lines.select("doc_id", "line_no", words_of("line").alias("words"))
+        .select("doc_id", "line_no", F.xxhash64("words").alias("id"), F.explode("words").alias("word"))
+        .withColumn("hash", F.xxhash64("word"))
+    )
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
-        F.first("id").alias("id"), F.first("written").alias("written"), F.count("*").alias("n"),
+        F.first("id").alias("id"), F.count("*").alias("n"),
         *[F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
     # Sum s holds in lane k the count of bit s + 21 k. With each lane's top bit set, taking
@@ -60,7 +61,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
         twice = F.shiftleft(F.coalesce(f"sum_{s}", F.lit(0)), 1).bitwiseAND(F.lit((1 << 63) - 1))
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
-    return counted.select("doc_id", "line_no", "id", "written", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
+    return counted.select("doc_id", "line_no", "id", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,8 +75,9 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     ensure_checkpoint_dir(spark)
     lines = lines_of(docs, doc_id, text)
     hashed = simhashes(lines).checkpoint()
+    place = F.xxhash64("doc_id", "line_no")
     distinct = hashed.groupBy("id").agg(
-        F.first("bits").alias("bits"), F.first("written").alias("written"), F.count("*").alias("weight")
+        F.first("bits").alias("bits"), F.min(place).alias("place"), F.count("*").alias("weight")
     )
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
@@ -86,15 +88,14 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
     posts = posts.join(met, "key", "left_semi").checkpoint()
     involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()
-    # A list of up to BROADCAST_LINES numbers goes to every task; a longer one is joined by shuffling.
-    written = involved.select("id", "bits", "weight", "written")
+    # One place to read each line from. Up to BROADCAST_LINES of them go to every task; a longer
+    # list is joined by shuffling.
+    places = involved.select("place", "id", "bits", "weight")
     if involved.count() <= BROADCAST_LINES:
-        written = F.broadcast(written)
-    known = (
-        lines.join(written, "written").groupBy("id")
-        .agg(F.first("bits").alias("bits"), F.first("weight").alias("weight"), F.first("line").alias("line"))
-        .withColumn("line", comparable("line")).checkpoint()
-    )
+        places = F.broadcast(places)
+    known = lines.withColumn("place", place).join(places, "place").select(
+        "id", "bits", "weight", F.concat_ws(" ", words_of("line")).alias("line")
+    ).dropDuplicates(["id"]).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = known.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"), F.col("line").alias("line_a"))

@@ -36,6 +36,7 @@ WINDOW = 50
 GRAM = 16
 GROUP_WINDOWS = 50_000
 BATCH_WORDS = 2_000_000
+NO_ID = -(1 << 63)
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -208,25 +209,31 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept`` (the
     words that stay, joined by one space, as UTF-8 bytes). Windows are judged on
     the input, not on what is left of it. Texts shorter than a window, empty and
-    null ones lose nothing. Ids are unique whole numbers. An empty table gives no
+    null ones lose nothing. Ids are unique whole numbers; a null id counts as the smallest. An empty table gives no
     rows. Words are compared as they are, by 64-bit hashes.
     """
-    rows = plain(docs, doc_id=F.col(doc_id).cast("long"), text=utf8(text)).repartition("doc_id")
+    # The texts are shuffled once. Spark reuses that shuffle only where its input is the same,
+    # so ids must not be nullable: joins would filter nulls in some places and not in others.
+    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
+    rows = plain(docs, doc_id=key, text=utf8(text)).repartition("doc_id")
     # A copy of an earlier document goes as a whole, and adds no window that the first one lacks.
-    named = plain(docs, doc_id=F.col(doc_id).cast("long"), text=F.md5(utf8(text)))
+    named = plain(docs, doc_id=key, text=F.md5(utf8(text)))
     firsts = named.groupBy("text").agg(F.min("doc_id").alias("first"))
     copies = named.join(firsts, "text").where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy"))
 
     originals = rows.join(copies, "doc_id", "left_anti")
-    listed = originals.mapInArrow(_count_keys, "doc_id long, key long, windows long").repartition("key")
-    # Both readers of this list use all its columns, so that Spark makes and shuffles it once.
+    listed = originals.mapInArrow(_count_keys, "doc_id long, key long, windows long")
+    # Both readers of this list need all its columns and no null, so that it is shuffled once as well.
+    listed = listed.where("key is not null and doc_id is not null").repartition("key")
     shared = listed.groupBy("key").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.sum("windows").alias("total")
     ).where("first < last").select("key", (F.col("total") > GROUP_WINDOWS).alias("is_large"))
-    needed = listed.where("windows > 0").join(shared, "key")
+    needed = listed.join(shared, "key")
 
     def texts_of(is_large: bool) -> DataFrame:
-        groups = needed.where(F.col("is_large") == is_large).groupBy("doc_id").agg(F.collect_list("key").alias("groups"))
+        groups = needed.where(F.col("is_large") == is_large).groupBy("doc_id").agg(
+            F.collect_list("key").alias("groups"), F.sum("windows").alias("windows")
+        )
         return rows.join(groups, "doc_id")
 
     from_trees = (
@@ -234,13 +241,15 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_search_groups, "doc_id long, start long, end long")
     )
-    windows = texts_of(True).mapInArrow(_name_windows, "one long, two long, doc_id long, start long").repartition("one", "two")
+    windows = texts_of(True).mapInArrow(_name_windows, "one long, two long, doc_id long, start long")
+    windows = windows.where("one is not null and two is not null").repartition("one", "two")
     nodes = windows.groupBy("one", "two").agg(F.min(F.struct("doc_id", "start")).alias("least"))
     from_nodes = windows.join(nodes, ["one", "two"]).where("doc_id > least.doc_id").select(
         "doc_id", "start", (F.col("start") + WINDOW).alias("end")
     )
     # One entry per repeated stretch of a single document.
     spans = from_trees.unionByName(from_nodes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return rows.join(copies, "doc_id", "left").join(spans, "doc_id", "left").mapInArrow(
+    kept = rows.join(copies, "doc_id", "left").join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept binary"
     )
+    return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
