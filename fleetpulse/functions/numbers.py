@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Exact decimal type used for money and distance sums. Doubles are converted
 # through their shortest decimal text, so 0.1 + 0.2 sums to exactly 0.3.
-EXACT = "decimal(28,10)"
+# Values may reach 10^27; one digit is left so that adding two of them keeps all decimals.
+EXACT = "decimal(37,10)"
 
 
 def is_finite(x: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, drivers, earnings, feed, leaders, speeds, traffic
+from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, speeds, traffic
 from .session import new_run_dir, read_table
 from .plans import batch_reports, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
@@ -358,6 +358,47 @@ def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "trip-merge")
     _clean(spark, tables_dir).write.parquet(f"{run}/clean_v0")
     existing = spark.read.parquet(f"{run}/clean_v0")
-    merged = merge.incremental_trip_merge(existing, _lines(spark, tables_dir), f"{run}/malformed_lines")
+    delivered = landing.land_delivery(spark, _lines(spark, tables_dir), f"{run}/delivery")
+    merged = merge.merge_clean_trips(existing, delivered)
     merged.write.parquet(f"{run}/clean_v1")
     return spark.read.parquet(f"{run}/clean_v1")
+
+
+# --- fleet use and parameterised steps ---------------------------------------------
+
+def weighted_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed of each half hour's trip pieces, weighted by their seconds."""
+    return speeds.weighted_mean(speed_fragments(spark, tables_dir), ["period"], "mph", "seconds")
+
+
+def vehicle_earnings_by_grain(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+    """Earnings of every vehicle per day, month or year."""
+    return earnings.vehicle_earnings(_clean(spark, tables_dir), grain)
+
+
+def best_driver_between(
+    spark: SparkSession, tables_dir: str, lo: str = "2013-01-01 00:00:00", hi: str = "2013-01-03 00:00:00"
+) -> DataFrame:
+    """The driver who drove furthest strictly inside a time range of the live feed."""
+    return leaders.best_driver(leaders.dropoffs_between(_events_between(spark, tables_dir, lo, hi), lo, hi))
+
+
+def vehicle_busy_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds per day in which each vehicle was on a trip."""
+    return fleet.vehicle_busy_time(_clean(spark, tables_dir))
+
+
+def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips that overlap another trip of their vehicle, which no real vehicle can drive."""
+    return fleet.overlapping_trips(_clean(spark, tables_dir))
+
+
+def trips_between_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of valid trips from each pickup area to each drop-off area."""
+    typed = cleaning.normalize_trips(_raw(spark, tables_dir), keep=fleet.COORDINATES)
+    return fleet.trips_between_areas(typed.where(cleaning.is_valid_trip()))
+
+
+def live_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's daily trips and distance in the live feed against the clean trips."""
+    return fleet.live_batch_reconciliation(_events(spark, tables_dir), _clean(spark, tables_dir))

@@ -9,6 +9,7 @@ still run. The run's cleaning counters are written beside the reports.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,8 @@ def _earnings_file(top: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame
     return write
 
 
+log = logging.getLogger(__name__)
+
 REPORT_WRITERS: dict[str, Callable[[DataFrame, str], None]] = {
     rq.AVERAGE_SPEEDS: _speeds_file,
     rq.PEAK_PERIODS: _peaks_file,
@@ -91,9 +94,10 @@ def run_batch_reports(
         path = f"{run_dir}/{report}"
         try:
             REPORT_WRITERS[report](trips, path)
-            rows = spark.read.text(path).count()
+            rows = spark.read.csv(path, quote='"', escape='"', multiLine=True).count()
             status.append((report, rows, "ok"))
         except Exception:
+            log.exception("report %s failed", report)
             status.append((report, None, "failed"))
     return spark.createDataFrame(status, STATUS_SCHEMA)
 

@@ -8,17 +8,25 @@ table and not a recomputation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators.cleaning import quarantine_invalid_trips
-from ..sources.csv_lines import load_trip_csv, malformed_csv_lines
+from ..schema import RAW_SCHEMA
+from ..sources.csv_lines import malformed_csv_lines, parsed_lines
 
 
 def land_delivery(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write a delivery's typed rows to ``out_dir/trips`` and its malformed lines
-    to ``out_dir/malformed_lines``; return the typed rows."""
-    load_trip_csv(lines).write.mode("errorifexists").parquet(f"{out_dir}/trips")
-    malformed_csv_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/malformed_lines")
-    return spark.read.parquet(f"{out_dir}/trips")
+    """Write a delivery's lines, parsed once, to ``out_dir/lines`` and return the typed rows.
+
+    The table is partitioned by ``kind``: ``row`` holds the trips, ``quote`` and
+    ``field_count`` the malformed lines with their text, ``skip`` blank and header lines.
+    """
+    parsed_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/lines")
+    schema = T.StructType([
+        T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *RAW_SCHEMA.fields,
+        T.StructField("kind", T.StringType()),
+    ])
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines").where("kind = 'row'").drop("kind")
 
 
 def quarantine_delivery(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

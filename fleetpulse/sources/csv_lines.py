@@ -27,16 +27,15 @@ from ..schema import RAW_COLUMNS, RAW_NAMES
 
 HEADER_LINE = ",".join(RAW_NAMES)
 
-# One field: a quoted field ("" inside stands for a quote) or a run without
-# commas and quotes. Possessive quantifiers keep long junk lines linear.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
+# One field: runs without commas and quotes, and quoted runs, in any order.
+# Possessive quantifiers keep long junk lines linear.
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 # Applied to the line with a comma put in front, so every field, the first
 # one included, is a comma followed by its text and no match is empty.
 FIELD_TOKEN = rf",({_FIELD})"
 
-INT_TEXT = r"^-?[0-9]+$"
-DOUBLE_TEXT = r"^(?:-?[0-9]+(?:\.[0-9]+)?|NaN|Inf|-Inf)$"
+INT_TEXT = r"^-?[0-9]+\z"
+DOUBLE_TEXT = r"^(?:-?[0-9]+(?:\.[0-9]+)?|NaN|Inf|-Inf)\z"
 
 
 def _strip_cr(line: Column) -> Column:
@@ -57,7 +56,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when((F.col("text") == "") | (F.col("text") == HEADER_LINE), F.lit("skip"))
         .when(F.pmod(quotes, F.lit(2)) == 1, F.lit("quote"))
-        .when(~F.col("text").rlike(WELL_FORMED), F.lit("field_count"))
         .when(F.size(F.col("fields")) != len(RAW_NAMES), F.lit("field_count"))
         .otherwise(F.lit("row"))
     )
@@ -88,11 +86,21 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquote_token(tok: Column) -> Column:
-    quoted = tok.startswith('"')
+    quoted = tok.startswith('"') & tok.endswith('"') & (F.length(tok) > 1)
     inner = F.regexp_replace(F.substr(tok, F.lit(2), F.length(tok) - 2), F.lit('""'), F.lit('"'))
     return F.when(tok == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(tok)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every delivered line with its ``kind`` and typed fields (null unless it is a row), split once."""
+    values = classify_lines(lines).withColumn("_vals", F.transform(F.col("fields"), _unquote_token))
+    is_row = F.col("kind") == "row"
+    cols = [
+        F.when(is_row, _typed(F.get(F.col("_vals"), i), dtype)).alias(name) for i, (name, dtype) in enumerate(RAW_COLUMNS)
+    ]
+    return values.select("file_name", "line_no", "kind", F.when(~is_row, F.col("line")).alias("line"), *cols)
+
+
 def load_trip_csv(lines: DataFrame) -> DataFrame:
     """Delivered lines -> typed raw trip rows keyed by (file_name, line_no)."""
     return parse_trip_lines(lines)

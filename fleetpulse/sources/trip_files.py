@@ -31,16 +31,24 @@ CSV_OPTIONS = {
 # Reading: an unquoted empty field is null and a quoted empty field is an
 # empty text. Spark turns any field equal to ``nullValue`` into null, so the
 # null marker for unquoted empty fields must differ from the empty text.
-READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", mode="PERMISSIVE", multiLine="true")
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", mode="PERMISSIVE")
+# With line breaks inside quoted fields a file can only be read as a whole, by one task. The
+# fixed line separator keeps carriage returns in texts as they are.
+MULTI_LINE_OPTIONS = dict(READ_OPTIONS, multiLine="true", lineSep="\n")
 
 
-def read_trips(spark: SparkSession, path: str, fmt: str = "csv", header: bool = False) -> DataFrame:
-    """Scan raw trips with the fixed schema from CSV (default) or Parquet."""
+def read_trips(spark: SparkSession, path: str, fmt: str = "csv", header: bool = False, multi_line: bool = False) -> DataFrame:
+    """Scan raw trips with the fixed schema from CSV (default) or Parquet.
+
+    Each line is one trip, so large CSV files are split over many tasks.
+    ``multi_line`` is for files whose quoted texts hold line breaks.
+    """
     if fmt == "parquet":
         return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_NAMES)
     if fmt != "csv":
         raise ValueError(f"unsupported trip file format {fmt!r}")
-    return spark.read.schema(RAW_SCHEMA).options(**READ_OPTIONS).option("header", str(header).lower()).csv(path)
+    options = MULTI_LINE_OPTIONS if multi_line else READ_OPTIONS
+    return spark.read.schema(RAW_SCHEMA).options(**options).option("header", str(header).lower()).csv(path)
 
 
 def export_trips(df: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -62,7 +70,7 @@ def export_trips(df: DataFrame, path: str, compression: str = "gzip") -> None:
 def export_trips_gzip(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Export ``raw`` as gzip CSV under ``path`` and return the rows read back."""
     export_trips(raw, path, "gzip")
-    return read_trips(spark, path, "csv")
+    return read_trips(spark, path, "csv", multi_line=True)
 
 
 def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:

@@ -55,10 +55,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
         .partitionBy(*partition_by, "batch_id", "attempt")
         .parquet(path)
     )
+    _put_marker(spark, path, _marker(path, batch_id), attempt)
+
+
+def _put_marker(spark: SparkSession, path: str, marker: str, attempt: str) -> None:
+    """Write the marker elsewhere and rename it, so that a crash never leaves an empty one."""
     fs, jvm = _fs(spark, path)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(_marker(path, batch_id)), False)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_drafts/{attempt}")
+    out = fs.create(draft, False)
     out.write(bytearray(attempt.encode("ascii")))
     out.close()
+    target = jvm.org.apache.hadoop.fs.Path(marker)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(draft, target):
+        raise OSError(f"could not commit {marker}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -130,6 +140,4 @@ def compact(
     rows = read_batches(spark, path, schema, before=upto + 1).drop("batch_id")
     attempt = uuid.uuid4().hex
     fold(rows).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_snapshot/upto={upto}/attempt={attempt}")
-    out = fs.create(mark, False)
-    out.write(bytearray(attempt.encode("ascii")))
-    out.close()
+    _put_marker(spark, path, mark.toString(), attempt)

@@ -36,7 +36,7 @@ QUARANTINE_SCHEMA = (
     "seq bigint, arrival_ts timestamp, driver string, vehicle string, dropoff_datetime_s string, "
     "trip_distance double"
 )
-LEADER_EVENT_SCHEMA = "driver string, t bigint, d decimal(28,10), dropoff_day string"
+LEADER_EVENT_SCHEMA = "driver string, t bigint, d decimal(37,10), dropoff_day string"
 PROGRESS_SCHEMA = "max_t bigint, min_t bigint"
 LEADER_SCHEMA = "as_of timestamp_ntz, hours int, driver string, distance double, trips bigint"
 

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from fleetpulse.operators import cleaning, speeds
 from fleetpulse.schema import RAW_NAMES
 from fleetpulse.sources import csv_lines, report_files, trip_files

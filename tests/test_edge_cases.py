@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from fleetpulse.functions.numbers import format_hundredths
 from fleetpulse.operators import cleaning, drivers, earnings, leaders, traffic
 

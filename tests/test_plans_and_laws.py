@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from fleetpulse import jobs
 from fleetpulse.operators import cleaning, leaders, speeds, traffic
 from fleetpulse.plans import batch_reports, merge, requests, traffic_statistics

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 
-from conftest import raw_frame, trip
+from trip_rows import raw_frame, trip
 from fleetpulse.operators import cleaning, earnings, leaders, speeds, traffic
 from fleetpulse.schema import FEED_SCHEMA
 from fleetpulse.streaming import feed_stream, trip_stream
