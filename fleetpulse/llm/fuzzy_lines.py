@@ -2,7 +2,8 @@
 
 Lines are compared as lower-case letters and digits with single spaces. A line's
 SimHash has 64 bits; each bit is the majority of that bit over the hashes of its
-words, so lines with nearly the same words differ in few bits. Two hashes that
+words, so lines with nearly the same words differ in few bits. Short words, which
+most lines share, have no say; lines of short words alone only match equal ones. Two hashes that
 differ in at most BITS places agree in at least two of BLOCKS blocks, and lines
 are posted under every pair of blocks. Pairs that meet are confirmed if no more
 than a tenth of the longer line has to be edited. Everything runs as column
@@ -23,6 +24,7 @@ from fleetpulse.session import ensure_checkpoint_dir
 
 BITS = 2
 BLOCKS = 4
+TELLING_LETTERS = 5
 BROADCAST_LINES = 1_000_000
 # Bit counts are summed in lanes of 21 bits, three to a whole number, for up to half a million words.
 LANES, LANE_BITS = 3, 21
@@ -41,15 +43,18 @@ def words_of(line: str) -> Column:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words) and ``bits`` of lines with a letter or digit."""
-    words = (
-        lines.select("doc_id", "line_no", words_of("line").alias("words"))
-        .select("doc_id", "line_no", F.xxhash64("words").alias("id"), F.explode("words").alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
+    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words) and ``bits`` (null without long words) of lines with a word."""
+    # The id is computed before the words are listed, once per line.
+    named = lines.select("doc_id", "line_no", words_of("line").alias("words")).where(F.size("words") > 0).withColumn(
+        "id", F.xxhash64("words")
+    )
+    telling = F.filter("words", lambda word: F.length(word) >= TELLING_LETTERS)
+    words = named.select("doc_id", "line_no", "id", F.explode_outer(telling).alias("word")).withColumn(
+        "hash", F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     )
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
-        F.first("id").alias("id"), F.count("*").alias("n"),
+        F.first("id").alias("id"), F.count("word").alias("n"),
         *[F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
     # Sum s holds in lane k the count of bit s + 21 k. With each lane's top bit set, taking
@@ -61,7 +66,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
         twice = F.shiftleft(F.coalesce(f"sum_{s}", F.lit(0)), 1).bitwiseAND(F.lit((1 << 63) - 1))
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
-    return counted.select("doc_id", "line_no", "id", reduce(lambda a, b: a.bitwiseOR(b), bits).alias("bits"))
+    majority = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return counted.select("doc_id", "line_no", "id", F.when(F.col("n") > 0, majority).alias("bits"))
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,7 +90,7 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     keys = F.array(*[
         F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), BLOCKS - BITS)
     ])
-    posts = distinct.select("id", F.explode(keys).alias("key")).repartition("key")
+    posts = distinct.where("bits is not null").select("id", F.explode(keys).alias("key")).repartition("key")
     met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
     posts = posts.join(met, "key", "left_semi").checkpoint()
     involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()

@@ -32,6 +32,7 @@ from fleetpulse.llm.text_rows import plain, utf8
 FIT_ROWS = 20_000
 MAX_TERMS = 5_000
 LEAST_TEXTS = 5
+LEAST_SHARE = 100
 LEAST_ODDS = 30.0
 SHORTEST_STEM = 3
 LONGEST_STEM = 12
@@ -157,7 +158,9 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
     def odds(term: str) -> float:
         return (toxic[term] + 0.5) / (n_toxic + 1) / ((clean[term] + 0.5) / (n_clean + 1))
 
-    marked = {t: n for t, n in toxic.items() if n >= LEAST_TEXTS and odds(t) >= LEAST_ODDS}
+    # Words of a text that was merely copied often are rarer than terms of abuse.
+    least = max(LEAST_TEXTS, n_toxic / LEAST_SHARE)
+    marked = {t: n for t, n in toxic.items() if n >= least and odds(t) >= LEAST_ODDS}
     longer: dict[str, list[str]] = defaultdict(list)
     for term in marked:
         longer[term[:-1]].append(term)
@@ -205,20 +208,27 @@ def features(counts: dict[tuple[int, bool, bool], int], weights: dict[tuple[int,
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Coefficients (intercept first) of a ridge logistic regression, by Newton's method.
+    """Coefficients (intercept first) of a ridge logistic regression, by Newton's method with halved steps.
 
     The ridge pulls towards a prior in which own words count and quotations say little.
     """
     prior = np.array([-2.5, 0.8, 0.3, 0.2, 0.0])
     x = np.column_stack([np.ones(len(rows)), rows.reshape(len(rows), FEATURES)])
     weights = prior.copy()
-    for _ in range(30):
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.logaddexp(0, z).sum() - labels @ z + ((w - prior) ** 2).sum() / 2)
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (labels - p) - (weights - prior)
         bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(prior))
         step = np.linalg.solve(bend, slope)
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-6:
+            step = step / 2
         weights = weights + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() <= 1e-6:
             break
     return weights
 
