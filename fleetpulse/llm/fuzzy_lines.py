@@ -1,6 +1,6 @@
 """Near-equal lines across documents, found with SimHash and confirmed by edit distance.
 
-Lines are compared as lower-case letters and digits with single spaces. A line's
+Lines are compared as lower-case words without white space and ASCII punctuation. A line's
 SimHash has 64 bits; each bit is the majority of that bit over the hashes of its
 words, so lines with nearly the same words differ in few bits. Short words, which
 most lines share, have no say; lines of short words alone only match equal ones. Two hashes that
@@ -18,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.linking import linked_groups
+from fleetpulse.llm.linking import cross_pairs, linked_groups
 from fleetpulse.llm.text_rows import plain
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -38,8 +38,8 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def words_of(line: str) -> Column:
-    """The line's runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+    """What stands between white space and ASCII punctuation, in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[\s\p{Punct}]+"), "")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``line_no``, ``group_id`` and ``kept`` of every line with a letter or digit.
+    """``doc_id``, ``line_no``, ``group_id`` and ``kept`` of every line with a word.
 
     Lines of one group are equal or nearly equal, directly or through others; only
     the first, by document and line number, is kept. Other lines, and null or empty
@@ -113,7 +113,12 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
             .where(f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
         )
 
-    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm)
+    def undecided(ids: DataFrame) -> DataFrame:
+        placed = posts.join(ids, "id").join(known.select("id", "bits"), "id")
+        close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= BITS
+        return cross_pairs(placed.select("key", "id", "root", "bits"), lambda pairs: pairs.where(close))
+
+    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm, undecided)
     placed = hashed.join(roots, "id", "left").select("doc_id", "line_no", F.coalesce("root", "id").alias("group_id"))
     firsts = placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     return placed.join(firsts, "group_id").select(
