@@ -26,9 +26,10 @@ BITS = 2
 BLOCKS = 4
 TELLING_LETTERS = 5
 BROADCAST_LINES = 1_000_000
-# Bit counts are summed in lanes of 21 bits, three to a whole number, for up to half a million words.
-LANES, LANE_BITS = 3, 21
-SUMS = -(-64 // LANES)
+# Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
+# too few long words to fill a lane.
+LANES, LANE_BITS = 2, 31
+SUMS = 64 - LANE_BITS * (LANES - 1)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -44,10 +45,9 @@ def words_of(line: str) -> Column:
 
 def simhashes(lines: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, ``id`` (a hash of the line's words) and ``bits`` (null without long words) of lines with a word."""
-    # The id is computed before the words are listed, once per line.
-    named = lines.select("doc_id", "line_no", words_of("line").alias("words")).where(F.size("words") > 0).withColumn(
-        "id", F.xxhash64("words")
-    )
+    # The id is computed before the words are listed, once per line. Lines without words are
+    # left out at the end: a filter here would split every line a second time.
+    named = lines.select("doc_id", "line_no", words_of("line").alias("words")).withColumn("id", F.xxhash64("words"))
     telling = F.filter("words", lambda word: F.length(word) >= TELLING_LETTERS)
     words = named.select("doc_id", "line_no", "id", F.explode_outer(telling).alias("word")).withColumn(
         "hash", F.when(F.col("word").isNotNull(), F.xxhash64("word"))
@@ -55,19 +55,22 @@ def simhashes(lines: DataFrame) -> DataFrame:
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
         F.first("id").alias("id"), F.count("word").alias("n"),
-        *[F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
+        *[F.sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
-    # Sum s holds in lane k the count of bit s + 21 k. With each lane's top bit set, taking
+    # Sum s holds in lane k the count of bit s + 31 k. With each lane's top bit set, taking
     # n + 1 from twice the count leaves that bit in place exactly where the count is a majority.
     tops = ones << (LANE_BITS - 1)
-    less = (F.least(F.col("n"), F.lit((1 << (LANE_BITS - 1)) - 2)) + 1) * F.lit(ones)
+    less = (F.col("n") + 1) * F.lit(ones)
     bits = []
     for s in range(SUMS):
-        twice = F.shiftleft(F.coalesce(f"sum_{s}", F.lit(0)), 1).bitwiseAND(F.lit((1 << 63) - 1))
+        twice = F.shiftleft(f"sum_{s}", 1)
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
     majority = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    return counted.select("doc_id", "line_no", "id", F.when(F.col("n") > 0, majority).alias("bits"))
+    wordless = F.xxhash64(F.array().cast("array<string>"))
+    return counted.where(F.col("id") != wordless).select(
+        "doc_id", "line_no", "id", F.when(F.col("n") > 0, majority).alias("bits")
+    )
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
