@@ -231,11 +231,12 @@ def leaders_on_grid(
     Rather than copying it to every tick, the range is split into at most
     two aligned blocks per level of a binary tree over the ticks; the
     best (driver, total) and the row count are aggregated per block, and
-    each tick then combines the blocks on its path to the root. Rows grow
-    with spans x log(ticks), not with drivers x ticks.
+    each tick then combines the blocks that cover it. Rows grow with
+    spans x log(ticks), not with drivers x ticks, and ticks that no window
+    covers cost nothing.
     """
-    n_ticks = (t1 - t0) // step_s + 1
-    levels = max(n_ticks - 1, 1).bit_length()
+    # No span outlasts the widest window, and no block its span.
+    levels = (max(hours) * 3600 // step_s + 1).bit_length()
     spans = window_spans(events_s, t0, step_s, hours)
     lo = F.greatest(F.col("span_from"), F.lit(t0))
     hi = F.least(F.coalesce(F.col("span_next") - step_s, F.lit(t1)), F.lit(t1))
@@ -250,17 +251,9 @@ def leaders_on_grid(
         ["hours", "level", "block"],
     ).select("hours", "level", "block", F.col("best").alias("block_best"), F.col("trips").alias("block_n"))
 
-    # Every tick with the block it falls in at every level: a grid whose
-    # size follows from the tick range and horizons, not from the events.
-    spark = events_s.sparkSession
-    grid = spark.range(n_ticks).select(
-        F.col("id").alias("tick_index"),
-        F.explode(F.array(*[F.lit(h) for h in hours])).alias("hours"),
-    ).select(
-        "tick_index", "hours", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-    ).withColumn("block", F.call_function("shiftright", F.col("tick_index"), F.col("level")))
-    joined = grid.join(per_block, ["hours", "level", "block"])
-    best = joined.groupBy("hours", "tick_index").agg(
+    in_block = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
+    covered = per_block.select("hours", F.explode(in_block).alias("tick_index"), "block_best", "block_n")
+    best = covered.groupBy("hours", "tick_index").agg(
         F.min("block_best").alias("best"), F.sum("block_n").alias("trips")
     )
     tick = F.lit(t0) + F.col("tick_index") * F.lit(step_s)

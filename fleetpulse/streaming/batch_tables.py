@@ -83,6 +83,16 @@ def _commits(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _attempt(spark: SparkSession, marker: str) -> str:
+    """The attempt that a commit marker names."""
+    fs, jvm = _fs(spark, marker)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(marker))
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def _snapshot_marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Committed snapshots as (last batch folded, attempt); few, one per compaction."""
     fs, jvm = _fs(spark, path)
@@ -91,12 +101,7 @@ def _snapshot_marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
         return []
     out = []
     for status in fs.listStatus(marks):
-        stream = fs.open(status.getPath())
-        try:
-            attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        out.append((int(status.getPath().getName()), attempt))
+        out.append((int(status.getPath().getName()), _attempt(spark, status.getPath().toString())))
     return out
 
 
@@ -124,8 +129,17 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
+    """Rows of one committed batch, read without looking at any other; None if it was not committed."""
+    if not is_committed(spark, path, batch_id):
+        return None
+    attempt = _attempt(spark, _marker(path, batch_id))
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+
+
 def compact(
-    spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], upto: int
+    spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame], upto: int,
+    partition_by: tuple[str, ...] = (),
 ) -> None:
     """Fold all committed batches up to ``upto`` into a committed snapshot.
 
@@ -139,5 +153,7 @@ def compact(
         return
     rows = read_batches(spark, path, schema, before=upto + 1).drop("batch_id")
     attempt = uuid.uuid4().hex
-    fold(rows).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_snapshot/upto={upto}/attempt={attempt}")
+    fold(rows).write.mode("errorifexists").partitionBy(*partition_by).parquet(
+        f"{path.rstrip('/')}/_snapshot/upto={upto}/attempt={attempt}"
+    )
     _put_marker(spark, path, mark.toString(), attempt)

@@ -26,7 +26,7 @@ from ..functions.numbers import exact
 from ..functions.timecols import epoch_seconds, ts_text
 from ..operators.leaders import DEFAULT_HOURS, dropoff_events, leaders_on_grid, usable_message
 from ..schema import FEED_SCHEMA
-from .batch_tables import read_batches, write_batch
+from .batch_tables import read_batch, read_batches, write_batch
 
 EVENT_SCHEMA = (
     "seq bigint, arrival_ts timestamp, dropoff_ts timestamp_ntz, driver string, vehicle string, "
@@ -113,21 +113,17 @@ def process_leader_batch(
     try:
         write_batch(events, f"{state_dir}/events", batch_id, ("dropoff_day",))
 
-        progress = events.agg(F.max("t").alias("max_t"), F.min("t").alias("min_t"))
+        # Progress is carried from batch to batch, so only the previous batch's row is read.
+        earlier = read_batch(spark, f"{state_dir}/progress", PROGRESS_SCHEMA, batch_id - 1)
+        before = earlier.first()["max_t"] if earlier else None
+        seen = events.agg(F.max("t").alias("max_t"), F.min("t").alias("min_t"))
+        progress = seen.select(F.greatest("max_t", F.lit(before).cast("bigint")).alias("max_t"), "min_t")
         write_batch(progress, f"{state_dir}/progress", batch_id)
-        before = read_batches(spark, f"{state_dir}/progress", PROGRESS_SCHEMA, before=batch_id).agg(
-            F.max("max_t").alias("max_t"), F.min("min_t").alias("min_t")
-        ).first()
-        now = read_batches(spark, f"{state_dir}/progress", PROGRESS_SCHEMA).where(
-            F.col("batch_id") <= batch_id
-        ).agg(F.max("max_t").alias("max_t"), F.min("min_t").alias("min_t")).first()
+        now = progress.first()
         if now["max_t"] is None:
             return
         limit = now["max_t"] - lateness_s
-        if before["max_t"] is None:
-            lower = now["min_t"]
-        else:
-            lower = before["max_t"] - lateness_s
+        lower = now["min_t"] if before is None else before - lateness_s
         first_tick = lower - lower % step_s + step_s
         last_tick = limit - limit % step_s
         if first_tick > last_tick:

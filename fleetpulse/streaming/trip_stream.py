@@ -1,44 +1,35 @@
 """Keeping the clean trips and their reports current while raw trip files arrive.
 
-Two Structured Streaming queries read the raw trip files with the fixed
-schema and maintain tables under a state folder.
-
-The **row counts** query folds each micro-batch's raw rows into
-``counters`` (raw, valid and unparseable rows) and ``minute_counts``
-(drop-offs per minute). Both are additive, so each batch only adds its
-own rows.
-
-The **survivors** query keys the valid rows by trip (driver, vehicle,
-drop-off) and keeps each key's preferred row in Spark's state store
-(``applyInPandasWithState``). Per micro-batch and key it compares the
-batch's best row with the stored survivor and emits signed changes: the
-new survivor with +1 and, when it replaces one, the old survivor with -1.
-From those changes every batch writes
-
-* ``survivors`` - the new survivors (a changelog; the clean table is the
-  preferred row per key, and survivors only ever improve);
-* ``speed_deltas`` and ``money_deltas`` - per half hour, the exact change in
-  speed-weighted seconds and in fare and tip totals;
-* ``key_counts`` - how many trip keys appeared for the first time.
-
-Rows may arrive in any order and days late; nothing is dropped for
-lateness. Work per batch is proportional to the batch: state is looked up
-by key, never by scanning history. Every table is written per batch with
-dynamic partition overwrite and each query checkpoints its source offsets
-and state, so a stop and restart (or a retried batch) neither loses nor
+A Structured Streaming query reads the raw trip files with the fixed schema
+and maintains tables under a state folder. Each micro-batch adds
+
+* ``counters`` and ``minute_counts`` - its raw, valid and unparseable rows and
+  its drop-offs per minute, which only ever add up;
+* ``survivors`` - its preferred row per trip key, by drop-off day. The clean
+  table is the preferred row per key over all batches.
+
+The drop-off time is part of a trip's key, so copies of a trip always share a
+drop-off day. Each batch therefore recomputes what the days it touches
+contribute to the reports, from those days' survivors alone:
+
+* ``day_speeds`` - speed-weighted seconds per drop-off day and half hour;
+* ``day_money`` - fare and tip totals and trips per drop-off day and half hour.
+
+The newest version of a day replaces the earlier ones. Rows may arrive in any
+order and days late; nothing is dropped for lateness. Every table is written
+once per batch (see ``batch_tables``) and the query checkpoints its source
+offsets, so a stop and restart (or a retried batch) neither loses nor
 double-counts rows.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.numbers import exact
-from ..functions.timecols import HALF_HOUR_S
+from ..functions.timecols import HALF_HOUR_S, ts_text
 from ..operators.cleaning import (
     assign_period,
     dedupe_trips,
@@ -50,98 +41,78 @@ from ..operators.cleaning import (
 from ..operators.earnings import peaks_from_totals
 from ..operators.speeds import SPEED_WEIGHT, mean_speed, period_pieces, speed_weight, trip_speed
 from ..operators.traffic import traffic_per_minute
-from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS, TRIP_KEY
+from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS
 from ..sources.trip_files import READ_OPTIONS
-from . import survivor_state
 from .batch_tables import compact, read_batches, write_batch
 
-# Ship the per-key function by value, so executors need not have the package.
-cloudpickle.register_pickle_by_value(survivor_state)
-
 SURVIVOR_SCHEMA = (
     "vehicle string, driver string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, "
-    "distance double, fare double, tip double, duration_s bigint"
+    "distance double, fare double, tip double, duration_s bigint, dropoff_day string"
+)
+SPEED_SCHEMA = f"dropoff_day string, version bigint, period timestamp_ntz, wsum {SPEED_WEIGHT}, secs bigint"
+MONEY_SCHEMA = (
+    "dropoff_day string, version bigint, period timestamp_ntz, fare decimal(38,10), tip decimal(38,10), n bigint"
 )
-WEIGHT = SPEED_WEIGHT
-SPEED_SCHEMA = f"period timestamp_ntz, wsum {WEIGHT}, secs bigint"
-MONEY_SCHEMA = "period timestamp_ntz, fare decimal(38,10), tip decimal(38,10), n bigint"
 MINUTE_SCHEMA = "period timestamp_ntz, trips bigint"
 COUNTER_SCHEMA = "raw bigint, valid bigint, exceptions bigint"
-KEY_COUNT_SCHEMA = "new_keys bigint"
-
-# Signed survivor changes emitted by the keyed state, and the state kept per key.
-CHANGE_SCHEMA = "sign int, is_new int, " + SURVIVOR_SCHEMA
-STATE_SCHEMA = "distance double, fare double, tip double, duration_s bigint, pickup_s bigint"
 
 
 def _paths(state_dir: str) -> dict[str, str]:
-    names = ("survivors", "minute_counts", "speed_deltas", "money_deltas", "counters", "key_counts")
+    names = ("survivors", "minute_counts", "day_speeds", "day_money", "counters")
     return {n: f"{state_dir.rstrip('/')}/{n}" for n in names}
 
 
-def _signed(x: Column) -> Column:
-    """``x`` or ``-x`` by the row's sign; negation keeps the exact decimal type,
-    where multiplying by the sign would widen it and lose scale."""
-    return F.when(F.col("sign") > 0, x).otherwise(-x)
+def _survivors(trips: DataFrame) -> DataFrame:
+    """The preferred row per trip key, with its drop-off day."""
+    return dedupe_trips(trips).select(*TRIP_COLUMNS, ts_text(F.col("dropoff_ts"), 10).alias("dropoff_day"))
 
 
-# --- raw row counts --------------------------------------------------------------
+# --- folding in one micro-batch ------------------------------------------------
 
-def process_count_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Add one micro-batch's raw row counts and drop-offs per minute."""
+def process_trip_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add one micro-batch of raw trips to the state tables."""
     paths = _paths(state_dir)
     batch = batch.persist()
     try:
-        counts = normalize_trips(batch).agg(
+        typed = normalize_trips(batch)
+        counts = typed.agg(
             F.count(F.lit(1)).alias("raw"),
             F.count_if(is_valid_trip()).alias("valid"),
             F.count_if(~F.col("parse_ok")).alias("exceptions"),
         )
         write_batch(counts, paths["counters"], batch_id)
         write_batch(traffic_per_minute(batch), paths["minute_counts"], batch_id)
+        arrived = _survivors(valid_trips(typed))
+        # Rows of a day go to few files; a crowded day is split where adaptive execution is on.
+        write_batch(arrived.hint("rebalance", "dropoff_day"), paths["survivors"], batch_id, ("dropoff_day",))
+        # At most one entry for each calendar day.
+        days = [row.dropoff_day for row in arrived.select("dropoff_day").distinct().collect()]
     finally:
         batch.unpersist()
+    _refresh_days(batch.sparkSession, paths, batch_id, days)
 
 
-# --- survivors in keyed state ---------------------------------------------------------
-
-def survivor_changes(raw_stream: DataFrame) -> DataFrame:
-    """Signed survivor changes of a raw trip stream, keyed state per trip."""
-    valid = valid_trips(normalize_trips(raw_stream)).select(*TRIP_COLUMNS)
-    return valid.groupBy(*TRIP_KEY).applyInPandasWithState(
-        survivor_state.survivor_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _contributions(changes: DataFrame) -> DataFrame:
-    return changes.select("sign", "pickup_ts", "dropoff_ts", "distance", "fare", "tip", "duration_s")
-
-
-def process_change_batch(changes: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch of signed survivor changes into the state tables."""
-    paths = _paths(state_dir)
-    changes = changes.persist()
+def _refresh_days(spark: SparkSession, paths: dict[str, str], batch_id: int, days: list[str]) -> None:
+    """Recompute what the clean trips of these drop-off days add to each half hour."""
+    stored = read_batches(spark, paths["survivors"], SURVIVOR_SCHEMA, before=batch_id + 1)
+    trips = _survivors(stored.where(F.col("dropoff_day").isin(days))).persist()
+    version = F.lit(batch_id).cast("bigint").alias("version")
     try:
-        write_batch(changes.where(F.col("sign") > 0).select(*TRIP_COLUMNS), paths["survivors"], batch_id)
-        write_batch(changes.agg(F.coalesce(F.sum("is_new"), F.lit(0)).cast("bigint").alias("new_keys")),
-                    paths["key_counts"], batch_id)
-        contrib = _contributions(changes)
-        pieces = period_pieces(contrib.withColumn("mph", trip_speed()), HALF_HOUR_S, ["sign", "mph"])
-        speed = pieces.groupBy("period").agg(
-            F.sum(_signed(speed_weight(F.col("mph"), F.col("seconds")))).cast(WEIGHT).alias("wsum"),
-            F.sum(F.col("sign") * F.col("seconds")).cast("bigint").alias("secs"),
+        pieces = period_pieces(trips.withColumn("mph", trip_speed()), HALF_HOUR_S, ["dropoff_day", "mph"])
+        speeds = pieces.groupBy("dropoff_day", version, "period").agg(
+            F.sum(speed_weight(F.col("mph"), F.col("seconds"))).cast(SPEED_WEIGHT).alias("wsum"),
+            F.sum("seconds").alias("secs"),
         )
-        write_batch(speed, paths["speed_deltas"], batch_id)
-        money = contrib.withColumn("period", midpoint_period(F.col("pickup_ts"), F.col("dropoff_ts"))).groupBy(
-            "period"
-        ).agg(
-            F.sum(_signed(exact(F.col("fare")))).cast("decimal(38,10)").alias("fare"),
-            F.sum(_signed(exact(F.col("tip")))).cast("decimal(38,10)").alias("tip"),
-            F.sum("sign").cast("bigint").alias("n"),
+        write_batch(speeds, paths["day_speeds"], batch_id)
+        period = midpoint_period(F.col("pickup_ts"), F.col("dropoff_ts")).alias("period")
+        money = trips.groupBy("dropoff_day", version, period).agg(
+            F.sum(exact(F.col("fare"))).cast("decimal(38,10)").alias("fare"),
+            F.sum(exact(F.col("tip"))).cast("decimal(38,10)").alias("tip"),
+            F.count(F.lit(1)).alias("n"),
         )
-        write_batch(money, paths["money_deltas"], batch_id)
+        write_batch(money, paths["day_money"], batch_id)
     finally:
-        changes.unpersist()
+        trips.unpersist()
 
 
 # --- starting the stream ---------------------------------------------------------------
@@ -167,86 +138,76 @@ def start_trip_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
     trigger_interval: str = "20 seconds",
-) -> list[StreamingQuery]:
-    """Start the row-count and survivor queries over raw trip files in ``source_dir``.
+) -> StreamingQuery:
+    """Start the query that keeps the state tables current with the raw trip files in ``source_dir``.
 
-    With ``available_now`` the queries process what is there and stop (a
-    scheduled incremental run); otherwise they keep running. Either way
-    they resume from their checkpoints under ``checkpoint_dir``.
+    With ``available_now`` it processes what is there and stops (a scheduled
+    incremental run); otherwise it keeps running. Either way it resumes from
+    its checkpoint in ``checkpoint_dir``.
     """
 
-    def start(df: DataFrame, name: str, fn) -> StreamingQuery:
-        writer = df.writeStream.option("checkpointLocation", f"{checkpoint_dir}/{name}").foreachBatch(fn)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-        return writer.start()
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        process_trip_batch(df, batch_id, state_dir)
 
-    def counts(df: DataFrame, batch_id: int) -> None:
-        process_count_batch(df, batch_id, state_dir)
+    raw = read_trip_stream(spark, source_dir, source_format, files_per_batch)
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(each_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+    return writer.start()
 
-    def survivors(df: DataFrame, batch_id: int) -> None:
-        process_change_batch(df, batch_id, state_dir)
 
-    raw = read_trip_stream(spark, source_dir, source_format, files_per_batch)
-    return [start(raw, "counts", counts), start(survivor_changes(raw), "survivors", survivors)]
+# --- reading the maintained results -----------------------------------------
 
+def _newest_days(rows: DataFrame) -> DataFrame:
+    """The rows of each drop-off day's newest version."""
+    newest = rows.groupBy("dropoff_day").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["dropoff_day", "version"]).select(*rows.columns)
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
 
+def _day_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return _newest_days(read_batches(spark, path, schema).drop("batch_id"))
 
-# --- reading the maintained results -----------------------------------------
 
 def current_clean_trips(spark: SparkSession, state_dir: str) -> DataFrame:
     """The clean trips table: the preferred survivor per trip key."""
-    survivors = read_batches(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id")
+    survivors = read_batches(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id", "dropoff_day")
     return assign_period(dedupe_trips(survivors)).select(*CLEAN_COLUMNS)
 
 
 def current_traffic_per_minute(spark: SparkSession, state_dir: str) -> DataFrame:
-    deltas = read_batches(spark, _paths(state_dir)["minute_counts"], MINUTE_SCHEMA)
-    return deltas.groupBy("period").agg(F.sum("trips").cast("bigint").alias("trips"))
+    counts = read_batches(spark, _paths(state_dir)["minute_counts"], MINUTE_SCHEMA)
+    return counts.groupBy("period").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
 def current_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     paths = _paths(state_dir)
-    rows = read_batches(spark, paths["counters"], COUNTER_SCHEMA).select(
-        "raw", "valid", "exceptions", F.lit(0).cast("bigint").alias("new_keys")
-    )
-    keys = read_batches(spark, paths["key_counts"], KEY_COUNT_SCHEMA).select(
-        *[F.lit(0).cast("bigint").alias(n) for n in ("raw", "valid", "exceptions")], "new_keys"
-    )
-    c = rows.unionByName(keys).agg(
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in ("raw", "valid", "exceptions", "new_keys")]
-    )
-    return c.select(
+
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+
+    rows = read_batches(spark, paths["counters"], COUNTER_SCHEMA).agg(total("raw"), total("valid"), total("exceptions"))
+    clean = _day_rows(spark, paths["day_money"], MONEY_SCHEMA).agg(total("n"))
+    # Both sides are one row.
+    return rows.join(clean).select(
         "raw",
         "valid",
         (F.col("raw") - F.col("valid")).alias("invalid"),
         "exceptions",
-        (F.col("valid") - F.col("new_keys")).alias("duplicates"),
-        F.col("new_keys").alias("clean"),
+        (F.col("valid") - F.col("n")).alias("duplicates"),
+        F.col("n").alias("clean"),
     )
 
 
 def current_average_speeds(spark: SparkSession, state_dir: str, decimals: int = 6) -> DataFrame:
-    deltas = read_batches(spark, _paths(state_dir)["speed_deltas"], SPEED_SCHEMA)
-    sums = deltas.groupBy("period").agg(F.sum("wsum").alias("wsum"), F.sum("secs").alias("secs"))
-    return (
-        sums.where(F.col("secs") > 0)
-        .select("period", mean_speed(F.col("wsum"), F.col("secs"), decimals).alias("mph"))
-        .orderBy("period")
-    )
+    days = _day_rows(spark, _paths(state_dir)["day_speeds"], SPEED_SCHEMA)
+    sums = days.groupBy("period").agg(F.sum("wsum").alias("wsum"), F.sum("secs").alias("secs"))
+    return sums.select("period", mean_speed(F.col("wsum"), F.col("secs"), decimals).alias("mph")).orderBy("period")
 
 
 def current_peak_periods(spark: SparkSession, state_dir: str) -> DataFrame:
-    deltas = read_batches(spark, _paths(state_dir)["money_deltas"], MONEY_SCHEMA)
-    totals = deltas.groupBy("period").agg(
-        F.sum("fare").cast("decimal(38,10)").alias("fare"),
-        F.sum("tip").cast("decimal(38,10)").alias("tip"),
-        F.sum("n").alias("n"),
-    )
-    return peaks_from_totals(totals.where(F.col("n") > 0).select("period", "fare", "tip"))
+    days = _day_rows(spark, _paths(state_dir)["day_money"], MONEY_SCHEMA)
+    return peaks_from_totals(days.groupBy("period").agg(
+        F.sum("fare").cast("decimal(38,10)").alias("fare"), F.sum("tip").cast("decimal(38,10)").alias("tip")
+    ))
 
 
 # --- compaction ---------------------------------------------------------------------
@@ -259,20 +220,16 @@ def _sum_by(keys: list[str], values: list[str]):
     return fold
 
 
-def _survivors_fold(df: DataFrame) -> DataFrame:
-    return dedupe_trips(df).select(*TRIP_COLUMNS)
-
-
 def compact_trip_state(spark: SparkSession, state_dir: str, upto_batch: int) -> None:
-    """Fold every table of the trip streams up to ``upto_batch`` into snapshots.
+    """Fold every table of the trip stream up to ``upto_batch`` into snapshots.
 
-    Safe to run while the streams run, for a batch both queries have
-    committed; readers switch to the snapshot once it is committed.
+    Safe to run while the stream runs, for a batch it has committed; readers
+    switch to the snapshot once it is committed.
     """
     paths = _paths(state_dir)
-    compact(spark, paths["survivors"], SURVIVOR_SCHEMA, _survivors_fold, upto_batch)
+    compact(spark, paths["survivors"], SURVIVOR_SCHEMA,
+            lambda df: _survivors(df).hint("rebalance", "dropoff_day"), upto_batch, ("dropoff_day",))
     compact(spark, paths["minute_counts"], MINUTE_SCHEMA, _sum_by(["period"], ["trips"]), upto_batch)
-    compact(spark, paths["speed_deltas"], SPEED_SCHEMA, _sum_by(["period"], ["wsum", "secs"]), upto_batch)
-    compact(spark, paths["money_deltas"], MONEY_SCHEMA, _sum_by(["period"], ["fare", "tip", "n"]), upto_batch)
+    compact(spark, paths["day_speeds"], SPEED_SCHEMA, _newest_days, upto_batch)
+    compact(spark, paths["day_money"], MONEY_SCHEMA, _newest_days, upto_batch)
     compact(spark, paths["counters"], COUNTER_SCHEMA, _sum_by([], ["raw", "valid", "exceptions"]), upto_batch)
-    compact(spark, paths["key_counts"], KEY_COUNT_SCHEMA, _sum_by([], ["new_keys"]), upto_batch)

@@ -31,6 +31,8 @@ def trip_batches():
         # A row days late for a new key.
         trip("2012-12-30 08:00:00", "2012-12-30 08:30:00", 4.0, 15.0, 3.0, driver="d"),
         trip("2013-01-01 12:00:00", "2013-01-01 12:00:00", 4.0, 15.0, 3.0, driver="e"),
+        # A far date.
+        trip("2500-01-01 12:00:00", "2500-01-01 12:10:00", 4.0, 15.0, 3.0, driver="f"),
     ]
     return first, second
 
@@ -39,9 +41,9 @@ def test_trip_stream_matches_batch_across_restart(spark, scratch_dir):
     first, second = trip_batches()
     src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
     raw_frame(spark, first).coalesce(1).write.parquet(f"{src}/a")
-    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
     raw_frame(spark, second).coalesce(1).write.parquet(f"{src}/b")
-    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
 
     raw = raw_frame(spark, first + second)
     clean = cleaning.clean_trips(raw)
@@ -61,31 +63,23 @@ def test_trip_stream_matches_batch_across_restart(spark, scratch_dir):
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
     first, second = trip_batches()
     state = f"{scratch_dir}/state"
-    trip_stream.process_count_batch(raw_frame(spark, first), 0, state)
-    trip_stream.process_count_batch(raw_frame(spark, second), 1, state)
-    trip_stream.process_count_batch(raw_frame(spark, second), 1, state)
-    got = trip_stream.current_quality_counters(spark, state).collect()[0]
-    want = cleaning.quality_report(raw_frame(spark, first + second)).collect()[0]
-    assert (got["raw"], got["valid"], got["exceptions"]) == (want["raw"], want["valid"], want["exceptions"])
-
-    # Made-up signed changes: a new survivor, then one that replaces it.
-    changes = spark.createDataFrame(
-        [(1, 1, "V", "a", dt.datetime(2013, 1, 1, 10), dt.datetime(2013, 1, 1, 10, 40), 2.0, 10.0, 1.0, 2400)],
-        trip_stream.CHANGE_SCHEMA,
-    )
-    replace = spark.createDataFrame(
-        [(-1, 0, "V", "a", dt.datetime(2013, 1, 1, 10), dt.datetime(2013, 1, 1, 10, 40), 2.0, 10.0, 1.0, 2400),
-         (1, 0, "V", "a", dt.datetime(2013, 1, 1, 9, 10), dt.datetime(2013, 1, 1, 10, 40), 9.0, 30.0, 2.0, 5400)],
-        trip_stream.CHANGE_SCHEMA,
-    )
-    trip_stream.process_change_batch(changes, 0, state)
-    trip_stream.process_change_batch(replace, 1, state)
-    trip_stream.process_change_batch(replace, 1, state)
-    clean = cleaning.clean_trips(raw_frame(spark, [
-        trip("2013-01-01 09:10:00", "2013-01-01 10:40:00", 9.0, 30.0, 2.0, driver="a"),
-    ]))
-    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
-    assert trip_stream.current_quality_counters(spark, state).collect()[0]["clean"] == 1
+    trip_stream.process_trip_batch(raw_frame(spark, first), 0, state)
+    trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
+    trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
+    raw = raw_frame(spark, first + second)
+    assert trip_stream.current_quality_counters(spark, state).collect() == cleaning.quality_report(raw).collect()
+    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(
+        cleaning.clean_trips(raw)
+    ).collect()
+
+
+def test_batch_without_valid_trips(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    bad = raw_frame(spark, [trip("bad", "2013-01-01 11:20:00", 3.0, 12.0, 0.0)])
+    trip_stream.process_trip_batch(bad, 0, state)
+    assert trip_stream.current_clean_trips(spark, state).count() == 0
+    assert trip_stream.current_average_speeds(spark, state).count() == 0
+    assert trip_stream.current_quality_counters(spark, state).collect() == cleaning.quality_report(bad).collect()
 
 
 def feed_frame(spark, rows):
@@ -138,6 +132,19 @@ def test_stream_leaders_match_batch_history(spark, scratch_dir):
     assert _rounded(got.collect()) == _rounded(want.collect())
 
 
+def test_one_wrong_date_does_not_inflate_the_ticks(spark, scratch_dir):
+    # Made-up feed: an ordinary message, then one dated 86 years ahead.
+    rows = [(1, 1, "a", "2013-01-01 00:00:30", 2.0), (2, 2, "b", "2099-01-01 00:00:00", 1.0)]
+    for batch, row in enumerate(rows):
+        events = feed_frame(spark, [row])
+        feed_stream.process_leader_batch(events, batch, f"{scratch_dir}/state", 20, (1,), 7200)
+    got = feed_stream.emitted_leaders(spark, f"{scratch_dir}/state").orderBy("as_of").collect()
+    # Ticks strictly between 00:00:30 and 01:00:30.
+    assert [got[0].as_of, got[-1].as_of] == [dt.datetime(2013, 1, 1, 0, 0, 40), dt.datetime(2013, 1, 1, 1, 0, 20)]
+    assert len(got) == 180
+    assert {(r.hours, r.driver, r.distance, r.trips) for r in got} == {(1, "a", 2.0, 1)}
+
+
 def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
     from pyspark.sql import functions as F
 
@@ -160,11 +167,11 @@ def test_compaction_keeps_every_result(spark, scratch_dir):
     first, second = trip_batches()
     src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
     raw_frame(spark, first).coalesce(1).write.parquet(f"{src}/a")
-    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
     trip_stream.compact_trip_state(spark, state, 0)
     trip_stream.compact_trip_state(spark, state, 0)
     raw_frame(spark, second).coalesce(1).write.parquet(f"{src}/b")
-    trip_stream.await_all(trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt))
+    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
 
     raw = raw_frame(spark, first + second)
     clean = cleaning.clean_trips(raw)
