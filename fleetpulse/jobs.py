@@ -319,6 +319,11 @@ def export_trips_gzip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_files.export_trips_gzip(spark, _raw(spark, tables_dir), out)
 
 
+def sorted_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trips in drop-off order, written as numbered CSV files of equal length for time-limited jobs."""
+    return trip_files.write_sorted_trips(_raw(spark, tables_dir), new_run_dir(spark, "sorted-trips"))
+
+
 def trip_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the raw trips as view ``trip`` and return ``SELECT * FROM trip``."""
     trip_files.register_trip_view(_raw(spark, tables_dir), "trip")

@@ -9,8 +9,14 @@ path may be a file, a folder or a glob on any Hadoop file system.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ..functions.timecols import parse_wallclock
 from ..schema import RAW_NAMES, RAW_SCHEMA
+from ..session import ensure_checkpoint_dir
+
+ROWS_PER_FILE = 10_000_000
 
 # CSV dialect for trip files written by this library: RFC 4180 quoting
 # (a quote inside a quoted field is doubled), blanks kept as they are, an
@@ -73,6 +79,40 @@ def export_trips_gzip(spark: SparkSession, raw: DataFrame, path: str) -> DataFra
     return read_trips(spark, path, "csv", multi_line=True)
 
 
+def write_sorted_trips(raw: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write all raw trips in drop-off order as headerless CSV files of ``rows_per_file`` rows each.
+
+    File n is the only one in the folder ``file_no=n``; the last may be shorter. Trips
+    without a valid drop-off time come last. Returns the rows with ``position`` (from 1,
+    over all files), ``file_no`` and ``dropoff_ts``. An empty table writes no file.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    # The row's own number splits times that very many trips share over several tasks.
+    order = [F.col("dropoff_ts").isNull(), F.col("dropoff_ts"), F.col("tie")]
+    timed = raw.select(
+        parse_wallclock(F.col("dropoff_datetime_s")).alias("dropoff_ts"), F.monotonically_increasing_id().alias("tie"), *RAW_NAMES
+    )
+    # In sorted partitions, the upper bits of the generated id number the partition, the lower 33 the row in it.
+    ranged = timed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
+    placed = ranged.withColumns(
+        {"part": F.shiftright("id", 33), "place": F.col("id").bitwiseAND(F.lit((1 << 33) - 1))}
+    ).drop("id", "tie").checkpoint()
+    ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("part").agg(F.count("*").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("start")
+    )
+    # One row per shuffle partition, so the table is small at any number of trips.
+    numbered = placed.join(F.broadcast(starts), "part").withColumn("position", F.col("start") + F.col("place") + 1).select(
+        "position", F.floor((F.col("position") - 1) / rows_per_file).cast("int").alias("file_no"), "dropoff_ts", *RAW_NAMES
+    )
+    (
+        numbered.repartition("file_no").sortWithinPartitions("file_no", "position")
+        .select("file_no", *RAW_NAMES)
+        .write.options(**CSV_OPTIONS).option("header", "false").partitionBy("file_no").mode("errorifexists").csv(path)
+    )
+    return numbered
+
+
 def register_trip_view(raw: DataFrame, name: str = "trip") -> DataFrame:
     """Expose raw trips as a temporary view for ad-hoc SQL (``SELECT ... FROM trip``)."""
     raw.createOrReplaceTempView(name)
