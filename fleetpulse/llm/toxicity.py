@@ -32,7 +32,6 @@ from fleetpulse.llm.text_rows import plain, utf8
 FIT_ROWS = 20_000
 MAX_TERMS = 5_000
 LEAST_TEXTS = 5
-LEAST_SHARE = 100
 LEAST_ODDS = 30.0
 SHORTEST_STEM = 3
 LONGEST_STEM = 12
@@ -158,9 +157,7 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
     def odds(term: str) -> float:
         return (toxic[term] + 0.5) / (n_toxic + 1) / ((clean[term] + 0.5) / (n_clean + 1))
 
-    # Words of a text that was merely copied often are rarer than terms of abuse.
-    least = max(LEAST_TEXTS, n_toxic / LEAST_SHARE)
-    marked = {t: n for t, n in toxic.items() if n >= least and odds(t) >= LEAST_ODDS}
+    marked = {t: n for t, n in toxic.items() if n >= LEAST_TEXTS and odds(t) >= LEAST_ODDS}
     longer: dict[str, list[str]] = defaultdict(list)
     for term in marked:
         longer[term[:-1]].append(term)
@@ -237,10 +234,11 @@ def fit_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, fit_rows:
     """(terms, weights, coefficients) learned from at most ``fit_rows`` labelled texts.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1). The sample is picked by a hash
-    of the id. It bounds all that is broadcast or collected here.
+    of the id. It bounds all that is broadcast or collected here. Equal texts with
+    equal labels count once, so that copies do not turn a text's words into terms.
     """
     picked = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(fit_rows)
-    sample = docs.join(F.broadcast(picked), "doc_id").select("text", F.col("label").cast("int").alias("label"))
+    sample = docs.join(F.broadcast(picked), "doc_id").select("text", F.col("label").cast("int").alias("label")).distinct()
     size = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
     stems = (

@@ -199,6 +199,20 @@ def test_toxicity_learns_terms_and_spares_clean_texts(spark):
     assert got[400].score > got[401].score
 
 
+def test_toxicity_learns_many_rare_terms_but_not_copied_words(spark):
+    # The abusive words and the labels are made up for this test. Each term is in 10 of 1,200 toxic texts.
+    rng = random.Random(2)
+    terms = ["".join(rng.choice("bdfgklmnprstz") + rng.choice("aeiou") for _ in range(5)) for _ in range(120)]
+    toxic = [" ".join([*words(i, 20), terms[i % 120]]) for i in range(1200)]
+    clean = [" ".join(words(5000 + i, 20)) for i in range(2400)]
+    copied = "harvest lantern meadow"
+    docs = frame(spark, [*toxic, *clean, *[copied] * 40, *[f"w1 w2 {t}" for t in terms], "w1 lantern w2"])
+    labels = spark.createDataFrame([(i, int(i < 1200 or i >= 3600)) for i in range(3640)], "doc_id long, toxic int")
+    got = rows_of(toxicity.score_toxicity(spark, docs, labels))
+    assert all(got[3640 + i].score >= 0.5 for i in range(120))
+    assert got[3760].hits == 0
+
+
 def test_exact_top_k_with_ties(spark):
     rng = random.Random(8)
     vectors = {i: [rng.randint(-9, 9) for _ in range(6)] for i in range(300)} | {i: [9] * 6 for i in range(300, 340)}
