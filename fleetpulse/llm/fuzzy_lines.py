@@ -2,12 +2,15 @@
 
 Lines are compared as lower-case words without white space and ASCII punctuation. A line's
 SimHash has 64 bits; each bit is the majority of that bit over the hashes of its
-words, so lines with nearly the same words differ in few bits. Short words, which
-most lines share, have no say; lines of short words alone only match equal ones. Two hashes that
-differ in at most BITS places agree in at least two of BLOCKS blocks, and lines
-are posted under every pair of blocks. Pairs that meet are confirmed if no more
-than a tenth of the longer line has to be edited. Everything runs as column
-expressions, joins and aggregations.
+words, so lines with nearly the same words differ in few bits. Where words are very
+long, as in scripts without spaces, single characters stand in for words.
+
+Lines meet if their hashes agree in two of BLOCKS blocks, or if they start or end
+with the same half, which a change in the other half leaves alone however many bits
+it flips. Lines of a half that more than CROWD lines share must also agree in one of
+PARTS parts of their hashes. Pairs that meet are confirmed if no more than a tenth of
+the longer line has to be edited. Everything runs as column expressions, joins and
+aggregations.
 """
 
 from __future__ import annotations
@@ -22,12 +25,16 @@ from fleetpulse.llm.linking import cross_pairs, linked_groups
 from fleetpulse.llm.text_rows import plain
 from fleetpulse.session import ensure_checkpoint_dir
 
-BITS = 2
+# Lines a few edits apart seldom differ in more bits, unrelated ones in about 32.
+BITS = 16
 BLOCKS = 4
-TELLING_LETTERS = 5
+CROWD = 1_000
+PARTS, PART_BITS = 6, 10
+LONG_WORDS = 12
+HALVES = ["start", "shorter_start", "end", "shorter_end"]
 BROADCAST_LINES = 1_000_000
 # Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
-# too few long words to fill a lane.
+# too few words to fill a lane.
 LANES, LANE_BITS = 2, 31
 SUMS = 64 - LANE_BITS * (LANES - 1)
 
@@ -43,18 +50,30 @@ def words_of(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\s\p{Punct}]+"), "")
 
 
+def halves_of(units: str) -> list[Column]:
+    """Hashes of the first and last halves; null if empty. With both roundings, lists whose lengths differ by one share a length."""
+    n = F.size(units)
+    lengths = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
+    starts = [F.when(k > 0, F.xxhash64(F.lit("start"), F.slice(units, F.lit(1), k))) for k in lengths]
+    ends = [F.when(k > 0, F.xxhash64(F.lit("end"), F.slice(units, n - k + 1, k))) for k in lengths]
+    return [half.alias(name) for half, name in zip([*starts, *ends], HALVES)]
+
+
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words) and ``bits`` (null without long words) of lines with a word."""
+    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words), ``bits`` and HALVES of lines with a word."""
     # The id is computed before the words are listed, once per line. Lines without words are
     # left out at the end: a filter here would split every line a second time.
     named = lines.select("doc_id", "line_no", words_of("line").alias("words")).withColumn("id", F.xxhash64("words"))
-    telling = F.filter("words", lambda word: F.length(word) >= TELLING_LETTERS)
-    words = named.select("doc_id", "line_no", "id", F.explode_outer(telling).alias("word")).withColumn(
+    letters = F.concat_ws("", "words")
+    units = F.when(F.length(letters) > LONG_WORDS * F.size("words"), F.split(letters, "")).otherwise(F.col("words"))
+    named = named.select("doc_id", "line_no", "id", units.alias("units"))
+    named = named.select("doc_id", "line_no", "id", "units", *halves_of("units"))
+    words = named.select("doc_id", "line_no", "id", *HALVES, F.explode_outer("units").alias("word")).withColumn(
         "hash", F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     )
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
-        F.first("id").alias("id"), F.count("word").alias("n"),
+        F.count("word").alias("n"), *[F.first(c).alias(c) for c in ("id", *HALVES)],
         *[F.sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
     # Sum s holds in lane k the count of bit s + 31 k. With each lane's top bit set, taking
@@ -67,10 +86,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
     majority = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    wordless = F.xxhash64(F.array().cast("array<string>"))
-    return counted.where(F.col("id") != wordless).select(
-        "doc_id", "line_no", "id", F.when(F.col("n") > 0, majority).alias("bits")
-    )
+    return counted.where("n > 0").select("doc_id", "line_no", "id", majority.alias("bits"), *HALVES)
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -86,16 +102,29 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     hashed = simhashes(lines).checkpoint()
     place = F.xxhash64("doc_id", "line_no")
     distinct = hashed.groupBy("id").agg(
-        F.first("bits").alias("bits"), F.min(place).alias("place"), F.count("*").alias("weight")
+        *[F.first(c).alias(c) for c in ("bits", *HALVES)], F.min(place).alias("place"), F.count("*").alias("weight")
     )
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
-    keys = F.array(*[
-        F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), BLOCKS - BITS)
+    none = F.lit(None).cast("long")
+    keys = F.array(
+        *[F.struct(F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]).alias("key"), none.alias("bits"))
+          for a, b in combinations(range(BLOCKS), 2)],
+        *[F.struct(F.col(half).alias("key"), F.col("bits").alias("bits")) for half in HALVES],
+    )
+    posts = distinct.select("id", F.explode(F.array_distinct(keys)).alias("post")).select("id", "post.*")
+    posts = posts.where("key is not null").repartition("key")
+    met = posts.groupBy("key").agg(
+        F.min("id").alias("one"), F.max("id").alias("other"), F.count("*").alias("n")
+    ).where("one <> other").select("key", "n")
+    parts = F.array(*[
+        F.xxhash64("key", F.lit(p), F.shiftrightunsigned("bits", p * PART_BITS).bitwiseAND(F.lit((1 << PART_BITS) - 1)))
+        for p in range(PARTS)
     ])
-    posts = distinct.where("bits is not null").select("id", F.explode(keys).alias("key")).repartition("key")
-    met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
-    posts = posts.join(met, "key", "left_semi").checkpoint()
+    crowded = (F.col("n") > CROWD) & F.col("bits").isNotNull()
+    posts = posts.join(met, "key").select(
+        "id", F.explode(F.when(crowded, parts).otherwise(F.array("key"))).alias("key")
+    ).checkpoint()
     involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()
     # One place to read each line from. Up to BROADCAST_LINES of them go to every task; a longer
     # list is joined by shuffling.

@@ -179,6 +179,25 @@ def test_fuzzy_lines_keep_the_first(spark):
     assert got == {(0, 0): True, (0, 1): True, (1, 0): True, (1, 1): False, (2, 0): False}
 
 
+def test_fuzzy_lines_link_edited_lines(spark):
+    # Lines and typing errors are made up for this test.
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    signs = [chr(0x4E00 + i) for i in range(2000)]
+    lines = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(8 + i % 60)) for i in range(300)]
+    lines += ["".join(rng.choices(signs, k=20 + i)) for i in range(60)]
+    lines += [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(12)) for _ in range(40)]
+    edited = []
+    for line in lines:
+        at = rng.choice([i for i, c in enumerate(line) if c != " "])
+        edited.append(line[:at] + rng.choice(["", "q", "q" + line[at]]) + line[at + 1 :])
+    got = fuzzy_lines.duplicate_lines(spark, frame(spark, ["\n".join(lines), "\n".join(edited)])).collect()
+    group = {(r.doc_id, r.line_no): r.group_id for r in got}
+    for kind in (range(300), range(300, 360), range(360, 400)):
+        assert sum(group[0, i] == group[1, i] for i in kind) >= 0.95 * len(kind)
+    assert len({group[0, i] for i in range(400)}) == 400
+
+
 def test_lexicon_finds_what_edit_distance_allows():
     terms = ["grumble\n", "snort\n", "blorp"]
     lexicon = toxicity.Lexicon(terms)
