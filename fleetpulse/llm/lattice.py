@@ -294,8 +294,13 @@ def score_texts(
             solved = []
             counts = zip(*(batch.column(c).to_pylist() for c in names))
             for word, trained, own in zip(batch.column("word").to_pylist(), batch.column("trained").to_pylist(), counts):
-                subword = math.exp(max(forward(paths(word, edges.value, longest))[-1], -700.0))
-                overall = (max(trained - discount, 0.0) + spare * subword) / (size_trained + 1.0)
+                subword = forward(paths(word, edges.value, longest))[-1]
+                if not trained:
+                    # Stays a logarithm, as the probability of a long word is too small for a float.
+                    unseen = subword / math.log(10) + math.log10(spare / (size_trained + 1.0))
+                    solved.append([unseen + math.log10(s) - m for s, m in zip(group_spare, group_mass)])
+                    continue
+                overall = (trained - discount + spare * math.exp(subword)) / (size_trained + 1.0)
                 solved.append([
                     math.log10(max(c - discount, 0.0) + s * overall) - m for c, s, m in zip(own, group_spare, group_mass)
                 ])

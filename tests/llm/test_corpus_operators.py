@@ -77,6 +77,12 @@ def test_text_likelihoods_beat_nothing_seen(spark, vocabulary):
         assert got[i].score < 0 and got[i].n_tokens == 61 and got[i].train_tokens == total
 
 
+def test_long_unseen_words_cost_as_much_as_their_length(spark, vocabulary):
+    docs = frame(spark, ["w1 w2 w3", "zq7" * 1000, "zq7" * 2000]).selectExpr("doc_id", "text", "lang", "doc_id = 0 as learn")
+    got = rows_of(lattice.score_texts(spark, docs, vocabulary))
+    assert got[2].score == pytest.approx(2 * got[1].score, rel=0.01)
+
+
 def test_benchmark_items_with_edits_are_found(spark):
     item = "The quick brown fox, jumps over a lazy dog near the quiet river bank every single morning!"
     near = item.lower().replace("lazy", "lzy").replace("quiet", "quiett")
