@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontaminate, lattice, mixing, sharding, topk, toxicity
+from fleetpulse.llm import decontaminate, lattice, mixing, sharding, token_alignment, token_files, topk, toxicity
 from fleetpulse.llm.fuzzy_lines import duplicate_lines
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.repeated_passages import drop_repeated_passages
 from fleetpulse.llm.text_rows import id_split
-from fleetpulse.session import read_table
+from fleetpulse.session import new_run_dir, read_table
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -85,3 +88,40 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the documents with its group of near-equal lines; the first of each group is kept."""
     return duplicate_lines(spark, read_table(spark, tables_dir, "documents"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """All documents as token ids in packed files, each ended by id 2; what the files hold of every document.
+
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    files = token_files.write_token_files(
+        spark, read_table(spark, tables_dir, "documents"), vocabulary, new_run_dir(spark, "tokens"), end_id=2
+    )
+    found = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
+    return token_files.map_token_files(
+        files, lambda doc_id, start, ids: (doc_id, start, len(ids), zlib.crc32(ids.astype("<u4"))), found
+    )
+
+
+def token_alignment_links(
+    spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a checksum of the groups.
+
+    The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+
+    def checksums(found: token_alignment.Alignment) -> list[str]:
+        return [hashlib.sha256(g).hexdigest() if g else "" for g in token_alignment.write_groups(found)]
+
+    docs = read_table(spark, tables_dir, "documents")
+    linked = token_alignment.link_texts(spark, docs, vocabulary, model, describe=checksums)
+    return linked.withColumnRenamed("described", "groups_sha256")

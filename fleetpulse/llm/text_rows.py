@@ -8,6 +8,7 @@ Python tasks work on UTF-8 bytes and need no pattern matching.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +26,9 @@ def id_split(doc_id: str, modulus: int) -> Column:
 def plain(frame: DataFrame, **columns: Column) -> DataFrame:
     """Only the named columns, so that no other column of the input can clash."""
     return frame.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """The rows as one Arrow batch with exactly the schema's types."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
