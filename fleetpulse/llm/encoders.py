@@ -23,7 +23,7 @@ BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BYTE_LEVEL_CHUNKS = re.compile(f"[{BLANKS}]+(?![^{BLANKS}])| ?[^{BLANKS}]+|[{BLANKS}]")
 PIECE_CHUNKS = re.compile("[ ▁]+[^ ▁]*")
 #: A worker keeps at most twice so many characters of chunks, counting some for each entry itself.
-CACHED_CHARACTERS, ENTRY = 12_000_000, 30
+CACHED_CHARACTERS, ENTRY = 5_000_000, 30
 
 
 class Encoder:

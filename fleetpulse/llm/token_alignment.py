@@ -25,11 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from fleetpulse.llm.encoders import byte_level_encoder, piece_encoder
-from fleetpulse.llm.text_rows import plain, utf8
+from fleetpulse.llm.text_rows import plain, small_batches, utf8
 from fleetpulse.session import new_run_dir
 
 PIECE = 1 << 16  # merged tokens per piece
-RUN = 1 << 20  # tokens, or links, that are worked on at once
+RUN = 1 << 18  # tokens, or links, that are worked on at once
 FREQUENT_PAIRS = 1 << 20
 ID_BITS = 20  # an id pair is one number: A's id shifted by so many bits, plus B's id
 
@@ -167,7 +167,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str, model: b
         none = np.zeros(0, np.uint32)
         for batch in batches:
             sizes = np.diff(np.frombuffer(batch["text"].buffers()[1], np.int32)[batch["text"].offset :][: len(batch) + 1])
-            for first, last in stretches(sizes, 4 * RUN):
+            for first, last in stretches(sizes, 8 * RUN):
                 a_ids, b_ids = [], []
                 for content in batch["text"].slice(first, last - first).to_pylist():
                     whole = content.decode()
@@ -245,13 +245,14 @@ def link_texts(
     count zero. An empty table gives no rows; other columns are ignored.
     """
     folder = new_run_dir(spark, "alignment")
-    encode_texts(spark, docs, vocabulary, model, doc_id=doc_id, text=text).write.option(
-        "compression", "zstd").parquet(f"{folder}/encoded")
+    with small_batches(spark):
+        encode_texts(spark, docs, vocabulary, model, doc_id=doc_id, text=text).write.parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
     lengths = spark.sparkContext.broadcast(
         (byte_level_encoder(vocabulary, True).token_lengths, piece_encoder(model).token_lengths)
     )
-    count_pairs(encoded, lengths).write.parquet(f"{folder}/pairs")
+    with small_batches(spark):
+        count_pairs(encoded, lengths).write.parquet(f"{folder}/pairs")
     frequent, rest = frequent_pairs(spark.read.parquet(f"{folder}/pairs"))
     table = frequent.toArrow().sort_by("pair")
     known = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "texts", "best")])
@@ -286,7 +287,8 @@ def link_texts(
                     pa.ListArray.from_arrays(ends, pa.array(pairs)), pa.ListArray.from_arrays(ends, pa.array(times)),
                 ], schema=kinds)
 
-    encoded.mapInArrow(link, from_arrow_schema(kinds)).write.parquet(f"{folder}/linked")
+    with small_batches(spark):
+        encoded.mapInArrow(link, from_arrow_schema(kinds)).write.parquet(f"{folder}/linked")
     linked = spark.read.parquet(f"{folder}/linked")
     open_links = linked.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.*")
     added = open_links.join(rest, open_links.pairs == rest.pair).groupBy("row").agg(

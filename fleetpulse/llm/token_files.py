@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from fleetpulse.llm.encoders import byte_level_encoder
-from fleetpulse.llm.text_rows import plain, record_batch, utf8
+from fleetpulse.llm.text_rows import plain, record_batch, small_batches, utf8
 
 BLOCK_IDS = 1 << 16  # a multiple of 8, so that every full block ends on a whole byte
 FILE_IDS = 1 << 26
@@ -196,7 +196,8 @@ def write_token_files(
     system, place = fs.FileSystem.from_uri(folder)
     system.create_dir(place, recursive=True)
     ordered = rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInArrow(write, from_arrow_schema(WRITTEN)).write.parquet(f"{folder}/written")
+    with small_batches(spark):
+        ordered.mapInArrow(write, from_arrow_schema(WRITTEN)).write.parquet(f"{folder}/written")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return spark.read.parquet(f"{folder}/written").select(
         "path", "n_docs", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")
