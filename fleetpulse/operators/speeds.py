@@ -74,9 +74,13 @@ def speed_fragments(trips: DataFrame, width_s: int = HALF_HOUR_S) -> DataFrame:
 
 
 def weighted_mean(df: DataFrame, keys: list[str], value: str, weight: str, name: str = "mean") -> DataFrame:
-    """Sum(value * weight) / sum(weight) per key; null where the weights sum to 0."""
+    """Sum(value * weight) / sum(weight) per key; null where the weights sum to 0.
+
+    A row without a value, or without a weight, takes no part.
+    """
+    counted = F.when(F.col(value).isNotNull(), F.col(weight))
     return df.groupBy(*keys).agg(
-        F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(F.col(weight)).cast("double")).alias(name)
+        F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(counted).cast("double")).alias(name)
     )
 
 
@@ -86,12 +90,25 @@ def weighted_mean(df: DataFrame, keys: list[str], value: str, weight: str, name:
 SPEED_WEIGHT = "decimal(38,12)"
 
 
-def speed_weight(mph: Column, seconds: Column) -> Column:
-    return (mph * seconds).cast(SPEED_WEIGHT)
+# Speed x seconds from which on a piece is summed as a double instead, so that an absurd distance cannot stop the report.
+FAR = 1e20
+
 
+def speed_sums() -> list[Column]:
+    """Sums of ``mph`` x ``seconds``: ``wsum`` for ordinary pieces, exact, and ``far_wsum`` for absurd ones."""
+    weight = F.col("mph") * F.col("seconds")
+    ordinary = F.abs(weight) < FAR
+    return [
+        F.sum(F.when(ordinary, weight).cast(SPEED_WEIGHT)).cast(SPEED_WEIGHT).alias("wsum"),
+        F.sum(F.when(~ordinary, weight)).alias("far_wsum"),
+    ]
 
-def mean_speed(weight_sum: Column, seconds_sum: Column, decimals: int = 6) -> Column:
-    return F.round(F.try_divide(weight_sum.cast("double"), seconds_sum.cast("double")), decimals)
+
+def mean_speed(decimals: int = 6) -> Column:
+    """Mean speed from the columns that ``speed_sums`` makes and the seconds in ``secs``."""
+    whole = F.coalesce(F.col("wsum").cast("double"), F.lit(0.0)) + F.coalesce("far_wsum", F.lit(0.0))
+    weighted = F.when(F.coalesce("wsum", "far_wsum").isNotNull(), whole)
+    return F.round(F.try_divide(weighted, F.col("secs").cast("double")), decimals)
 
 
 def average_speeds(trips: DataFrame, width_s: int = HALF_HOUR_S, decimals: int = 6) -> DataFrame:
@@ -101,10 +118,8 @@ def average_speeds(trips: DataFrame, width_s: int = HALF_HOUR_S, decimals: int =
     directly, so nothing wider than (period, seconds, mph) is shuffled.
     """
     frags = period_pieces(trips.withColumn("mph", trip_speed()), width_s, ["mph"])
-    sums = frags.groupBy("period").agg(
-        F.sum(speed_weight(F.col("mph"), F.col("seconds"))).alias("wsum"), F.sum("seconds").alias("secs")
-    )
-    return sums.select("period", mean_speed(F.col("wsum"), F.col("secs"), decimals).alias("mph")).orderBy("period")
+    sums = frags.groupBy("period").agg(*speed_sums(), F.sum("seconds").alias("secs"))
+    return sums.select("period", mean_speed(decimals).alias("mph")).orderBy("period")
 
 
 def approx_speed_median_per_period(trips: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams over the live drop-off feed: landing typed events and trailing leaders.
 
 Both read the feed files with the fixed schema through Structured Streaming
-and keep per-batch tables (see ``batch_tables``), so a stop and restart
-neither loses nor repeats a message.
+and keep a folder per batch that a repeated batch writes anew (see ``batches``),
+so a stop and restart neither loses nor repeats a message.
 
 Trailing leaders are emitted per 20-second tick once the tick's windows are
 closed. Event-time progress is the greatest drop-off seen so far; with
@@ -26,7 +26,7 @@ from ..functions.numbers import exact
 from ..functions.timecols import epoch_seconds, ts_text
 from ..operators.leaders import DEFAULT_HOURS, dropoff_events, leaders_on_grid, usable_message
 from ..schema import FEED_SCHEMA
-from .batch_tables import read_batch, read_batches, write_batch
+from .batches import read_rows, write_batch
 
 EVENT_SCHEMA = (
     "seq bigint, arrival_ts timestamp, dropoff_ts timestamp_ntz, driver string, vehicle string, "
@@ -36,7 +36,7 @@ QUARANTINE_SCHEMA = (
     "seq bigint, arrival_ts timestamp, driver string, vehicle string, dropoff_datetime_s string, "
     "trip_distance double"
 )
-LEADER_EVENT_SCHEMA = "driver string, t bigint, d decimal(37,10), dropoff_day string"
+LEADER_EVENT_SCHEMA = "driver string, t bigint, d decimal(37,10), batch_id bigint, dropoff_day string"
 PROGRESS_SCHEMA = "max_t bigint, min_t bigint"
 LEADER_SCHEMA = "as_of timestamp_ntz, hours int, driver string, distance double, trips bigint"
 
@@ -87,11 +87,11 @@ def start_feed_ingest(
 
 
 def landed_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/events", EVENT_SCHEMA).drop("batch_id")
+    return read_rows(spark, f"{table_dir}/events", EVENT_SCHEMA)
 
 
 def quarantined_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, f"{table_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return read_rows(spark, f"{table_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
 # --- trailing leaders on the stream ---------------------------------------------
@@ -114,8 +114,8 @@ def process_leader_batch(
         write_batch(events, f"{state_dir}/events", batch_id, ("dropoff_day",))
 
         # Progress is carried from batch to batch, so only the previous batch's row is read.
-        earlier = read_batch(spark, f"{state_dir}/progress", PROGRESS_SCHEMA, batch_id - 1)
-        before = earlier.first()["max_t"] if earlier else None
+        earlier = read_rows(spark, f"{state_dir}/progress/batch_id={batch_id - 1}", PROGRESS_SCHEMA).first()
+        before = earlier["max_t"] if earlier else None
         seen = events.agg(F.max("t").alias("max_t"), F.min("t").alias("min_t"))
         progress = seen.select(F.greatest("max_t", F.lit(before).cast("bigint")).alias("max_t"), "min_t")
         write_batch(progress, f"{state_dir}/progress", batch_id)
@@ -132,7 +132,7 @@ def process_leader_batch(
         lo_day = _day_text(first_tick - widest)
         hi_day = _day_text(last_tick)
         window_events = (
-            read_batches(spark, f"{state_dir}/events", LEADER_EVENT_SCHEMA)
+            read_rows(spark, f"{state_dir}/events", LEADER_EVENT_SCHEMA)
             .where((F.col("batch_id") <= batch_id) & F.col("dropoff_day").between(lo_day, hi_day))
             .where((F.col("t") > first_tick - widest) & (F.col("t") < last_tick))
             .select("driver", "t", "d")
@@ -144,7 +144,9 @@ def process_leader_batch(
 
 
 def _day_text(epoch_s: int) -> str:
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=epoch_s)).strftime("%Y-%m-%d")
+    """The calendar day as stored with the events: years have four digits and run from 1 to 9999."""
+    day = dt.date(1970, 1, 1).toordinal() + epoch_s // 86_400
+    return dt.date.fromordinal(min(max(day, 1), dt.date.max.toordinal())).isoformat()
 
 
 def start_stream_leaders(
@@ -168,7 +170,7 @@ def start_stream_leaders(
 
 
 def emitted_leaders(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_batches(spark, f"{state_dir}/leaders", LEADER_SCHEMA).drop("batch_id")
+    return read_rows(spark, f"{state_dir}/leaders", LEADER_SCHEMA)
 
 
 # Expected-result SQL (DuckDB dialect): the landed events table after the feed is read.

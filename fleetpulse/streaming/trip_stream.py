@@ -15,11 +15,10 @@ contribute to the reports, from those days' survivors alone:
 * ``day_speeds`` - speed-weighted seconds per drop-off day and half hour;
 * ``day_money`` - fare and tip totals and trips per drop-off day and half hour.
 
-The newest version of a day replaces the earlier ones. Rows may arrive in any
-order and days late; nothing is dropped for lateness. Every table is written
-once per batch (see ``batch_tables``) and the query checkpoints its source
-offsets, so a stop and restart (or a retried batch) neither loses nor
-double-counts rows.
+These rows replace the day's earlier ones. Rows may arrive in any order and
+days late; nothing is dropped for lateness. A batch that is run again writes
+the same rows in the same places (see ``batches``) and the query checkpoints
+its source offsets, so a stop and restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -39,20 +38,18 @@ from ..operators.cleaning import (
     valid_trips,
 )
 from ..operators.earnings import peaks_from_totals
-from ..operators.speeds import SPEED_WEIGHT, mean_speed, period_pieces, speed_weight, trip_speed
+from ..operators.speeds import SPEED_WEIGHT, mean_speed, period_pieces, speed_sums, trip_speed
 from ..operators.traffic import traffic_per_minute
 from ..schema import CLEAN_COLUMNS, RAW_SCHEMA, TRIP_COLUMNS
 from ..sources.trip_files import READ_OPTIONS
-from .batch_tables import compact, read_batches, write_batch
+from .batches import read_rows, replace_partitions, write_batch
 
 SURVIVOR_SCHEMA = (
     "vehicle string, driver string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, "
-    "distance double, fare double, tip double, duration_s bigint, dropoff_day string"
-)
-SPEED_SCHEMA = f"dropoff_day string, version bigint, period timestamp_ntz, wsum {SPEED_WEIGHT}, secs bigint"
-MONEY_SCHEMA = (
-    "dropoff_day string, version bigint, period timestamp_ntz, fare decimal(38,10), tip decimal(38,10), n bigint"
+    "distance double, fare double, tip double, duration_s bigint, batch_id bigint, dropoff_day string"
 )
+SPEED_SCHEMA = f"period timestamp_ntz, wsum {SPEED_WEIGHT}, far_wsum double, secs bigint, dropoff_day string"
+MONEY_SCHEMA = "period timestamp_ntz, fare decimal(38,10), tip decimal(38,10), n bigint, dropoff_day string"
 MINUTE_SCHEMA = "period timestamp_ntz, trips bigint"
 COUNTER_SCHEMA = "raw bigint, valid bigint, exceptions bigint"
 
@@ -94,23 +91,19 @@ def process_trip_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
 
 def _refresh_days(spark: SparkSession, paths: dict[str, str], batch_id: int, days: list[str]) -> None:
     """Recompute what the clean trips of these drop-off days add to each half hour."""
-    stored = read_batches(spark, paths["survivors"], SURVIVOR_SCHEMA, before=batch_id + 1)
-    trips = _survivors(stored.where(F.col("dropoff_day").isin(days))).persist()
-    version = F.lit(batch_id).cast("bigint").alias("version")
+    stored = read_rows(spark, paths["survivors"], SURVIVOR_SCHEMA)
+    trips = _survivors(stored.where((F.col("batch_id") <= batch_id) & F.col("dropoff_day").isin(days))).persist()
     try:
         pieces = period_pieces(trips.withColumn("mph", trip_speed()), HALF_HOUR_S, ["dropoff_day", "mph"])
-        speeds = pieces.groupBy("dropoff_day", version, "period").agg(
-            F.sum(speed_weight(F.col("mph"), F.col("seconds"))).cast(SPEED_WEIGHT).alias("wsum"),
-            F.sum("seconds").alias("secs"),
-        )
-        write_batch(speeds, paths["day_speeds"], batch_id)
+        speeds = pieces.groupBy("dropoff_day", "period").agg(*speed_sums(), F.sum("seconds").alias("secs"))
+        replace_partitions(speeds, paths["day_speeds"], "dropoff_day")
         period = midpoint_period(F.col("pickup_ts"), F.col("dropoff_ts")).alias("period")
-        money = trips.groupBy("dropoff_day", version, period).agg(
+        money = trips.groupBy("dropoff_day", period).agg(
             F.sum(exact(F.col("fare"))).cast("decimal(38,10)").alias("fare"),
             F.sum(exact(F.col("tip"))).cast("decimal(38,10)").alias("tip"),
             F.count(F.lit(1)).alias("n"),
         )
-        write_batch(money, paths["day_money"], batch_id)
+        replace_partitions(money, paths["day_money"], "dropoff_day")
     finally:
         trips.unpersist()
 
@@ -157,24 +150,14 @@ def start_trip_stream(
 
 # --- reading the maintained results -----------------------------------------
 
-def _newest_days(rows: DataFrame) -> DataFrame:
-    """The rows of each drop-off day's newest version."""
-    newest = rows.groupBy("dropoff_day").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["dropoff_day", "version"]).select(*rows.columns)
-
-
-def _day_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return _newest_days(read_batches(spark, path, schema).drop("batch_id"))
-
-
 def current_clean_trips(spark: SparkSession, state_dir: str) -> DataFrame:
     """The clean trips table: the preferred survivor per trip key."""
-    survivors = read_batches(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id", "dropoff_day")
+    survivors = read_rows(spark, _paths(state_dir)["survivors"], SURVIVOR_SCHEMA).drop("batch_id", "dropoff_day")
     return assign_period(dedupe_trips(survivors)).select(*CLEAN_COLUMNS)
 
 
 def current_traffic_per_minute(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = read_batches(spark, _paths(state_dir)["minute_counts"], MINUTE_SCHEMA)
+    counts = read_rows(spark, _paths(state_dir)["minute_counts"], MINUTE_SCHEMA)
     return counts.groupBy("period").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
@@ -184,8 +167,8 @@ def current_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     def total(name: str):
         return F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
 
-    rows = read_batches(spark, paths["counters"], COUNTER_SCHEMA).agg(total("raw"), total("valid"), total("exceptions"))
-    clean = _day_rows(spark, paths["day_money"], MONEY_SCHEMA).agg(total("n"))
+    rows = read_rows(spark, paths["counters"], COUNTER_SCHEMA).agg(total("raw"), total("valid"), total("exceptions"))
+    clean = read_rows(spark, paths["day_money"], MONEY_SCHEMA).agg(total("n"))
     # Both sides are one row.
     return rows.join(clean).select(
         "raw",
@@ -198,38 +181,13 @@ def current_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def current_average_speeds(spark: SparkSession, state_dir: str, decimals: int = 6) -> DataFrame:
-    days = _day_rows(spark, _paths(state_dir)["day_speeds"], SPEED_SCHEMA)
-    sums = days.groupBy("period").agg(F.sum("wsum").alias("wsum"), F.sum("secs").alias("secs"))
-    return sums.select("period", mean_speed(F.col("wsum"), F.col("secs"), decimals).alias("mph")).orderBy("period")
+    days = read_rows(spark, _paths(state_dir)["day_speeds"], SPEED_SCHEMA)
+    sums = days.groupBy("period").agg(*[F.sum(c).alias(c) for c in ("wsum", "far_wsum", "secs")])
+    return sums.select("period", mean_speed(decimals).alias("mph")).orderBy("period")
 
 
 def current_peak_periods(spark: SparkSession, state_dir: str) -> DataFrame:
-    days = _day_rows(spark, _paths(state_dir)["day_money"], MONEY_SCHEMA)
+    days = read_rows(spark, _paths(state_dir)["day_money"], MONEY_SCHEMA)
     return peaks_from_totals(days.groupBy("period").agg(
         F.sum("fare").cast("decimal(38,10)").alias("fare"), F.sum("tip").cast("decimal(38,10)").alias("tip")
     ))
-
-
-# --- compaction ---------------------------------------------------------------------
-
-def _sum_by(keys: list[str], values: list[str]):
-    def fold(df: DataFrame) -> DataFrame:
-        sums = [F.sum(v).cast(df.schema[v].dataType).alias(v) for v in values]
-        return df.groupBy(*keys).agg(*sums) if keys else df.agg(*sums)
-
-    return fold
-
-
-def compact_trip_state(spark: SparkSession, state_dir: str, upto_batch: int) -> None:
-    """Fold every table of the trip stream up to ``upto_batch`` into snapshots.
-
-    Safe to run while the stream runs, for a batch it has committed; readers
-    switch to the snapshot once it is committed.
-    """
-    paths = _paths(state_dir)
-    compact(spark, paths["survivors"], SURVIVOR_SCHEMA,
-            lambda df: _survivors(df).hint("rebalance", "dropoff_day"), upto_batch, ("dropoff_day",))
-    compact(spark, paths["minute_counts"], MINUTE_SCHEMA, _sum_by(["period"], ["trips"]), upto_batch)
-    compact(spark, paths["day_speeds"], SPEED_SCHEMA, _newest_days, upto_batch)
-    compact(spark, paths["day_money"], MONEY_SCHEMA, _newest_days, upto_batch)
-    compact(spark, paths["counters"], COUNTER_SCHEMA, _sum_by([], ["raw", "valid", "exceptions"]), upto_batch)

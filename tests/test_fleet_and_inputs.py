@@ -1,13 +1,14 @@
-"""Fleet use, odd inputs and interrupted commits, on rows made up for these tests."""
+"""Fleet use and odd inputs, on rows made up for these tests."""
 
 from __future__ import annotations
 
 
-from fleetpulse.operators import cleaning, drivers, fleet, leaders
+import pytest
+
+from fleetpulse.operators import cleaning, drivers, fleet, leaders, speeds
 from fleetpulse.plans import batch_reports
 from fleetpulse.schema import RAW_NAMES
 from fleetpulse.sources import csv_lines, trip_files
-from fleetpulse.streaming import batch_tables
 from trip_rows import raw_frame, trip
 
 
@@ -94,26 +95,23 @@ def test_reports_count_rows_not_lines(spark, scratch_dir):
     assert set(status.values()) <= {1, 2} and sorted(status.values()).count(2) == 1  # two peaks, one row elsewhere
 
 
-def test_interrupted_commit_is_retried(spark, scratch_dir, monkeypatch):
-    rows = spark.createDataFrame([(1,), (2,)], "x int")
-
-    def crash(*_):
-        raise OSError("made-up crash before the commit")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(batch_tables, "_put_marker", crash)
-        try:
-            batch_tables.write_batch(rows, f"{scratch_dir}/t", 0)
-        except OSError:
-            pass
-    assert not batch_tables.is_committed(spark, f"{scratch_dir}/t", 0)
-    batch_tables.write_batch(rows, f"{scratch_dir}/t", 0)
-    assert sorted(r.x for r in batch_tables.read_batches(spark, f"{scratch_dir}/t", "x int").collect()) == [1, 2]
-
-
 def test_first_broken_rule_is_the_reason(spark):
     rows = [trip("n/a", "2013-01-01 10:20:00"), day_trip("10:20", "10:00"), day_trip("10:00", "10:20", distance=0.0),
             day_trip("10:00", "10:20", fare=-1.0), day_trip("10:00", "10:20", tip=float("nan")), day_trip("10:00", "10:20")]
     reasons = [r.reason for r in cleaning.quarantine_invalid_trips(raw_frame(spark, rows)).collect()]
     assert len(reasons) == 5 == len(set(reasons))
     assert reasons[0] == "bad_time"
+
+
+def test_one_absurd_distance_does_not_stop_the_speed_report(spark):
+    ordinary = [day_trip("10:00", "10:20", distance=2.0), day_trip("11:00", "11:20", distance=3.0, driver="E")]
+    want = {r.period: r.mph for r in speeds.average_speeds(clean(spark, ordinary)).collect()}
+    absurd = day_trip("12:00", "12:20", distance=1e23)
+    got = {r.period: r.mph for r in speeds.average_speeds(clean(spark, [*ordinary, absurd])).collect()}
+    far = set(got) - set(want)
+    assert {p: got[p] for p in want} == want and [got[p] for p in far] == [pytest.approx(3e23)]
+
+
+def test_rows_without_a_value_add_no_weight(spark):
+    rows = spark.createDataFrame([("k", 10.0, 1.0), ("k", None, 3.0), ("k", 7.0, None), ("n", None, 2.0)], "k string, v double, w double")
+    assert {r.k: r["mean"] for r in speeds.weighted_mean(rows, ["k"], "v", "w").collect()} == {"k": 10.0, "n": None}

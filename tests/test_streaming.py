@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 
 from trip_rows import raw_frame, trip
 from fleetpulse.operators import cleaning, earnings, leaders, speeds, traffic
@@ -145,47 +146,37 @@ def test_one_wrong_date_does_not_inflate_the_ticks(spark, scratch_dir):
     assert {(r.hours, r.driver, r.distance, r.trips) for r in got} == {(1, "a", 2.0, 1)}
 
 
-def test_uncommitted_attempts_are_ignored(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from fleetpulse.streaming.batch_tables import read_batches, write_batch
-
-    path = f"{scratch_dir}/table"
-    rows = spark.createDataFrame([(1,), (2,)], "x bigint")
-    # An attempt that crashed before its commit marker was written.
-    rows.withColumn("batch_id", F.lit(0).cast("bigint")).withColumn("attempt", F.lit("crashed")).write.partitionBy(
-        "batch_id", "attempt"
-    ).parquet(path)
-    write_batch(rows, path, 0)
-    write_batch(rows, path, 0)
-    write_batch(rows.limit(1), path, 1)
-    got = sorted((r["batch_id"], r["x"]) for r in read_batches(spark, path, "x bigint").collect())
-    assert got == [(0, 1), (0, 2), (1, 1)]
-
-
-def test_compaction_keeps_every_result(spark, scratch_dir):
+def test_batch_that_failed_halfway_is_repeated_whole(spark, scratch_dir, monkeypatch):
     first, second = trip_batches()
-    src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
-    raw_frame(spark, first).coalesce(1).write.parquet(f"{src}/a")
-    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
-    trip_stream.compact_trip_state(spark, state, 0)
-    trip_stream.compact_trip_state(spark, state, 0)
-    raw_frame(spark, second).coalesce(1).write.parquet(f"{src}/b")
-    trip_stream.start_trip_stream(spark, f"{src}/*", state, ckpt).awaitTermination()
+    state = f"{scratch_dir}/state"
+    trip_stream.process_trip_batch(raw_frame(spark, first), 0, state)
+
+    def crash(*_):
+        raise OSError("made-up crash after the batch has stored its trips")
 
+    with monkeypatch.context() as patched:
+        patched.setattr(trip_stream, "_refresh_days", crash)
+        with pytest.raises(OSError):
+            trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
+    trip_stream.process_trip_batch(raw_frame(spark, second), 1, state)
     raw = raw_frame(spark, first + second)
     clean = cleaning.clean_trips(raw)
-    assert _rounded(trip_stream.current_clean_trips(spark, state).collect()) == _rounded(clean.collect())
-    assert _rounded(trip_stream.current_quality_counters(spark, state).collect()) == _rounded(
-        cleaning.quality_report(raw).collect()
-    )
-    assert _rounded(trip_stream.current_traffic_per_minute(spark, state).collect()) == _rounded(
-        traffic.traffic_per_minute(raw).collect()
-    )
-    assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
-    assert _rounded(trip_stream.current_peak_periods(spark, state).collect()) == _rounded(
-        earnings.peak_periods(clean).collect()
-    )
-    trip_stream.compact_trip_state(spark, state, 1)
+    assert trip_stream.current_quality_counters(spark, state).collect() == cleaning.quality_report(raw).collect()
     assert trip_stream.current_average_speeds(spark, state).collect() == speeds.average_speeds(clean).collect()
     assert _rounded(trip_stream.current_clean_trips(spark, state).collect()) == _rounded(clean.collect())
+
+
+@pytest.mark.parametrize("early", ["0001-01-01 00:00:00", "0213-01-05 10:00:00"])
+def test_an_early_date_loses_no_leaders(spark, scratch_dir, early):
+    rows = feed_rows()
+    wrong = (900, 0, "a", early, 5.0)
+    for batch, part in enumerate(([wrong, *rows[:20]], rows[20:], rows[20:])):
+        # The last batch is run twice.
+        feed_stream.process_leader_batch(feed_frame(spark, part), min(batch, 1), f"{scratch_dir}/state", 20, (4, 1), 1800)
+    got = feed_stream.emitted_leaders(spark, f"{scratch_dir}/state")
+    events = leaders.dropoff_events(feed_frame(spark, rows))
+    limit = max(r["dropoff_ts"] for r in events.collect()) - dt.timedelta(seconds=1800)
+    want = leaders.leader_history(events, "2013-01-01 00:00:00", limit.strftime("%Y-%m-%d %H:%M:%S"), 20, (4, 1))
+    assert want.count() > 500
+    assert _rounded(got.where("as_of >= '2013-01-01'").collect()) == _rounded(want.collect())
+    assert got.where("as_of < '2013-01-01'").select("driver").distinct().collect() == [("a",)]
