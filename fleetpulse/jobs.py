@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, speeds, traffic
+from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, movements, speeds, traffic
 from .session import new_run_dir, read_table
-from .plans import batch_reports, landing, merge, realtime, requests
+from .plans import batch_reports, corrections, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
 from .sources import csv_lines, report_files, trip_files
 
@@ -358,15 +358,24 @@ def realtime_leader_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return realtime.realtime_leader_board(spark, _raw(spark, tables_dir))
 
 
-def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the clean table from trip_records, then merge trip_csv_lines into it as a delivery."""
+def _merged_delivery(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean trips of trip_records, and those after trip_csv_lines is merged into them as a delivery."""
     run = new_run_dir(spark, "trip-merge")
     _clean(spark, tables_dir).write.parquet(f"{run}/clean_v0")
     existing = spark.read.parquet(f"{run}/clean_v0")
     delivered = landing.land_delivery(spark, _lines(spark, tables_dir), f"{run}/delivery")
-    merged = merge.merge_clean_trips(existing, delivered)
-    merged.write.parquet(f"{run}/clean_v1")
-    return spark.read.parquet(f"{run}/clean_v1")
+    merge.merge_clean_trips(existing, delivered).write.parquet(f"{run}/clean_v1")
+    return existing, spark.read.parquet(f"{run}/clean_v1")
+
+
+def incremental_trip_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the clean table from trip_records, then merge trip_csv_lines into it as a delivery."""
+    return _merged_delivery(spark, tables_dir)[1]
+
+
+def report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the six batch reports that the delivery in trip_csv_lines changes."""
+    return corrections.report_corrections(*_merged_delivery(spark, tables_dir))
 
 
 # --- fleet use and parameterised steps ---------------------------------------------
@@ -407,3 +416,27 @@ def trips_between_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver's daily trips and distance in the live feed against the clean trips."""
     return fleet.live_batch_reconciliation(_events(spark, tables_dir), _clean(spark, tables_dir))
+
+
+# --- movements ------------------------------------------------------------------------
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's shifts: trips that no break of six hours separates, with hours on duty and takings."""
+    return movements.driver_shifts(_clean(spark, tables_dir))
+
+
+def waits_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vehicles wait for their next passenger, and how far they drive empty, by area and hour of day."""
+    return movements.waits_after_dropoff(cleaning.clean_trips_with(_raw(spark, tables_dir), fleet.COORDINATES))
+
+
+def last_known_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the vehicle of each live drop-off was last recorded."""
+    events = leaders.dropoff_events(read_table(spark, tables_dir, "dropoff_feed"), keep=("seq", "vehicle"))
+    return movements.last_known_places(events, cleaning.clean_trips_with(_raw(spark, tables_dir), fleet.COORDINATES[2:]))
+
+
+def earnings_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Takings by payment type, pickup area and day at every level."""
+    places = ("payment_type", *fleet.COORDINATES[:2])
+    return earnings.earnings_cube(cleaning.clean_trips_with(_raw(spark, tables_dir), places))

@@ -142,6 +142,24 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     return assign_period(trips).select(*CLEAN_COLUMNS)
 
 
+def clean_trips_with(raw: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    """Clean trips with further raw columns of the row that was kept.
+
+    Of rows that still tie, the one with the smallest extra values counts, in the given order, NaN and then null last.
+    """
+    measures = ("distance", "fare", "tip", "duration_s")
+    order = F.struct(
+        *[(-F.col(c)).alias(c) for c in measures],
+        *[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in extra], "pickup_ts",
+    )
+    best = valid_trips(normalize_trips(raw, keep=extra)).groupBy(*TRIP_KEY).agg(F.min(order).alias("best"))
+    trips = best.select(
+        *TRIP_KEY, "best.pickup_ts", *[(-F.col(f"best.{c}")).alias(c) for c in measures],
+        *[F.col(f"best.{c}.value").alias(c) for c in extra],
+    )
+    return assign_period(trips).select(*CLEAN_COLUMNS, *extra)
+
+
 def clean_from_trips(trips: DataFrame) -> DataFrame:
     """Cleaning for rows that are already typed (the output of normalize_trips)."""
     return assign_period(dedupe_trips(valid_trips(trips))).select(*CLEAN_COLUMNS)
@@ -240,8 +258,9 @@ __all__ = [
 # names) stating what the cleaning queries return; tests compare against it.
 TIME_TEXT_SQL = r"'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'"
 
-def normalized_trips_cte(source: str) -> str:
-    """The cleaning steps as DuckDB CTEs (norm, valid, dedup, clean) over ``source``."""
+def normalized_trips_cte(source: str, extra: tuple[str, ...] = ()) -> str:
+    """The cleaning steps as DuckDB CTEs (norm, valid, dedup, clean) over ``source``, with ``extra`` raw columns."""
+    more = "".join(f", {c}" for c in extra)
     return f"""
 norm0 AS (
   SELECT vehicle, driver,
@@ -251,7 +270,7 @@ norm0 AS (
          THEN try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') END AS dropoff_ts,
     coalesce(trip_distance, 0.0) AS distance,
     coalesce(fare_amount, 0.0) AS fare,
-    coalesce(tip_amount, 0.0) AS tip
+    coalesce(tip_amount, 0.0) AS tip{more}
   FROM {source}
 ),
 norm AS (
@@ -267,15 +286,15 @@ valid AS (
     AND isfinite(tip) AND tip >= 0
 ),
 dedup AS (
-  SELECT vehicle, driver, pickup_ts, dropoff_ts, distance, fare, tip, duration_s, parse_ok FROM (
+  SELECT vehicle, driver, pickup_ts, dropoff_ts, distance, fare, tip, duration_s, parse_ok{more} FROM (
     SELECT *, row_number() OVER (PARTITION BY driver, vehicle, dropoff_ts
-                                 ORDER BY distance DESC, fare DESC, tip DESC, duration_s DESC) AS rn
+                                 ORDER BY distance DESC, fare DESC, tip DESC, duration_s DESC{more}) AS rn
     FROM valid) WHERE rn = 1
 ),
 clean AS (
   SELECT vehicle, driver, pickup_ts, dropoff_ts, distance, fare, tip, duration_s,
     make_timestamp(((epoch_us(pickup_ts) // 1000000 + epoch_us(dropoff_ts) // 1000000) // 2
-       - ((epoch_us(pickup_ts) // 1000000 + epoch_us(dropoff_ts) // 1000000) // 2) % 1800) * 1000000) AS period
+       - ((epoch_us(pickup_ts) // 1000000 + epoch_us(dropoff_ts) // 1000000) // 2) % 1800) * 1000000) AS period{more}
   FROM dedup
 )
 """

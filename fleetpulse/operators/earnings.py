@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import exact, exact_sum, to_double
+from ..functions.places import area, area_sql, usable_place, usable_place_sql
 from ..functions.timecols import ts_text
+from .cleaning import normalized_trips_cte
 from .ranking import greatest_then_smallest_id, top_one
 
 # Calendar grains and the length of their label taken from yyyy-MM-dd.
@@ -137,6 +139,29 @@ def top_earner_chart_series(trips: DataFrame, year: int = 2013) -> DataFrame:
     ).orderBy("day")
 
 
+def earnings_cube(trips: DataFrame) -> DataFrame:
+    """Takings by payment type, pickup area and day, at each of the eight levels from single cells to the grand total.
+
+    ``trips`` are clean trips with ``payment_type`` and pickup coordinates. ``by_payment``, ``by_area`` and ``by_day``
+    tell what a row is broken down by; other columns are null. A missing payment type or an unusable place is a
+    group of its own. Trips are added up by cell first, so that only the cells are counted at every level.
+    """
+    known = usable_place("pickup_longitude", "pickup_latitude")
+    place = F.when(known, F.struct(area("pickup_longitude").alias("lon"), area("pickup_latitude").alias("lat")))
+    cells = trips.select(
+        "payment_type", place.alias("area"), F.col("period").cast("date").alias("day"),
+        (exact(F.col("fare")) + exact(F.col("tip"))).alias("takings"),
+    ).groupBy("payment_type", "area", "day").agg(F.count("*").alias("n"), F.sum("takings").cast("decimal(38,10)").alias("takings"))
+    levels = cells.cube("payment_type", "area", "day").agg(
+        *[(F.grouping(c) == 0).alias(f"by_{name}") for c, name in (("payment_type", "payment"), ("area", "area"), ("day", "day"))],
+        F.sum("n").alias("trips"), F.sum("takings").alias("takings"),
+    )
+    return levels.where("trips > 0").select(
+        "by_payment", "by_area", "by_day", "payment_type", "area.lon", "area.lat", "day", "trips",
+        to_double(F.col("takings")).alias("earnings"),
+    )
+
+
 # Expected-result SQL (DuckDB dialect) stating what the money queries return.
 def _clean_sql(tail: str) -> str:
     from .cleaning import NORMALIZED_TRIPS_CTE_SQL
@@ -198,3 +223,14 @@ days AS (SELECT CAST(period AS DATE) AS day, CAST(earnings AS DOUBLE) AS earning
 SELECT day, earnings, max(earnings) OVER () AS year_max, upper(monthname(day)) AS month,
   100.0 * min(dayofyear(day)) OVER (PARTITION BY month(day)) / 365 AS month_pos
 FROM days ORDER BY day""")
+
+EARNINGS_CUBE_SQL = f"""WITH {normalized_trips_cte("trip_records", ("payment_type", "pickup_longitude", "pickup_latitude"))},
+cells AS (
+  SELECT payment_type, CAST(period AS DATE) AS day, CAST(fare AS DECIMAL(28,10)) + CAST(tip AS DECIMAL(28,10)) AS takings,
+    CASE WHEN {usable_place_sql("pickup_longitude", "pickup_latitude")}
+         THEN {{'lon': {area_sql("pickup_longitude")}, 'lat': {area_sql("pickup_latitude")}}} END AS area
+  FROM clean
+)
+SELECT grouping(payment_type) = 0 AS by_payment, grouping(area) = 0 AS by_area, grouping(day) = 0 AS by_day,
+  payment_type, area.lon AS lon, area.lat AS lat, day, count(*) AS trips, CAST(sum(takings) AS DOUBLE) AS earnings
+FROM cells GROUP BY CUBE (payment_type, area, day) HAVING count(*) > 0"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import exact, is_finite, to_double
+from ..functions.numbers import exact, to_double
+from ..functions.places import area, usable_place
 from ..functions.timecols import DAY_S, epoch_seconds
 
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
@@ -70,15 +71,9 @@ def trips_between_areas(trips: DataFrame) -> DataFrame:
     ``trips`` are valid trips with their four coordinates; rows with a missing,
     zero or impossible coordinate are left out.
     """
-    names = {"from_lon": ("pickup_longitude", 180), "from_lat": ("pickup_latitude", 90),
-             "to_lon": ("dropoff_longitude", 180), "to_lat": ("dropoff_latitude", 90)}
-    known = trips
-    for column, most in names.values():
-        known = known.where(is_finite(F.col(column)) & (F.col(column) != 0) & (F.abs(column) <= most))
-    # The decimal is the shortest text of the double, so a cell's edge is exact.
-    cells = [
-        (F.floor(F.col(c).cast("decimal(38,30)"), F.lit(2)) * 100).cast("int").alias(name) for name, (c, _) in names.items()
-    ]
+    names = dict(zip(("from_lon", "from_lat", "to_lon", "to_lat"), COORDINATES))
+    known = trips.where(usable_place(*COORDINATES[:2]) & usable_place(*COORDINATES[2:]))
+    cells = [area(column).alias(name) for name, column in names.items()]
     return known.select(*cells, "driver", "vehicle", "dropoff_ts").distinct().groupBy(*names).agg(
         F.count("*").alias("trips")
     )

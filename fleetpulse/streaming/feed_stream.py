@@ -1,6 +1,6 @@
-"""Streams over the live drop-off feed: landing typed events and trailing leaders.
+"""Streams over the live drop-off feed: landing typed events, trailing leaders and alerts for silent drivers.
 
-Both read the feed files with the fixed schema through Structured Streaming
+All read the feed files with the fixed schema through Structured Streaming
 and keep a folder per batch that a repeated batch writes anew (see ``batches``),
 so a stop and restart neither loses nor repeats a message.
 
@@ -12,19 +12,23 @@ definition (its drop-off is more than L behind an earlier-arrived one) and
 is left out of the already-emitted ticks. Each batch computes only the ticks
 between the previous batch's limit and its own, from the events of the last
 24 hours before them, so every (tick, horizon) row is written exactly once.
+
+Alerts work alike: a driver's silence is final once event time, less the
+allowed lateness, has passed its end. Each batch raises the alerts that fell
+due since the batch before, whether or not the driver is heard of again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import exact
-from ..functions.timecols import epoch_seconds, ts_text
-from ..operators.leaders import DEFAULT_HOURS, dropoff_events, leaders_on_grid, usable_message
+from ..functions.timecols import epoch_seconds, from_epoch_seconds, ts_text
+from ..operators.leaders import DEFAULT_HOURS, DROPOFF_EVENTS_SQL, dropoff_events, leaders_on_grid, usable_message
 from ..schema import FEED_SCHEMA
 from .batches import read_rows, write_batch
 
@@ -37,7 +41,8 @@ QUARANTINE_SCHEMA = (
     "trip_distance double"
 )
 LEADER_EVENT_SCHEMA = "driver string, t bigint, d decimal(37,10), batch_id bigint, dropoff_day string"
-PROGRESS_SCHEMA = "max_t bigint, min_t bigint"
+PROGRESS_SCHEMA = "max_t bigint"
+ALERT_SCHEMA = "driver string, last_dropoff_ts timestamp_ntz, alert_ts timestamp_ntz"
 LEADER_SCHEMA = "as_of timestamp_ntz, hours int, driver string, distance double, trips bigint"
 
 
@@ -96,6 +101,38 @@ def quarantined_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- trailing leaders on the stream ---------------------------------------------
 
+def _advance(batch: DataFrame, batch_id: int, state_dir: str, lateness_s: int) -> tuple[int, int] | None:
+    """Store the batch's events; the stretch of event time that became final with it, as (after, up to) seconds.
+
+    None while there has been no event. The first stretch begins just before the first batch's earliest event.
+    """
+    t = epoch_seconds(F.col("dropoff_ts"))
+    events = dropoff_events(batch, keep=()).select(
+        "driver", t.alias("t"), exact(F.col("distance")).alias("d"), ts_text(F.col("dropoff_ts"), 10).alias("dropoff_day")
+    ).persist()
+    try:
+        write_batch(events, f"{state_dir}/events", batch_id, ("dropoff_day",))
+        seen = events.agg(F.max("t").alias("max_t"), F.min("t").alias("min_t")).first()
+    finally:
+        events.unpersist()
+    # Progress is carried from batch to batch, so only the previous batch's row is read.
+    earlier = read_rows(batch.sparkSession, f"{state_dir}/progress/batch_id={batch_id - 1}", PROGRESS_SCHEMA).first()
+    before = earlier["max_t"] if earlier else None
+    reached = max((x for x in (before, seen["max_t"]) if x is not None), default=None)
+    write_batch(batch.sparkSession.createDataFrame([(reached,)], PROGRESS_SCHEMA), f"{state_dir}/progress", batch_id)
+    if reached is None:
+        return None
+    return (seen["min_t"] - 1 if before is None else before - lateness_s), reached - lateness_s
+
+
+def _events_between(spark: SparkSession, state_dir: str, batch_id: int, after: int, before: int) -> DataFrame:
+    """Stored events strictly between two moments, from the folders of their days alone."""
+    rows = read_rows(spark, f"{state_dir}/events", LEADER_EVENT_SCHEMA).where(F.col("batch_id") <= batch_id)
+    return rows.where(F.col("dropoff_day").between(_day_text(after), _day_text(before))).where(
+        (F.col("t") > after) & (F.col("t") < before)
+    ).select("driver", "t", "d")
+
+
 def process_leader_batch(
     batch: DataFrame,
     batch_id: int,
@@ -105,42 +142,14 @@ def process_leader_batch(
     lateness_s: int,
 ) -> None:
     """Store the batch's events, advance event-time progress, emit newly closed ticks."""
-    spark = batch.sparkSession
-    t = epoch_seconds(F.col("dropoff_ts"))
-    events = dropoff_events(batch, keep=()).select(
-        "driver", t.alias("t"), exact(F.col("distance")).alias("d"), ts_text(F.col("dropoff_ts"), 10).alias("dropoff_day")
-    ).persist()
-    try:
-        write_batch(events, f"{state_dir}/events", batch_id, ("dropoff_day",))
-
-        # Progress is carried from batch to batch, so only the previous batch's row is read.
-        earlier = read_rows(spark, f"{state_dir}/progress/batch_id={batch_id - 1}", PROGRESS_SCHEMA).first()
-        before = earlier["max_t"] if earlier else None
-        seen = events.agg(F.max("t").alias("max_t"), F.min("t").alias("min_t"))
-        progress = seen.select(F.greatest("max_t", F.lit(before).cast("bigint")).alias("max_t"), "min_t")
-        write_batch(progress, f"{state_dir}/progress", batch_id)
-        now = progress.first()
-        if now["max_t"] is None:
-            return
-        limit = now["max_t"] - lateness_s
-        lower = now["min_t"] if before is None else before - lateness_s
-        first_tick = lower - lower % step_s + step_s
-        last_tick = limit - limit % step_s
-        if first_tick > last_tick:
-            return
-        widest = max(hours) * 3600
-        lo_day = _day_text(first_tick - widest)
-        hi_day = _day_text(last_tick)
-        window_events = (
-            read_rows(spark, f"{state_dir}/events", LEADER_EVENT_SCHEMA)
-            .where((F.col("batch_id") <= batch_id) & F.col("dropoff_day").between(lo_day, hi_day))
-            .where((F.col("t") > first_tick - widest) & (F.col("t") < last_tick))
-            .select("driver", "t", "d")
-        )
-        rows = leaders_on_grid(window_events, first_tick, last_tick, step_s, hours)
-        write_batch(rows, f"{state_dir}/leaders", batch_id)
-    finally:
-        events.unpersist()
+    final = _advance(batch, batch_id, state_dir, lateness_s)
+    if final is None:
+        return
+    first_tick = final[0] - final[0] % step_s + step_s
+    last_tick = final[1] - final[1] % step_s
+    if first_tick <= last_tick:
+        events = _events_between(batch.sparkSession, state_dir, batch_id, first_tick - max(hours) * 3600, last_tick)
+        write_batch(leaders_on_grid(events, first_tick, last_tick, step_s, hours), f"{state_dir}/leaders", batch_id)
 
 
 def _day_text(epoch_s: int) -> str:
@@ -173,6 +182,48 @@ def emitted_leaders(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_rows(spark, f"{state_dir}/leaders", LEADER_SCHEMA)
 
 
+# --- silent drivers -------------------------------------------------------------
+
+def process_silence_batch(batch: DataFrame, batch_id: int, state_dir: str, silence_s: int, lateness_s: int) -> None:
+    """Store the batch's events and raise the alerts whose silence has become final."""
+    final = _advance(batch, batch_id, state_dir, lateness_s)
+    if final is None or final[0] >= final[1]:
+        return
+    after, until = final
+    events = _events_between(batch.sparkSession, state_dir, batch_id, after - silence_s, until)
+    moments = events.select("driver", "t").distinct()
+    heard_again = F.lead("t").over(Window.partitionBy("driver").orderBy("t"))
+    due = F.col("t") + silence_s
+    silent = moments.withColumn("next", heard_again).where(
+        (due > after) & (due <= until) & (F.col("next").isNull() | (F.col("next") >= due))
+    )
+    alerts = silent.select("driver", from_epoch_seconds(F.col("t")).alias("last_dropoff_ts"), from_epoch_seconds(due).alias("alert_ts"))
+    write_batch(alerts, f"{state_dir}/alerts", batch_id)
+
+
+def start_silence_alerts(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str,
+    checkpoint_dir: str,
+    silence_s: int = 4 * 3600,
+    lateness_s: int = 7200,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Raise one alert each time a driver has reported no drop-off for ``silence_s`` seconds of event time."""
+    stream = _feed_stream(spark, source_dir, files_per_batch)
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        process_silence_batch(df, batch_id, state_dir, silence_s, lateness_s)
+
+    return _start(stream, checkpoint_dir, each_batch, available_now)
+
+
+def raised_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_rows(spark, f"{state_dir}/alerts", ALERT_SCHEMA)
+
+
 # Expected-result SQL (DuckDB dialect): the landed events table after the feed is read.
 INGEST_DROPOFF_FEED_SQL = r"""SELECT seq, arrival_ts,
   try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') AS dropoff_ts, driver, vehicle, trip_distance AS distance
@@ -180,3 +231,9 @@ FROM dropoff_feed
 WHERE driver IS NOT NULL AND trip_distance IS NOT NULL AND isfinite(trip_distance)
   AND regexp_matches(dropoff_datetime_s, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
   AND try_strptime(dropoff_datetime_s, '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
+
+SILENT_DRIVERS_SQL = f"""WITH ev AS (SELECT DISTINCT driver, dropoff_ts FROM ({DROPOFF_EVENTS_SQL})),
+heard AS (SELECT *, lead(dropoff_ts) OVER (PARTITION BY driver ORDER BY dropoff_ts) AS again FROM ev)
+SELECT driver, dropoff_ts AS last_dropoff_ts, dropoff_ts + INTERVAL 4 HOUR AS alert_ts FROM heard
+WHERE dropoff_ts + INTERVAL 6 HOUR <= (SELECT max(dropoff_ts) FROM ev)
+  AND (again IS NULL OR again >= dropoff_ts + INTERVAL 4 HOUR)"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, speeds, traffic
+from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, movements, speeds, traffic
 from fleetpulse.plans import batch_reports, merge, realtime, requests
 from fleetpulse.plans import traffic_statistics as statistics
 from fleetpulse.sources import csv_lines, report_files, trip_files
@@ -65,6 +65,10 @@ CASES = {
     "realtime_leader_board": (jobs.realtime_leader_board, realtime.REALTIME_LEADER_BOARD_SQL),
     "write_report": (jobs.write_report, report_files.WRITE_REPORT_SQL),
     "traffic_statistics": (jobs.traffic_statistics, statistics.TRAFFIC_STATISTICS_SQL),
+    "driver_shifts": (jobs.driver_shifts, movements.DRIVER_SHIFTS_SQL),
+    "waits_after_dropoff": (jobs.waits_after_dropoff, movements.WAITS_AFTER_DROPOFF_SQL),
+    "last_known_places": (jobs.last_known_places, movements.LAST_KNOWN_PLACES_SQL),
+    "earnings_cube": (jobs.earnings_cube, earnings.EARNINGS_CUBE_SQL),
     "run_batch_reports": (jobs.run_batch_reports, batch_reports.RUN_BATCH_REPORTS_SQL),
 }
 

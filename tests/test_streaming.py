@@ -180,3 +180,18 @@ def test_an_early_date_loses_no_leaders(spark, scratch_dir, early):
     assert want.count() > 500
     assert _rounded(got.where("as_of >= '2013-01-01'").collect()) == _rounded(want.collect())
     assert got.where("as_of < '2013-01-01'").select("driver").distinct().collect() == [("a",)]
+
+
+def test_each_silence_raises_one_alert(spark, scratch_dir):
+    # Made-up feed: minutes after midnight at which drivers report; "quiet" is never heard of again.
+    reports = {"busy": range(0, 1200, 60), "pausing": (0, 10, 249, 250, 490, 491, 1000), "quiet": (5, 5), "late": (1100,)}
+    rows = [(m, d) for d, minutes in reports.items() for m in minutes]
+    rows = [(i, m, d, f"2013-01-01 {m // 60:02d}:{m % 60:02d}:00", 1.0) for i, (m, d) in enumerate(sorted(rows))]
+    src, state, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
+    for i, part in enumerate((rows[:9], rows[9:20], rows[20:])):
+        feed_frame(spark, part).coalesce(1).write.parquet(f"{src}/{i}")
+        feed_stream.start_silence_alerts(spark, f"{src}/*", state, ckpt).awaitTermination()
+    got = sorted((r.driver, r.last_dropoff_ts.hour * 60 + r.last_dropoff_ts.minute, (r.alert_ts - r.last_dropoff_ts).seconds)
+                 for r in feed_stream.raised_alerts(spark, state).collect())
+    # 250 to 490 minutes is four hours to the second; the silence after 1000 is not final yet.
+    assert got == [("pausing", 250, 14400), ("pausing", 491, 14400), ("quiet", 5, 14400)]
