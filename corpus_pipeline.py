@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps.
 ``run`` writes the result of each stage as Parquet and gives it to the next.
+
+Filters name the documents they reject by id, so a document without an id passes
+them; rows that share an id are kept or dropped together. Other columns are kept as they are.
 """
 
 from __future__ import annotations
@@ -39,9 +42,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    taken = mix_sources(spark, docs).where("times > 0").select("doc_id", "times").distinct()
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select(docs.columns)
+    taken = mix_sources(spark, docs).where("times > 0").select(
+        F.col("doc_id").alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("times").alias("_taken_times")
+    ).distinct()
+    same = docs["doc_id"].eqNullSafe(taken["_taken_id"]) & docs["source"].eqNullSafe(taken["_taken_source"])
+    copies = F.explode(F.sequence(F.lit(1), F.col("_taken_times"))).alias("_taken_copy")
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], copies).drop("_taken_copy")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

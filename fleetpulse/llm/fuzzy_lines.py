@@ -5,12 +5,11 @@ SimHash has 64 bits; each bit is the majority of that bit over the hashes of its
 words, so lines with nearly the same words differ in few bits. Where words are very
 long, as in scripts without spaces, single characters stand in for words.
 
-Lines meet if their hashes agree in two of BLOCKS blocks, or if they start or end
-with the same half, which a change in the other half leaves alone however many bits
-it flips. Lines of a half that more than CROWD lines share must also agree in one of
-PARTS parts of their hashes. Pairs that meet are confirmed if no more than a tenth of
-the longer line has to be edited. Everything runs as column expressions, joins and
-aggregations.
+Lines meet if their hashes agree in two of BLOCKS blocks. A few edits can flip many bits
+of a short line's hash, so lines also meet if all but one of their PARTS parts are equal,
+which a change in the remaining part leaves alone. Pairs that meet are confirmed if no
+more than a tenth of the longer line has to be edited. Everything runs as column
+expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -21,17 +20,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.linking import cross_pairs, linked_groups
+from fleetpulse.llm.linking import linked_groups
 from fleetpulse.llm.text_rows import plain
 from fleetpulse.session import ensure_checkpoint_dir
 
-# Lines a few edits apart seldom differ in more bits, unrelated ones in about 32.
-BITS = 16
 BLOCKS = 4
-CROWD = 1_000
-PARTS, PART_BITS = 6, 10
+PARTS = 4
 LONG_WORDS = 12
-HALVES = ["start", "shorter_start", "end", "shorter_end"]
+FEW_WORDS = 2 * PARTS
 BROADCAST_LINES = 1_000_000
 # Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
 # too few words to fill a lane.
@@ -50,30 +46,52 @@ def words_of(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\s\p{Punct}]+"), "")
 
 
-def halves_of(units: str) -> list[Column]:
-    """Hashes of the first and last halves; null if empty. With both roundings, lists whose lengths differ by one share a length."""
-    n = F.size(units)
-    lengths = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    starts = [F.when(k > 0, F.xxhash64(F.lit("start"), F.slice(units, F.lit(1), k))) for k in lengths]
-    ends = [F.when(k > 0, F.xxhash64(F.lit("end"), F.slice(units, n - k + 1, k))) for k in lengths]
-    return [half.alias(name) for half, name in zip([*starts, *ends], HALVES)]
+def all_but_one_part(words: str) -> Column:
+    """Hashes of a line without its first, second, ... part. Lines of few or very long words are parted by letters.
+
+    The parts are also laid as if the line were one unit shorter, so that lines whose lengths differ by one can meet.
+    """
+    letters = F.length(F.concat_ws("", words))
+    single = (F.size(words) < FEW_WORDS) | (letters > LONG_WORDS * F.size(words))
+    units = F.when(single, F.split(F.concat_ws(" ", words), "")).otherwise(F.col(words))
+
+    def keys(units: Column) -> Column:
+        n, found = F.size(units), []
+        for part in range(PARTS):
+            for length in (n, n - 1):
+                before = F.floor(length * part / PARTS).cast("int")
+                after = F.floor(length * (PARTS - 1 - part) / PARTS).cast("int")
+                kept = [F.slice(units, F.lit(1), before), F.slice(units, n - after + 1, after)]
+                found.append(F.xxhash64(F.lit(part), before, *kept))
+        return F.array_distinct(F.array(*found))
+
+    # The units are listed once and then used by name.
+    return F.flatten(F.transform(F.array(units), keys))
+
+
+def middles(one: str, other: str) -> list[Column]:
+    """Both texts without the words they share at their start and end: as many edits apart, but soon compared."""
+    a, b = F.split(one, " "), F.split(other, " ")
+    for _ in range(2):  # cut the start off, turn round, and once more
+        first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+        a, b = (F.reverse(F.slice(x, first, F.greatest(F.size(x) - first + 1, F.lit(0)))) for x in (a, b))
+    return [F.concat_ws(" ", a), F.concat_ws(" ", b)]
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words), ``bits`` and HALVES of lines with a word."""
+    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words), ``bits`` and ``parts`` of lines with a word."""
     # The id is computed before the words are listed, once per line. Lines without words are
     # left out at the end: a filter here would split every line a second time.
     named = lines.select("doc_id", "line_no", words_of("line").alias("words")).withColumn("id", F.xxhash64("words"))
     letters = F.concat_ws("", "words")
     units = F.when(F.length(letters) > LONG_WORDS * F.size("words"), F.split(letters, "")).otherwise(F.col("words"))
     named = named.select("doc_id", "line_no", "id", units.alias("units"))
-    named = named.select("doc_id", "line_no", "id", "units", *halves_of("units"))
-    words = named.select("doc_id", "line_no", "id", *HALVES, F.explode_outer("units").alias("word")).withColumn(
+    words = named.select("doc_id", "line_no", "id", F.explode_outer("units").alias("word")).withColumn(
         "hash", F.when(F.col("word").isNotNull(), F.xxhash64("word"))
     )
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = words.groupBy("doc_id", "line_no").agg(
-        F.count("word").alias("n"), *[F.first(c).alias(c) for c in ("id", *HALVES)],
+        F.count("word").alias("n"), F.first("id").alias("id"),
         *[F.sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
     # Sum s holds in lane k the count of bit s + 31 k. With each lane's top bit set, taking
@@ -86,7 +104,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
     majority = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    return counted.where("n > 0").select("doc_id", "line_no", "id", majority.alias("bits"), *HALVES)
+    return counted.where("n > 0").select("doc_id", "line_no", "id", majority.alias("bits"))
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,55 +120,36 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     hashed = simhashes(lines).checkpoint()
     place = F.xxhash64("doc_id", "line_no")
     distinct = hashed.groupBy("id").agg(
-        *[F.first(c).alias(c) for c in ("bits", *HALVES)], F.min(place).alias("place"), F.count("*").alias("weight")
+        F.first("bits").alias("bits"), F.min(place).alias("place"), F.count("*").alias("weight")
     )
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
-    none = F.lit(None).cast("long")
-    keys = F.array(
-        *[F.struct(F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]).alias("key"), none.alias("bits"))
-          for a, b in combinations(range(BLOCKS), 2)],
-        *[F.struct(F.col(half).alias("key"), F.col("bits").alias("bits")) for half in HALVES],
+    blocks = F.array(*[F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), 2)])
+    # A line under ten letters may only differ from a longer one, and from that by a letter.
+    parted = lines.select(words_of("line").alias("words")).where(F.length(F.concat_ws(" ", "words")) >= 9).select(
+        F.xxhash64("words").alias("id"), F.explode(all_but_one_part("words")).alias("key")
     )
-    posts = distinct.select("id", F.explode(F.array_distinct(keys)).alias("post")).select("id", "post.*")
-    posts = posts.where("key is not null").repartition("key")
-    met = posts.groupBy("key").agg(
-        F.min("id").alias("one"), F.max("id").alias("other"), F.count("*").alias("n")
-    ).where("one <> other").select("key", "n")
-    parts = F.array(*[
-        F.xxhash64("key", F.lit(p), F.shiftrightunsigned("bits", p * PART_BITS).bitwiseAND(F.lit((1 << PART_BITS) - 1)))
-        for p in range(PARTS)
-    ])
-    crowded = (F.col("n") > CROWD) & F.col("bits").isNotNull()
-    posts = posts.join(met, "key").select(
-        "id", F.explode(F.when(crowded, parts).otherwise(F.array("key"))).alias("key")
-    ).checkpoint()
+    posts = distinct.select("id", F.explode(blocks).alias("key")).unionByName(parted).distinct().checkpoint()
+    met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("key")
+    posts = posts.join(met, "key").checkpoint()
     involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()
     # One place to read each line from. Up to BROADCAST_LINES of them go to every task; a longer
     # list is joined by shuffling.
-    places = involved.select("place", "id", "bits", "weight")
+    places = involved.select("place", "id", "weight")
     if involved.count() <= BROADCAST_LINES:
         places = F.broadcast(places)
     known = lines.withColumn("place", place).join(places, "place").select(
-        "id", "bits", "weight", F.concat_ws(" ", words_of("line")).alias("line")
+        "id", "weight", F.concat_ws(" ", words_of("line")).alias("line")
     ).dropDuplicates(["id"]).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        one = known.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"), F.col("line").alias("line_a"))
-        other = known.select(F.col("id").alias("b"), F.col("bits").alias("bits_b"), F.col("line").alias("line_b"))
-        allowed = "cast(greatest(length(line_a), length(line_b)) div 10 as int)"
-        return (
-            pairs.join(one, "a").join(other, "b")
-            .where(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= BITS)
-            .where(f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
-        )
-
-    def undecided(ids: DataFrame) -> DataFrame:
-        placed = posts.join(ids, "id").join(known.select("id", "bits"), "id")
-        close = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= BITS
-        return cross_pairs(placed.select("key", "id", "root", "bits"), lambda pairs: pairs.where(close))
-
-    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm, undecided)
+        one = known.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
+        other = known.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
+        allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int").alias("allowed")
+        compared = pairs.join(one, "a").join(other, "b").select("a", "b", allowed, F.array(*middles("line_a", "line_b")).alias("rest"))
+        return compared.where("levenshtein(rest[0], rest[1], allowed) >= 0").select("a", "b")
+
+    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm)
     placed = hashed.join(roots, "id", "left").select("doc_id", "line_no", F.coalesce("root", "id").alias("group_id"))
     firsts = placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     return placed.join(firsts, "group_id").select(

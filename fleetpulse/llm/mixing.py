@@ -78,10 +78,12 @@ def thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
         width = min(LEVEL_BITS, bits)
         inside = docs.join(state, "number").where(F.shiftright("point", bits) == F.col("prefix"))
         bits -= width
-        histogram = inside.groupBy("number", F.shiftright("point", bits).alias("bucket")).agg(
+        # Source and bucket as one key: documents are added up before they are dealt out, not gathered by source.
+        cell = F.struct("number", F.shiftright("point", bits).alias("bucket")).alias("cell")
+        histogram = inside.groupBy(cell).agg(
             F.sum("size").alias("size"), F.min("point").alias("first"), F.max("point").alias("last"),
             F.first("budget").alias("budget"),
-        )
+        ).select("cell.*", "size", "first", "last", "budget")
         upwards = Window.partitionBy("number").orderBy("bucket")
         up_to = F.sum("size").over(upwards)
         found = (

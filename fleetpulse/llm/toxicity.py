@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.text_rows import plain, utf8
 
 FIT_ROWS = 20_000
-MAX_TERMS = 5_000
 LEAST_TEXTS = 5
 LEAST_ODDS = 30.0
 SHORTEST_STEM = 3
@@ -171,7 +170,7 @@ def choose_terms(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) ->
                 break
             term = best
         chosen.append(term)
-    return sorted(sorted(chosen, key=lambda t: (-marked[t], t))[:MAX_TERMS])
+    return sorted(chosen)
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +296,7 @@ def score_toxicity(
     terms, weights, coefficients = fit_model(
         spark, rows, plain(labels, doc_id=F.col(doc_id), label=F.col(label)), fit_rows
     )
-    # At most MAX_TERMS terms and two weights for each.
+    # No more terms than the bounded sample has words, and two weights for each.
     model = spark.sparkContext.broadcast((terms, weights, coefficients))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -204,6 +204,31 @@ def test_fuzzy_lines_link_edited_lines(spark):
     assert len({group[0, i] for i in range(400)}) == 400
 
 
+def test_fuzzy_lines_equal_comparing_all_pairs(spark):
+    # Lines and typing errors are made up for this test: 1 to 10 words, and a crowd that shares its first half.
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def word(least):
+        return "".join(rng.choices(letters, k=rng.randint(least, 12)))
+
+    kinds = {n: [" ".join(word(10 if n == 1 else 5) for _ in range(n)) for _ in range(100)] for n in range(1, 11)}
+    shared = " ".join(word(5) for _ in range(6))
+    kinds["crowd"] = [f"{shared} {' '.join(word(5) for _ in range(6))}" for _ in range(1300)]
+    lines = [line for found in kinds.values() for line in found]
+    edited = []
+    for line in lines:
+        at = rng.choice([i for i, c in enumerate(line) if c != " "])
+        edited.append(line[:at] + rng.choice(["", "q", "q" + line[at]]) + line[at + 1 :])
+    got = fuzzy_lines.duplicate_lines(spark, frame(spark, ["\n".join(lines), "\n".join(edited)])).collect()
+    group = {(r.doc_id, r.line_no): r.group_id for r in got}
+    at = 0
+    for kind, found in kinds.items():
+        assert sum(group[0, i] == group[1, i] for i in range(at, at + len(found))) >= 0.95 * len(found), kind
+        at += len(found)
+    assert len({group[0, i] for i in range(at)}) == at
+
+
 def test_lexicon_finds_what_edit_distance_allows():
     terms = ["grumble\n", "snort\n", "blorp"]
     lexicon = toxicity.Lexicon(terms)
