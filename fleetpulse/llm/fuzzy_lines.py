@@ -27,6 +27,7 @@ from fleetpulse.session import ensure_checkpoint_dir
 BLOCKS = 4
 PARTS = 4
 LONG_WORDS = 12
+LONG_LINE = 2_000
 FEW_WORDS = 2 * PARTS
 BROADCAST_LINES = 1_000_000
 # Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
@@ -146,7 +147,10 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
         one = known.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
         other = known.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
         allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int").alias("allowed")
-        compared = pairs.join(one, "a").join(other, "b").select("a", "b", allowed, F.array(*middles("line_a", "line_b")).alias("rest"))
+        # The comparison takes time with the square of the length, so long lines are shortened first.
+        long = F.greatest(F.length("line_a"), F.length("line_b")) > LONG_LINE
+        rest = F.when(long, F.array(*middles("line_a", "line_b"))).otherwise(F.array("line_a", "line_b"))
+        compared = pairs.join(one, "a").join(other, "b").select("a", "b", allowed, rest.alias("rest"))
         return compared.where("levenshtein(rest[0], rest[1], allowed) >= 0").select("a", "b")
 
     roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm)
