@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, movements, speeds, traffic
+from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, movements, outliers, speeds, traffic
 from .session import new_run_dir, read_table
 from .plans import batch_reports, corrections, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
@@ -440,3 +440,16 @@ def earnings_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Takings by payment type, pickup area and day at every level."""
     places = ("payment_type", *fleet.COORDINATES[:2])
     return earnings.earnings_cube(cleaning.clean_trips_with(_raw(spark, tables_dir), places))
+
+
+# --- outliers ---------------------------------------------------------------------------
+
+def unusual_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half hours in which traffic was far slower or faster than usual for that weekday and time."""
+    return outliers.unusual_traffic(average_speeds(spark, tables_dir))
+
+
+def hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop-off areas and days scored by how far they and their neighbours exceed the average."""
+    typed = cleaning.normalize_trips(_raw(spark, tables_dir), keep=fleet.COORDINATES)
+    return outliers.hot_spots(typed.where(cleaning.is_valid_trip()))
