@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, drivers, earnings, feed, fleet, leaders, movements, outliers, speeds, traffic
+from .operators import approx, cleaning, drivers, earnings, feed, fleet, flow, leaders, movements, outliers, speeds, traffic
 from .session import new_run_dir, read_table
 from .plans import batch_reports, corrections, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
@@ -453,3 +453,8 @@ def hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop-off areas and days scored by how far they and their neighbours exceed the average."""
     typed = cleaning.normalize_trips(_raw(spark, tables_dir), keep=fleet.COORDINATES)
     return outliers.hot_spots(typed.where(cleaning.is_valid_trip()))
+
+
+def area_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with the share of time that vehicles following the trips would spend there, to place taxi stands."""
+    return flow.area_importance(trips_between_areas(spark, tables_dir))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import cleaning, fleet, movements
+from fleetpulse.operators import cleaning, fleet, flow, movements
 from fleetpulse.operators.medians import exact_medians
 from fleetpulse.plans import corrections, merge
 from trip_rows import raw_frame, trip
@@ -75,3 +76,20 @@ def test_corrections_turn_the_old_reports_into_the_new(spark):
     assert {k: v for k, v in before.items() if v != (None, None)} == after
     again = merge.merge_clean_trips(merged, raw_frame(spark, new))
     assert corrections.report_corrections(merged, again).count() == 0
+
+
+def test_importance_solves_the_flow_equation(spark):
+    rng = random.Random(4)
+    # Area 9 is only ever reached, area 8 only ever left.
+    flows = {(u, v): rng.randint(1, 9) for u in range(9) for v in [*range(8), 9] if rng.random() < 0.4} | {(8, 0): 2, (0, 9): 5}
+    rows = spark.createDataFrame([(u, 0, v, 0, n) for (u, v), n in flows.items()], "from_lon int, from_lat int, to_lon int, to_lat int, trips long")
+    moves = np.full((10, 10), 0.1)
+    for u in range(10):
+        leaving = sum(n for (a, _), n in flows.items() if a == u)
+        if leaving:
+            moves[u] = [flows.get((u, v), 0) / leaving for v in range(10)]
+    want = np.linalg.solve(np.eye(10) - 0.85 * moves.T, np.full(10, 0.015))
+    got = {r.lon: r for r in flow.area_importance(rows).collect()}
+    assert [got[v].importance for v in range(10)] == [pytest.approx(x, rel=1e-4) for x in want]
+    assert (got[9].trips_from, got[8].trips_to) == (0, 0)
+    assert flow.area_importance(rows.limit(0)).count() == 0
