@@ -29,7 +29,6 @@ PARTS = 4
 LONG_WORDS = 12
 LONG_LINE = 2_000
 FEW_WORDS = 2 * PARTS
-BROADCAST_LINES = 1_000_000
 # Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
 # too few words to fill a lane.
 LANES, LANE_BITS = 2, 31
@@ -37,37 +36,48 @@ SUMS = 64 - LANE_BITS * (LANES - 1)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``line_no`` from 0 and ``line`` for every line of the texts."""
-    split = plain(docs, doc_id=F.col(doc_id), lines=F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
-    return split.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+    """``doc_id``, ``line_no`` from 0, ``id`` and ``line`` of every line with a word.
 
+    The line is what it is compared by: its lower-case words with one space between them. The id is its hash.
+    """
+    # Whole texts are normalised at once, as a pattern is slow to apply line by line.
+    lower = F.lower(F.coalesce(F.col(text), F.lit("")))
+    split = F.split(F.regexp_replace(lower, r"[\s\p{Punct}&&[^\n]]+", " "), "\n")
+    rows = plain(docs, doc_id=F.col(doc_id), lines=split).select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+    rows = rows.select("doc_id", "line_no", F.trim("line").alias("line")).where("line <> ''")
+    return rows.select("doc_id", "line_no", F.xxhash64("line").alias("id"), "line")
+
+
+def letters_of(line: str) -> Column:
+    return F.replace(F.col(line), F.lit(" "), F.lit(""))
 
-def words_of(line: str) -> Column:
-    """What stands between white space and ASCII punctuation, in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[\s\p{Punct}]+"), "")
 
+def word_count(line: str) -> Column:
+    return F.length(line) - F.length(letters_of(line)) + 1
 
-def all_but_one_part(words: str) -> Column:
+
+def all_but_one_part(line: str) -> Column:
     """Hashes of a line without its first, second, ... part. Lines of few or very long words are parted by letters.
 
     The parts are also laid as if the line were one unit shorter, so that lines whose lengths differ by one can meet.
     """
-    letters = F.length(F.concat_ws("", words))
-    single = (F.size(words) < FEW_WORDS) | (letters > LONG_WORDS * F.size(words))
-    units = F.when(single, F.split(F.concat_ws(" ", words), "")).otherwise(F.col(words))
+    words = word_count(line)
+    by_letters = (words < FEW_WORDS) | (F.length(letters_of(line)) > LONG_WORDS * words)
+    units = F.when(by_letters, F.length(line)).otherwise(words)
+    keys = []
+    for part in range(PARTS):
+        for length in (units, units - 1):
+            before = F.floor(length * part / PARTS).cast("int")
+            after = F.floor(length * (PARTS - 1 - part) / PARTS).cast("int")
+            start = F.when(by_letters, F.left(F.col(line), before)).otherwise(_words(line, before))
+            end = F.when(by_letters, F.right(F.col(line), after)).otherwise(_words(line, -after))
+            keys.append(F.xxhash64(F.lit(part), before, start, end))
+    return F.array_distinct(F.array(*keys))
 
-    def keys(units: Column) -> Column:
-        n, found = F.size(units), []
-        for part in range(PARTS):
-            for length in (n, n - 1):
-                before = F.floor(length * part / PARTS).cast("int")
-                after = F.floor(length * (PARTS - 1 - part) / PARTS).cast("int")
-                kept = [F.slice(units, F.lit(1), before), F.slice(units, n - after + 1, after)]
-                found.append(F.xxhash64(F.lit(part), before, *kept))
-        return F.array_distinct(F.array(*found))
 
-    # The units are listed once and then used by name.
-    return F.flatten(F.transform(F.array(units), keys))
+def _words(line: str, count: Column) -> Column:
+    """The first ``count`` words, or the last ones if it is negative."""
+    return F.call_function("substring_index", F.col(line), F.lit(" "), count)
 
 
 def middles(one: str, other: str) -> list[Column]:
@@ -80,19 +90,13 @@ def middles(one: str, other: str) -> list[Column]:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``id`` (a hash of the line's words), ``bits`` and ``parts`` of lines with a word."""
-    # The id is computed before the words are listed, once per line. Lines without words are
-    # left out at the end: a filter here would split every line a second time.
-    named = lines.select("doc_id", "line_no", words_of("line").alias("words")).withColumn("id", F.xxhash64("words"))
-    letters = F.concat_ws("", "words")
-    units = F.when(F.length(letters) > LONG_WORDS * F.size("words"), F.split(letters, "")).otherwise(F.col("words"))
-    named = named.select("doc_id", "line_no", "id", units.alias("units"))
-    words = named.select("doc_id", "line_no", "id", F.explode_outer("units").alias("word")).withColumn(
-        "hash", F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-    )
+    """``id``, ``weight`` and ``bits`` (the SimHash) of lines with an ``id`` each."""
+    letters = letters_of("line")
+    units = F.when(F.length(letters) > LONG_WORDS * word_count("line"), F.split(letters, "")).otherwise(F.split("line", " "))
+    hashes = lines.select("id", "weight", F.explode(units).alias("word")).select("id", "weight", F.xxhash64("word").alias("hash"))
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
-    counted = words.groupBy("doc_id", "line_no").agg(
-        F.count("word").alias("n"), F.first("id").alias("id"),
+    counted = hashes.groupBy("id", "weight").agg(
+        F.count("*").alias("n"),
         *[F.sum(F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(ones))).alias(f"sum_{s}") for s in range(SUMS)],
     )
     # Sum s holds in lane k the count of bit s + 31 k. With each lane's top bit set, taking
@@ -105,7 +109,22 @@ def simhashes(lines: DataFrame) -> DataFrame:
         majority = (twice.bitwiseOR(F.lit(tops)) - less).bitwiseAND(F.lit(tops))
         bits.append(F.shiftleft(F.shiftrightunsigned(majority, LANE_BITS - 1), s))
     majority = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    return counted.where("n > 0").select("doc_id", "line_no", "id", majority.alias("bits"))
+    return counted.select("id", "weight", majority.alias("bits"))
+
+
+def meeting_lines(distinct: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``weight`` for every key that at least two of the distinct lines share."""
+    width = 64 // BLOCKS
+    block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
+    blocks = F.array(*[F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), 2)])
+    # A line under ten letters may only differ from a longer one, and from that by a letter.
+    parted = distinct.where(F.length("line") >= 9).select(F.explode(all_but_one_part("line")).alias("key"), "id", "weight")
+    hashed = simhashes(distinct).select(F.explode(blocks).alias("key"), "id", "weight")
+    # Most keys belong to one line only. Laid out by key once, the posts serve both to find the shared keys and to
+    # pick their lines. Each line is listed once under a key and has many keys, so no key holds a large share.
+    posts = parted.unionByName(hashed).repartition("key")
+    shared = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
+    return posts.join(shared.select("key"), "key")
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,49 +132,33 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
 
     Lines of one group are equal or nearly equal, directly or through others; only
     the first, by document and line number, is kept. Other lines, and null or empty
-    texts, are not listed. If rows repeat an id, their lines with equal numbers
-    count as one line each. An empty table gives no rows.
+    texts, are not listed. Rows that repeat an id are listed one by one; where they
+    share the first place of a group, each of them is kept. An empty table gives no rows.
     """
     ensure_checkpoint_dir(spark)
     lines = lines_of(docs, doc_id, text)
-    hashed = simhashes(lines).checkpoint()
-    place = F.xxhash64("doc_id", "line_no")
-    distinct = hashed.groupBy("id").agg(
-        F.first("bits").alias("bits"), F.min(place).alias("place"), F.count("*").alias("weight")
-    )
-    width = 64 // BLOCKS
-    block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
-    blocks = F.array(*[F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), 2)])
-    # A line under ten letters may only differ from a longer one, and from that by a letter.
-    parted = lines.select(words_of("line").alias("words")).where(F.length(F.concat_ws(" ", "words")) >= 9).select(
-        F.xxhash64("words").alias("id"), F.explode(all_but_one_part("words")).alias("key")
-    )
-    posts = distinct.select("id", F.explode(blocks).alias("key")).unionByName(parted).distinct().checkpoint()
-    met = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other").select("key")
-    posts = posts.join(met, "key").checkpoint()
-    involved = distinct.join(posts.select("id").distinct(), "id", "left_semi").checkpoint()
-    # One place to read each line from. Up to BROADCAST_LINES of them go to every task; a longer
-    # list is joined by shuffling.
-    places = involved.select("place", "id", "weight")
-    if involved.count() <= BROADCAST_LINES:
-        places = F.broadcast(places)
-    known = lines.withColumn("place", place).join(places, "place").select(
-        "id", "weight", F.concat_ws(" ", words_of("line")).alias("line")
-    ).dropDuplicates(["id"]).checkpoint()
+    distinct = lines.groupBy("id").agg(F.first("line").alias("line"), F.count("*").alias("weight"))
+    posts = meeting_lines(distinct).checkpoint()
+    involved = posts.select("id").distinct()
+    known = lines.select("id", "line").join(involved, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
         one = known.select(F.col("id").alias("a"), F.col("line").alias("line_a"))
         other = known.select(F.col("id").alias("b"), F.col("line").alias("line_b"))
         allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) / 10).cast("int").alias("allowed")
-        # The comparison takes time with the square of the length, so long lines are shortened first.
+        # Lengths alone rule out many pairs. The comparison takes time with the square of the length, so long lines
+        # are shortened first.
         long = F.greatest(F.length("line_a"), F.length("line_b")) > LONG_LINE
         rest = F.when(long, F.array(*middles("line_a", "line_b"))).otherwise(F.array("line_a", "line_b"))
         compared = pairs.join(one, "a").join(other, "b").select("a", "b", allowed, rest.alias("rest"))
-        return compared.where("levenshtein(rest[0], rest[1], allowed) >= 0").select("a", "b")
-
-    roots = linked_groups(posts.join(known.select("id", "weight"), "id"), confirm)
-    placed = hashed.join(roots, "id", "left").select("doc_id", "line_no", F.coalesce("root", "id").alias("group_id"))
-    firsts = placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    return placed.join(firsts, "group_id").select(
+        near = compared.where("abs(length(rest[0]) - length(rest[1])) <= allowed")
+        return near.where("levenshtein(rest[0], rest[1], allowed) >= 0").select("a", "b")
+
+    roots = linked_groups(posts, confirm)
+    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    grouped = places.join(roots, "id", "left").select("id", "first", F.coalesce("root", "id").alias("group_id"))
+    firsts = grouped.groupBy("group_id").agg(F.min("first").alias("first"))
+    groups = grouped.select("id", "group_id").join(firsts, "group_id")
+    return lines.select("doc_id", "line_no", "id").join(groups, "id").select(
         "doc_id", "line_no", "group_id", (F.struct("doc_id", "line_no") == F.col("first")).alias("kept")
     )

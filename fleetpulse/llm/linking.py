@@ -94,9 +94,9 @@ def linked_groups(
     greatest under a key becomes its hub). ``confirm`` takes pairs (a, b) and
     returns those that are links. ``undecided`` may replace step 2's search: it
     takes the open ids with their roots and returns the pairs still to compare,
-    which must hold every link between different roots.
+    which must hold every link between different roots. ``posts`` are read several
+    times, so they should come from a checkpoint.
     """
-    posts = posts.checkpoint()
     hubs = posts.groupBy("key").agg(
         F.max(F.struct("weight", "id")).getField("id").alias("hub"), F.count("*").alias("n")
     ).where("n > 1").select("key", "hub")

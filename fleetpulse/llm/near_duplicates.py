@@ -197,7 +197,7 @@ def near_duplicate_groups(
     def undecided(ids: DataFrame) -> DataFrame:
         return pairs_by_full_sets(texts.join(ids, "id").select("id", "root", "text"), percent)
 
-    roots = linked_groups(posts, confirm, undecided)
+    roots = linked_groups(posts.checkpoint(), confirm, undecided)
     return members.join(roots, "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "id").alias("component_id")
     )
