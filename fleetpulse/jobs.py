@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, cleaning, drivers, earnings, feed, fleet, flow, leaders, movements, outliers, speeds, traffic
+from .operators import approx, cleaning, drivers, earnings, feed, fleet, flow, leaders, movements, outliers, sharing, speeds, traffic
 from .session import new_run_dir, read_table
 from .plans import batch_reports, corrections, landing, merge, realtime, requests
 from .plans import traffic_statistics as stats_plan
@@ -430,6 +430,11 @@ def waits_after_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movements.waits_after_dropoff(cleaning.clean_trips_with(_raw(spark, tables_dir), fleet.COORDINATES))
 
 
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that could have shared a ride with another, to judge what ride sharing would save."""
+    return sharing.shareable_trips(cleaning.clean_trips_with(_raw(spark, tables_dir), fleet.COORDINATES))
+
+
 def last_known_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the vehicle of each live drop-off was last recorded."""
     events = leaders.dropoff_events(read_table(spark, tables_dir, "dropoff_feed"), keep=("seq", "vehicle"))

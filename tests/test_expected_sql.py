@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, movements, outliers, speeds, traffic
+from fleetpulse.operators import cleaning, drivers, earnings, feed, leaders, movements, outliers, sharing, speeds, traffic
 from fleetpulse.plans import batch_reports, merge, realtime, requests
 from fleetpulse.plans import traffic_statistics as statistics
 from fleetpulse.sources import csv_lines, report_files, trip_files
@@ -68,6 +68,7 @@ CASES = {
     "driver_shifts": (jobs.driver_shifts, movements.DRIVER_SHIFTS_SQL),
     "waits_after_dropoff": (jobs.waits_after_dropoff, movements.WAITS_AFTER_DROPOFF_SQL),
     "last_known_places": (jobs.last_known_places, movements.LAST_KNOWN_PLACES_SQL),
+    "shareable_trips": (jobs.shareable_trips, sharing.SHAREABLE_TRIPS_SQL),
     "earnings_cube": (jobs.earnings_cube, earnings.EARNINGS_CUBE_SQL),
     "unusual_traffic": (jobs.unusual_traffic, outliers.UNUSUAL_TRAFFIC_SQL),
     "hot_spots": (jobs.hot_spots, outliers.HOT_SPOTS_SQL),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import cleaning, fleet, flow, movements
+from fleetpulse.operators import cleaning, fleet, flow, movements, sharing
 from fleetpulse.operators.medians import exact_medians
 from fleetpulse.plans import corrections, merge
 from trip_rows import raw_frame, trip
@@ -93,3 +93,22 @@ def test_importance_solves_the_flow_equation(spark):
     assert [got[v].importance for v in range(10)] == [pytest.approx(x, rel=1e-4) for x in want]
     assert (got[9].trips_from, got[8].trips_to) == (0, 0)
     assert flow.area_importance(rows.limit(0)).count() == 0
+
+
+def test_shareable_trips_meet_across_boxes(spark):
+    # Pickups on both sides of the date line, half a mile and five minutes apart; a third trip ends too far away.
+    rows = [
+        ("d1", "v1", 0, 600, 179.996, 10.0, 179.0, 10.5),
+        ("d2", "v2", 300, 900, -179.997, 10.0, 179.0, 10.51),
+        (None, "v3", 300, 960, -179.997, 10.0, 179.0, 10.53),
+        ("d4", "v1", 10, 700, 179.996, 10.0, 179.0, 10.5),
+        ("d5", "v5", 301, 900, 179.996, 10.0, 179.0, 10.5),
+        ("d6", "v6", 0, 600, None, 10.0, 179.0, 10.5),
+    ]
+    trips = spark.createDataFrame(
+        rows, "driver string, vehicle string, p long, d long, pickup_longitude double, pickup_latitude double, "
+        "dropoff_longitude double, dropoff_latitude double"
+    ).selectExpr("*", "timestamp_ntz'2013-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, p) as pickup_ts",
+                 "timestamp_ntz'2013-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, d) as dropoff_ts")
+    got = {r.driver: r.partners for r in sharing.shareable_trips(trips).collect()}
+    assert got == {"d1": 1, "d2": 3, "d4": 2, "d5": 2}
