@@ -14,10 +14,11 @@ expressions, joins and aggregations.
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.linking import linked_groups
@@ -26,8 +27,10 @@ from fleetpulse.session import ensure_checkpoint_dir
 
 BLOCKS = 4
 PARTS = 4
+BETWEEN_WORDS = "\t\v\f\r" + string.punctuation
 LONG_WORDS = 12
 LONG_LINE = 2_000
+BROADCAST_LINES = 1_000_000
 FEW_WORDS = 2 * PARTS
 # Bit counts are summed in lanes of 31 bits, two to a whole number. A text of at most 2 GB has
 # too few words to fill a lane.
@@ -40,39 +43,40 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     The line is what it is compared by: its lower-case words with one space between them. The id is its hash.
     """
-    # Whole texts are normalised at once, as a pattern is slow to apply line by line.
     lower = F.lower(F.coalesce(F.col(text), F.lit("")))
-    split = F.split(F.regexp_replace(lower, r"[\s\p{Punct}&&[^\n]]+", " "), "\n")
-    rows = plain(docs, doc_id=F.col(doc_id), lines=split).select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+    spaced = F.regexp_replace(F.translate(lower, BETWEEN_WORDS, " " * len(BETWEEN_WORDS)), " {2,}", " ")
+    split = F.split(spaced, "\n")
+    # Here and below, outer explodes keep Spark from working out an array twice, first to see whether it is empty.
+    rows = plain(docs, doc_id=F.col(doc_id), lines=split).select("doc_id", F.posexplode_outer("lines").alias("line_no", "line"))
     rows = rows.select("doc_id", "line_no", F.trim("line").alias("line")).where("line <> ''")
     return rows.select("doc_id", "line_no", F.xxhash64("line").alias("id"), "line")
 
 
-def letters_of(line: str) -> Column:
-    return F.replace(F.col(line), F.lit(" "), F.lit(""))
+def measured(lines: DataFrame) -> DataFrame:
+    """Add ``letters`` (the line without spaces) and ``words`` (their number), which are worked out once a line."""
+    letters = lines.withColumn("letters", F.replace(F.col("line"), F.lit(" "), F.lit("")))
+    return letters.withColumn("words", F.length("line") - F.length("letters") + 1)
 
 
-def word_count(line: str) -> Column:
-    return F.length(line) - F.length(letters_of(line)) + 1
+def all_but_one_part(lines: DataFrame) -> DataFrame:
+    """Add ``keys``: hashes of each measured line without its first, second, ... part.
 
-
-def all_but_one_part(line: str) -> Column:
-    """Hashes of a line without its first, second, ... part. Lines of few or very long words are parted by letters.
-
-    The parts are also laid as if the line were one unit shorter, so that lines whose lengths differ by one can meet.
+    Lines of few or very long words are parted by letters. The parts are also laid as if the line were one unit
+    shorter, so that lines whose lengths differ by one can meet.
     """
-    words = word_count(line)
-    by_letters = (words < FEW_WORDS) | (F.length(letters_of(line)) > LONG_WORDS * words)
-    units = F.when(by_letters, F.length(line)).otherwise(words)
+    by_letters = (F.col("words") < FEW_WORDS) | (F.length("letters") > LONG_WORDS * F.col("words"))
+    lines = lines.withColumn("by_letters", by_letters).withColumn(
+        "units", F.when(F.col("by_letters"), F.length("line")).otherwise(F.col("words"))
+    )
     keys = []
     for part in range(PARTS):
-        for length in (units, units - 1):
+        for length in (F.col("units"), F.col("units") - 1):
             before = F.floor(length * part / PARTS).cast("int")
             after = F.floor(length * (PARTS - 1 - part) / PARTS).cast("int")
-            start = F.when(by_letters, F.left(F.col(line), before)).otherwise(_words(line, before))
-            end = F.when(by_letters, F.right(F.col(line), after)).otherwise(_words(line, -after))
+            start = F.when(F.col("by_letters"), F.left(F.col("line"), before)).otherwise(_words("line", before))
+            end = F.when(F.col("by_letters"), F.right(F.col("line"), after)).otherwise(_words("line", -after))
             keys.append(F.xxhash64(F.lit(part), before, start, end))
-    return F.array_distinct(F.array(*keys))
+    return lines.withColumn("keys", F.array_distinct(F.array(*keys)))
 
 
 def _words(line: str, count: Column) -> Column:
@@ -90,10 +94,10 @@ def middles(one: str, other: str) -> list[Column]:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """``id``, ``weight`` and ``bits`` (the SimHash) of lines with an ``id`` each."""
-    letters = letters_of("line")
-    units = F.when(F.length(letters) > LONG_WORDS * word_count("line"), F.split(letters, "")).otherwise(F.split("line", " "))
-    hashes = lines.select("id", "weight", F.explode(units).alias("word")).select("id", "weight", F.xxhash64("word").alias("hash"))
+    """``id``, ``weight`` and ``bits`` (the SimHash) of measured lines with an ``id`` each."""
+    long = F.length("letters") > LONG_WORDS * F.col("words")
+    units = F.when(long, F.split("letters", "")).otherwise(F.split("line", " "))
+    hashes = lines.select("id", "weight", F.explode_outer(units).alias("word")).select("id", "weight", F.xxhash64("word").alias("hash"))
     ones = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
     counted = hashes.groupBy("id", "weight").agg(
         F.count("*").alias("n"),
@@ -117,14 +121,14 @@ def meeting_lines(distinct: DataFrame) -> DataFrame:
     width = 64 // BLOCKS
     block = [F.shiftrightunsigned("bits", width * b).bitwiseAND(F.lit((1 << width) - 1)) for b in range(BLOCKS)]
     blocks = F.array(*[F.xxhash64(F.lit(f"{a}-{b}"), block[a], block[b]) for a, b in combinations(range(BLOCKS), 2)])
+    distinct = measured(distinct)
     # A line under ten letters may only differ from a longer one, and from that by a letter.
-    parted = distinct.where(F.length("line") >= 9).select(F.explode(all_but_one_part("line")).alias("key"), "id", "weight")
+    parted = all_but_one_part(distinct.where(F.length("line") >= 9)).select(F.explode_outer("keys").alias("key"), "id", "weight")
     hashed = simhashes(distinct).select(F.explode(blocks).alias("key"), "id", "weight")
-    # Most keys belong to one line only. Laid out by key once, the posts serve both to find the shared keys and to
-    # pick their lines. Each line is listed once under a key and has many keys, so no key holds a large share.
-    posts = parted.unionByName(hashed).repartition("key")
-    shared = posts.groupBy("key").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one <> other")
-    return posts.join(shared.select("key"), "key")
+    # Most keys belong to one line only. A line is listed once under a key and has many keys, so even a key that
+    # every third line has is a small share of all.
+    sharing = F.count("*").over(Window.partitionBy("key"))
+    return parted.unionByName(hashed).withColumn("sharing", sharing).where("sharing > 1").drop("sharing")
 
 
 def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,7 +143,10 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
     lines = lines_of(docs, doc_id, text)
     distinct = lines.groupBy("id").agg(F.first("line").alias("line"), F.count("*").alias("weight"))
     posts = meeting_lines(distinct).checkpoint()
-    involved = posts.select("id").distinct()
+    # Up to BROADCAST_LINES ids go to every task; more are joined by shuffling.
+    involved = posts.select("id").distinct().checkpoint()
+    if involved.count() <= BROADCAST_LINES:
+        involved = F.broadcast(involved)
     known = lines.select("id", "line").join(involved, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -155,10 +162,11 @@ def duplicate_lines(spark: SparkSession, docs: DataFrame, *, doc_id: str = "doc_
         return near.where("levenshtein(rest[0], rest[1], allowed) >= 0").select("a", "b")
 
     roots = linked_groups(posts, confirm)
-    places = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    hashed = lines.select("doc_id", "line_no", "id").checkpoint()
+    places = hashed.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     grouped = places.join(roots, "id", "left").select("id", "first", F.coalesce("root", "id").alias("group_id"))
     firsts = grouped.groupBy("group_id").agg(F.min("first").alias("first"))
     groups = grouped.select("id", "group_id").join(firsts, "group_id")
-    return lines.select("doc_id", "line_no", "id").join(groups, "id").select(
+    return hashed.join(groups, "id").select(
         "doc_id", "line_no", "group_id", (F.struct("doc_id", "line_no") == F.col("first")).alias("kept")
     )
