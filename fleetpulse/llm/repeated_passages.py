@@ -1,22 +1,19 @@
-"""Remove passages that an earlier document already holds, with suffix trees split by prefix.
-
-A window is ``WINDOW`` consecutive words. Its words form the start of a suffix
-of its document, and two windows are equal if those suffixes run below the same
-node of a suffix tree, ``WINDOW`` words deep. One tree over a corpus fits no
-memory, so the suffixes are split into groups:
-
-* A suffix goes to the group of its smallest word sequence of ``GRAM`` words (by
-  hash) within the window. Equal windows have the same one, so they meet, and
-  neighbouring windows mostly do too, so a group gets stretches of text instead
-  of one copy of the text per suffix.
-* Groups of a single document hold no repeat and are never built.
-* A group of more than ``GROUP_WINDOWS`` windows would not fit a task. Its prefix
-  is lengthened to the whole window, which leaves one tree node per group, and
-  all a node has to tell is its smallest document: a plain minimum.
-
-Trees are built level by level: suffixes get equal names for their first 1, 2, 4
-... words if the names of both halves are equal. Names for ``WINDOW`` words are
-the deep inner nodes, and these are the repeats.
+"""Remove passages that an earlier document already holds, by naming equal word sequences within small groups.
+
+A window is ``WINDOW`` consecutive words. All windows of a corpus fit no memory, so
+they are split into groups in which equal windows are sure to meet:
+
+* A window goes to the group of its smallest word sequence of ``GRAM`` words (by
+  hash). Equal windows have the same one, and neighbouring windows mostly do too,
+  so a group gets stretches of text instead of one copy of the text per window.
+* Groups of a single document hold no repeat and are never searched.
+* A group of more than ``GROUP_WINDOWS`` windows would not fit a task. It is split
+  by the whole window instead, and all that is left to tell is each window's
+  smallest document: a plain minimum.
+
+Within a group no suffix tree is built. Word sequences of 1, 2, 4 ... words get equal
+names if the names of both halves are equal, up to ``WINDOW`` words. Windows with
+equal names are the repeats.
 """
 
 from __future__ import annotations
@@ -236,7 +233,7 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
         )
         return rows.join(groups, "doc_id")
 
-    from_trees = (
+    from_groups = (
         texts_of(False).mapInArrow(_cut_stretches, "key long, doc_id long, start long, stretch binary")
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_search_groups, "doc_id long, start long, end long")
@@ -244,11 +241,11 @@ def drop_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     windows = texts_of(True).mapInArrow(_name_windows, "one long, two long, doc_id long, start long")
     windows = windows.where("one is not null and two is not null").repartition("one", "two")
     nodes = windows.groupBy("one", "two").agg(F.min(F.struct("doc_id", "start")).alias("least"))
-    from_nodes = windows.join(nodes, ["one", "two"]).where("doc_id > least.doc_id").select(
+    from_windows = windows.join(nodes, ["one", "two"]).where("doc_id > least.doc_id").select(
         "doc_id", "start", (F.col("start") + WINDOW).alias("end")
     )
     # One entry per repeated stretch of a single document.
-    spans = from_trees.unionByName(from_nodes).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = from_groups.unionByName(from_windows).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     kept = rows.join(copies, "doc_id", "left").join(spans, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept binary"
     )
