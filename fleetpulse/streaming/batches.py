@@ -15,11 +15,6 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[s
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
-def replace_partitions(rows: DataFrame, path: str, key: str) -> None:
-    """Put these rows in place of those that have the same values of ``key``; others stay as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-
-
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows stored so far; none if nothing has been written yet."""
     nothing = spark.createDataFrame([], schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -195,3 +196,21 @@ def test_each_silence_raises_one_alert(spark, scratch_dir):
                  for r in feed_stream.raised_alerts(spark, state).collect())
     # 250 to 490 minutes is four hours to the second; the silence after 1000 is not final yet.
     assert got == [("pausing", 250, 14400), ("pausing", 491, 14400), ("quiet", 5, 14400)]
+
+
+def test_a_batch_over_many_days_writes_few_files(spark, scratch_dir):
+    first = dt.datetime(2013, 1, 1, 10)
+    days = [(first + dt.timedelta(days=n)).strftime("%Y-%m-%d") for n in range(60)]
+    rows = [trip(f"{day} 10:00:00", f"{day} 10:40:00", driver=str(n)) for n, day in enumerate(days)]
+    # The third batch replaces trips of one day alone; the other days keep their totals.
+    late = trip(f"{days[7]} 08:00:00", f"{days[7]} 10:40:00", 9.0, driver="7")
+    for batch, part in enumerate((rows[:40], rows[20:], [late])):
+        trip_stream.process_trip_batch(raw_frame(spark, part), batch, f"{scratch_dir}/state")
+    files = [f for f in Path(scratch_dir).rglob("*.parquet") if f.is_file()]
+    assert len(files) < 60
+    clean = cleaning.clean_trips(raw_frame(spark, [*rows, late]))
+    assert trip_stream.current_average_speeds(spark, f"{scratch_dir}/state").collect() == speeds.average_speeds(clean).collect()
+    assert trip_stream.current_quality_counters(spark, f"{scratch_dir}/state").first().clean == 60
+    assert _rounded(trip_stream.current_peak_periods(spark, f"{scratch_dir}/state").collect()) == _rounded(
+        earnings.peak_periods(clean).collect()
+    )
