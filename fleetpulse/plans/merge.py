@@ -7,7 +7,8 @@ table: the old rows for those keys are found with a semi join and the rest
 of the table passes through an anti join. Neither join shuffles the big
 table when the delivery's key set is small, because adaptive execution turns
 them into broadcast joins from the measured size of the delivery side;
-otherwise they run as ordinary shuffle joins. Per key the preferred row
+otherwise they run as ordinary shuffle joins, which share one shuffle of the
+big table because they read the same columns of it. Per key the preferred row
 wins, whichever delivery it came from, so merging the same delivery twice,
 or deliveries in another order, gives the same table.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import assign_period, dedupe_trips, normalize_trips, valid_trips
-from ..schema import CLEAN_COLUMNS, RAW_NAMES, TRIP_KEY
+from ..schema import CLEAN_COLUMNS, RAW_NAMES, TRIP_COLUMNS, TRIP_KEY
 from ..sources.csv_lines import load_trip_csv, malformed_csv_lines
 
 
@@ -30,12 +31,13 @@ def merge_clean_trips(existing: DataFrame, incoming_raw: DataFrame) -> DataFrame
     """The clean table after upserting the valid survivors of ``incoming_raw`` by trip key."""
     new_best = dedupe_trips(valid_trips(normalize_trips(incoming_raw.select(*RAW_NAMES))))
     keys = new_best.select(*TRIP_KEY)
-    old = existing.select(*CLEAN_COLUMNS)
+    # Without the period, which follows from the times, both joins read the same columns and share their shuffle.
+    old = existing.select(*TRIP_COLUMNS)
     touched_old = old.join(keys, _key_match(old, keys), "left_semi")
     untouched = old.join(keys, _key_match(old, keys), "left_anti")
-    contenders = touched_old.drop("period").withColumn("parse_ok", F.lit(True)).unionByName(new_best)
-    winners = assign_period(dedupe_trips(contenders)).select(*CLEAN_COLUMNS)
-    return untouched.unionByName(winners)
+    contenders = touched_old.withColumn("parse_ok", F.lit(True)).unionByName(new_best)
+    winners = dedupe_trips(contenders).select(*TRIP_COLUMNS)
+    return assign_period(untouched.unionByName(winners)).select(*CLEAN_COLUMNS)
 
 
 def incremental_trip_merge(existing: DataFrame, delivery_lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
