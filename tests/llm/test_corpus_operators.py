@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -185,6 +186,22 @@ def test_fuzzy_lines_keep_the_first(spark):
     assert got == {(0, 0): True, (0, 1): True, (1, 0): True, (1, 1): False, (2, 0): False}
 
 
+def test_fuzzy_lines_leave_no_shuffle_files_of_their_steps(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = manager.getAllFiles()
+        names = {files.apply(i).getName() for i in range(files.size())}
+        return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+    before = shuffle_files()
+    fuzzy_lines.duplicate_lines(spark, frame(spark, ["one line of text here\nand another", "one line of text hero"]))
+    until = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_fuzzy_lines_link_edited_lines(spark):
     # Lines and typing errors are made up for this test.
     rng = random.Random(6)
