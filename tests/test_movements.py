@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 
@@ -112,3 +113,33 @@ def test_shareable_trips_meet_across_boxes(spark):
                  "timestamp_ntz'2013-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, d) as dropoff_ts")
     got = {r.driver: r.partners for r in sharing.shareable_trips(trips).collect()}
     assert got == {"d1": 1, "d2": 3, "d4": 2, "d5": 2}
+
+
+def test_shareable_trips_equal_comparing_all_pairs(spark):
+    # Made-up trips all over the Earth, many of them near a pole or the date line.
+    rng = random.Random(3)
+    places = [(rng.uniform(-180, 180), rng.choice([-1, 1]) * rng.uniform(80, 90)) for _ in range(150)]
+    places += [(rng.choice([-1, 1]) * rng.uniform(170, 180), rng.uniform(-80, 80)) for _ in range(250)]
+    places += [(rng.uniform(-30, 30), rng.uniform(-30, 30)) for _ in range(200)]
+    rows = [(f"d{i}", f"v{i % 50}", rng.randrange(5000), *place, *place) for i, place in enumerate(places)]
+    pickup = "timestamp_ntz'2013-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, t)"
+    trips = spark.createDataFrame(
+        rows, "driver string, vehicle string, t long, pickup_longitude double, pickup_latitude double, "
+        "dropoff_longitude double, dropoff_latitude double"
+    ).selectExpr("*", f"{pickup} as pickup_ts", f"{pickup} as dropoff_ts").drop("t")
+
+    def miles(a, b):
+        (lon1, lat1), (lon2, lat2) = [map(math.radians, row[3:5]) for row in (a, b)]
+        chord = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        return 2 * 3_959 * math.asin(math.sqrt(min(1, chord)))
+
+    for apart_s, apart_miles in ((900, 300.0), (300, 1500.0)):
+        want = {a[0]: sum(a[1] != b[1] and abs(a[2] - b[2]) <= apart_s and miles(a, b) <= apart_miles for b in rows) for a in rows}
+        got = {r.driver: r.partners for r in sharing.shareable_trips(trips, apart_s, apart_miles).collect()}
+        assert got == {driver: n for driver, n in want.items() if n}
+        assert len(got) > 100
+
+
+def test_shareable_trips_are_copied_to_few_boxes(spark):
+    trips = spark.range(20_000).selectExpr("id % 86400 * 37 as t", "-74 + rand(1) / 2 as lon", "40.5 + rand(2) / 2 as lat")
+    assert sharing.in_reach(trips, 300, 1.0, "lon", "lat").count() < 4 * 20_000
