@@ -57,6 +57,41 @@ def test_chunked_encoding_equals_that_of_whole_texts(vocabularies):
             assert not text or b(text).tolist() == whole_b(text)
 
 
+def test_texts_encoded_together_keep_their_own_ids(vocabularies):
+    texts = ["", "left out", *odd_texts(2000), " ", "a ", " b", "word", "", ""]
+    whole_a, whole_b = libraries(vocabularies, False)
+    for encoder, whole, before in (
+        (encoders.byte_level_encoder(vocabularies[0], False), whole_a, ""), (encoders.piece_encoder(vocabularies[1]), whole_b, " ")
+    ):
+        batch = pa.array([(before + t).encode() if t else b"" for t in texts], pa.binary())[2:]
+        ids, sizes = encoder.encode_all(batch)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [whole(t) if t else [] for t in texts[2:]]
+
+
+def test_new_words_reach_the_tokenizer_in_one_text(vocabularies, monkeypatch):
+    import tokenizers
+
+    given = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.inner = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    made = tokenizers.Tokenizer.from_str(vocabularies[0])
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Stub", (), {"from_str": staticmethod(lambda _: Counting(made))}))
+    encoder = encoders.byte_level_encoder.__wrapped__(vocabularies[0], False)
+    text = "".join(f" word{i}" for i in range(500))
+    assert encoder(text).tolist() == made.encode(text, add_special_tokens=False).ids
+    assert len(given) == 1
+
+
 def test_forgetting_chunks_changes_no_ids(vocabularies, monkeypatch):
     monkeypatch.setattr(encoders, "CACHED_CHARACTERS", 100)
     whole, _ = libraries(vocabularies, True)
