@@ -68,6 +68,23 @@ def test_texts_encoded_together_keep_their_own_ids(vocabularies):
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [whole(t) if t else [] for t in texts[2:]]
 
 
+def test_alignment_encodes_about_a_megabyte_at_once(vocabularies, monkeypatch):
+    given = []
+    encode_all = encoders.Encoder.encode_all
+
+    def noted(self, texts):
+        given.append(texts.nbytes)
+        return encode_all(self, texts)
+
+    monkeypatch.setattr(encoders.Encoder, "encode_all", noted)
+    texts = [b"many words " * 9_000] * 40  # made up for this test: 4 MB
+    rows = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    kinds = pa.schema([("doc_id", pa.int64()), ("a_ids", pa.list_(pa.int32())), ("b_ids", pa.list_(pa.int32()))])
+    found = list(token_alignment.encode_batches(iter([rows]), *vocabularies, kinds))
+    assert sum(map(len, found)) == 40
+    assert max(given) < 1_100_000
+
+
 def test_new_words_reach_the_tokenizer_in_one_text(vocabularies, monkeypatch):
     import tokenizers
 
