@@ -66,6 +66,22 @@ def test_word_probabilities_sum_over_all_segmentations():
     assert found == pytest.approx(math.log(total))
 
 
+def test_words_too_improbable_for_floats_are_solved_in_logs(monkeypatch):
+    edges = lattice.lattice_edges({(p, e): -3.0 - len(p) for p in (b"a", b"b", b"ab") for e in (False, True)})
+    for word in (b"ab" * 3, b"ab" * 40):
+        solved = []
+        for safe in (1e-250, 1.0):  # with 1.0, no word is probable enough for floats
+            monkeypatch.setattr(lattice, "SAFE_MASS", safe)
+            inside, at_end = {}, {}
+            lattice.expected_pieces(lattice.paths(word, edges, 2), inside, at_end)
+            solved.append({"score": lattice.word_score(word, edges, 2), **inside, "end": sum(at_end.values())})
+        assert solved[0] == pytest.approx(solved[1])
+        assert solved[0]["end"] == pytest.approx(1.0)
+    monkeypatch.setattr(lattice, "SAFE_MASS", 1e-250)
+    one, two = (lattice.word_score(b"ab" * n, edges, 2) for n in (1000, 2000))
+    assert math.isfinite(two) and two == pytest.approx(2 * one, rel=0.01)
+
+
 def test_text_likelihoods_beat_nothing_seen(spark, vocabulary):
     texts = [" ".join(words(i, 60)) for i in range(40)]
     docs = frame(spark, texts).selectExpr("doc_id", "text", "lang", "doc_id >= 5 as learn")
