Waits after drop-offs: work the waits out once and share their shuffles

Symptom: waits_after_dropoff shuffled far more than it read: 736 MB written and 1,688 MB read for 2 million trips (0.08 GB).
Evidence: The plan worked the waits out five times, once for the counts and twice for each median, and sent the trips through a second shuffle to sum up each vehicle's days.
Fix: Both medians and the count come from one pass over the waits. The sums of a day, and of a stretch of values in a median, are read off its last row, so they need no shuffle of their own.
Effect: at 1 GB of input CPU 1659 -> 1214 s, shuffle 9.23 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 336 -> 340 MB; at 6 GB of input CPU 7228 -> 5134 s, shuffle 56.42 -> 42.74 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 4.26 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1606 -> 1138 s, shuffle 8.50 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_medians(rows: DataFrame, keys: list[str], value: str, width: float) -> DataFrame:
-    """The median of ``value`` per key; of an even number of values, the mean of the middle two.
+def exact_medians(rows: DataFrame, keys: list[str], value: str, width: float | Column) -> DataFrame:
+    """The median of ``value`` per key, and how many ``values`` it has; of an even number, the mean of the middle two.
 
-    Values are first counted in stretches of ``width``. Only the one or two stretches that hold the middle
-    are put in order, so no task sorts a whole group. Keys and values must not be null.
+    Values are first counted in stretches of ``width``, which may depend on the key. They are put in order within
+    their stretch only, so no task sorts a whole group. Keys and values must not be null.
     """
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("n")).withColumn("stretch", F.floor(F.col(value) / width))
+    within = Window.partitionBy(*keys, "stretch").orderBy(value)
+    # The join below asks for known stretches. Asked for here, it holds for both of its sides, and they share one shuffle.
+    placed = counted.where(F.col("stretch").isNotNull()).withColumns({
+        "place": F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, 0)), "next": F.lead(value).over(within),
+    })
     group = Window.partitionBy(*keys)
     so_far = group.orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
-    stretches = counted.groupBy(*keys, "stretch").agg(F.sum("n").alias("held")).select(
+    # The place of a stretch's last value is the number of values that it holds.
+    stretches = placed.where(F.col("next").isNull()).withColumnRenamed("place", "held").select(
         *keys, "stretch", "held", (F.sum("held").over(so_far) - F.col("held")).alias("before"), F.sum("held").over(group).alias("all")
     )
     lower, upper = F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1
-    middle = stretches.where((F.col("before") < upper) & (F.col("before") + F.col("held") >= lower))
-    place = Window.partitionBy(*keys, "stretch").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.join(middle, [*keys, "stretch"]).withColumn("rank", F.col("before") + F.sum("n").over(place))
+    middle = stretches.where((F.col("before") < upper) & (F.col("before") + F.col("held") >= lower)).drop("held")
+    ranked = placed.join(middle, [*keys, "stretch"]).withColumn("rank", F.col("before") + F.col("place"))
     return ranked.where((F.col("rank") >= lower) & (F.col("rank") - F.col("n") < upper)).groupBy(*keys).agg(
-        F.avg(value).alias(value)
+        F.avg(value).alias(value), F.max("all").alias("values")
     )

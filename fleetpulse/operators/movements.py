@@ -56,13 +56,16 @@ def _best_so_far(rows: DataFrame, best: Column, order: list[str]) -> DataFrame:
 
     ``rows`` have ``vehicle`` and ``day``; rows where ``best`` is null add nothing.
     """
-    days = rows.groupBy("vehicle", "day").agg(F.min(best).alias("day_best"))
+    # Ordered by every column, so that the days' summaries read the same columns as the rows and share their shuffle.
+    others = [c for c in rows.columns if c not in ("vehicle", "day", *order)]
+    today = Window.partitionBy("vehicle", "day").orderBy(*order, *others)
+    known = rows.where("vehicle is not null and day is not null").withColumns({
+        "today": F.min(best).over(today.rowsBetween(Window.unboundedPreceding, -1)), "next": F.lead("day").over(today),
+    })
+    days = known.where("next is null").select("vehicle", "day", F.least("today", best).alias("day_best"))
     before = Window.partitionBy("vehicle").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select("vehicle", "day", F.min("day_best").over(before).alias("carried"))
-    today = Window.partitionBy("vehicle", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("today", F.min(best).over(today)).join(carried, ["vehicle", "day"]).withColumn(
-        "earlier", F.least("today", "carried")
-    ).drop("today", "carried")
+    return known.join(carried, ["vehicle", "day"]).withColumn("earlier", F.least("today", "carried")).drop("today", "next", "carried")
 
 
 def waits(trips: DataFrame) -> DataFrame:
@@ -100,9 +103,15 @@ def waits_after_dropoff(trips: DataFrame) -> DataFrame:
         F.floor(F.pmod("start", F.lit(DAY_S)) / 3600).cast("int").alias("hour"),
         (F.col("end") - F.col("start")).alias("wait_s"), miles("from_lon", "from_lat", "to_lon", "to_lat").alias("empty_miles"),
     )
-    counts = known.groupBy(*keys).agg(F.count("*").alias("waits"))
-    return counts.join(exact_medians(known, keys, "wait_s", 60), keys).join(
-        exact_medians(known, keys, "empty_miles", 0.25), keys
+    # Both measures are taken from one pass over the waits.
+    measured = known.select(*keys, F.inline(F.array(
+        F.struct(F.lit(False).alias("in_miles"), F.col("wait_s").cast("double").alias("value")),
+        F.struct(F.lit(True).alias("in_miles"), F.col("empty_miles").alias("value")),
+    )))
+    medians = exact_medians(measured, [*keys, "in_miles"], "value", F.when(F.col("in_miles"), 0.25).otherwise(60))
+    return medians.groupBy(*keys).agg(
+        F.max("values").alias("waits"), F.max(F.when(~F.col("in_miles"), F.col("value"))).alias("wait_s"),
+        F.max(F.when(F.col("in_miles"), F.col("value"))).alias("empty_miles"),
     )
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import math
 import random
+import re
 import statistics
 
 import numpy as np
@@ -29,6 +32,12 @@ def test_medians_of_any_width_equal_sorting(spark, width):
     assert got == {k: pytest.approx(statistics.median(vs)) for k, vs in groups.items()}
 
 
+def test_medians_come_with_counts_and_widths_may_differ_by_key(spark):
+    rows = spark.createDataFrame([(k, float(v)) for k in (1, 2) for v in (3, 3, 3, 8, 20, 90)[k - 1:]], "k int, v double")
+    got = exact_medians(rows, ["k"], "v", F.when(F.col("k") == 1, 0.5).otherwise(60)).collect()
+    assert sorted((r.k, r.v, r["values"]) for r in got) == [(1, 5.5, 6), (2, 8.0, 5)]
+
+
 def test_shifts_end_after_exactly_six_hours(spark):
     rows = [
         day_trip(1, "08:00", "09:00", driver="a"), day_trip(1, "15:00", "15:30", driver="a"),  # six hours later: a new shift
@@ -54,6 +63,56 @@ def test_a_wait_begins_when_no_trip_of_the_vehicle_runs(spark):
     assert sorted(r.end - r.start for r in found) == [0, 49 * 3600]
 
 
+def test_waits_equal_looking_at_all_trips_of_the_vehicle(spark):
+    # Made-up trips: some last for days, some lack an id or a place, and some rows come twice.
+    rng = random.Random(5)
+    midnight = dt.datetime(2013, 1, 1)
+    raw = []
+    for _ in range(250):
+        start = rng.randrange(6 * 1440)
+        times = [str(midnight + dt.timedelta(minutes=m)) for m in (start, start + rng.choices([5, 10, 30, 2000], [20, 20, 20, 1])[0])]
+        lon = {f"{end}_longitude": rng.choice([None, 0.0, -73.985, -73.995, -74.005]) for end in ("pickup", "dropoff")}
+        raw.append(trip(*times, vehicle=rng.choice([None, "V", "W", "X", "Y"]), driver=rng.choice([None, "a", "b"]), **lon,
+                        pickup_latitude=40.755, dropoff_latitude=40.755))
+    typed = cleaning.clean_trips_with(raw_frame(spark, raw + raw[:50]), fleet.COORDINATES)
+    got = {(r.lon, r.hour): (r.waits, r.wait_s, r.empty_miles) for r in movements.waits_after_dropoff(typed).collect()}
+
+    trips = [r for r in typed.collect() if r.vehicle is not None]
+
+    def by_name(r):
+        return r.driver is None, r.driver or ""
+
+    found = collections.defaultdict(list)
+    for vehicle, end in {(r.vehicle, r.dropoff_ts) for r in trips}:
+        own = [r for r in trips if r.vehicle == vehicle]
+        later = [r for r in own if r.pickup_ts >= end]
+        if later and not any(r.pickup_ts < end < r.dropoff_ts for r in own):
+            last = min((r for r in own if r.dropoff_ts == end), key=by_name)
+            following = min(later, key=lambda r: (r.pickup_ts, r.dropoff_ts, by_name(r)))
+            a, b = last.dropoff_longitude, following.pickup_longitude
+            if a and b:
+                miles = 2 * 3_959 * math.asin(math.cos(math.radians(40.755)) * abs(math.sin(math.radians(b - a) / 2)))
+                found[math.floor(a * 100), end.hour].append(((following.pickup_ts - end).total_seconds(), miles))
+    assert len(found) > 10
+    assert got == {k: (len(v), *[pytest.approx(statistics.median(m), abs=1e-9) for m in zip(*v)]) for k, v in found.items()}
+
+
+def test_waits_are_worked_out_once_for_all_columns(spark):
+    place = dict.fromkeys(fleet.COORDINATES, 40.5)
+    rows = [day_trip(day, f"{h:02d}:00", f"{h:02d}:20", **place) for day in range(1, 5) for h in range(8, 20)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = movements.waits_after_dropoff(cleaning.clean_trips_with(raw_frame(spark, rows), fleet.COORDINATES))
+        assert sum(r.waits for r in report.collect()) == len(rows) - 1
+        plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"SortMergeJoin [^\n]*\[vehicle#\d+, day#", plan)) == 1
+    # The trips go to their vehicle's days once, and so does what each day needs to know of those before.
+    assert len(re.findall(r"- Exchange hashpartitioning\(vehicle#\d+, day#", plan)) == 2
+
+
 def test_no_trips_give_empty_reports(spark):
     none = cleaning.clean_trips_with(raw_frame(spark, []), fleet.COORDINATES)
     assert movements.driver_shifts(none).count() == movements.waits_after_dropoff(none).count() == 0
