@@ -27,6 +27,7 @@ from ..functions.numbers import exact, is_finite, to_double
 from ..functions.timecols import epoch_seconds, from_epoch_seconds, parse_wallclock
 
 DEFAULT_HOURS = (24, 4, 1)
+STRETCH_BITS = 7  # leading distances are compared over stretches of 2 ** 7 ticks
 
 
 def _ntz(value: dt.datetime | str) -> Column:
@@ -222,6 +223,29 @@ def dyadic_blocks(first: Column, last: Column, levels: int) -> Column:
     return F.filter(F.array(*parts), lambda b: b.isNotNull())
 
 
+def _on_ticks(spans: DataFrame, levels: int, *measures: Column) -> DataFrame:
+    """Aggregate spans (``hours``, ``first`` to ``last`` tick index) at every tick that they cover.
+
+    ``measures`` are aggregates that can be taken in two steps: per block of ticks, then over a tick's blocks.
+    """
+    blocks = spans.withColumn("b", F.explode(dyadic_blocks(F.col("first"), F.col("last"), levels)))
+    per_block = blocks.groupBy("hours", F.col("b.level").alias("level"), F.col("b.block").alias("block")).agg(*measures)
+    in_block = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
+    return per_block.withColumn("tick_index", F.explode(in_block)).groupBy("hours", "tick_index").agg(*measures)
+
+
+def _able_to_lead(spans: DataFrame, greatest: DataFrame) -> DataFrame:
+    """The parts of spans whose distance reaches the least leading one of their stretch of ticks."""
+    least = greatest.groupBy("hours", F.shiftright("tick_index", STRETCH_BITS).alias("stretch")).agg(F.min("distance").alias("least"))
+    stretches = F.sequence(F.shiftright("first", STRETCH_BITS), F.shiftright("last", STRETCH_BITS))
+    # One row per horizon and stretch of time, however many drivers and drop-offs there are.
+    able = spans.withColumn("stretch", F.explode(stretches)).join(F.broadcast(least), ["hours", "stretch"]).where("distance >= least")
+    start = F.shiftleft("stretch", STRETCH_BITS)
+    return able.withColumns({
+        "first": F.greatest("first", start), "last": F.least("last", start + ((1 << STRETCH_BITS) - 1)),
+    })
+
+
 def leaders_on_grid(
     events_s: DataFrame, t0: int, t1: int, step_s: int, hours: tuple[int, ...]
 ) -> DataFrame:
@@ -229,40 +253,35 @@ def leaders_on_grid(
 
     Each span of a driver's constant window total covers a range of ticks.
     Rather than copying it to every tick, the range is split into at most
-    two aligned blocks per level of a binary tree over the ticks; the
-    best (driver, total) and the row count are aggregated per block, and
-    each tick then combines the blocks that cover it. Rows grow with
-    spans x log(ticks), not with drivers x ticks, and ticks that no window
-    covers cost nothing.
+    two aligned blocks per level of a binary tree over the ticks; measures
+    are aggregated per block, and each tick then combines the blocks that
+    cover it. Rows grow with spans x log(ticks), not with drivers x ticks,
+    and ticks that no window covers cost nothing.
+
+    Spark sorts what it aggregates to a text, so the greatest distances are
+    found first, as numbers, and only spans that can reach them are then
+    asked for their driver.
     """
     # No span outlasts the widest window, and no block its span.
     levels = (max(hours) * 3600 // step_s + 1).bit_length()
-    spans = window_spans(events_s, t0, step_s, hours)
     lo = F.greatest(F.col("span_from"), F.lit(t0))
     hi = F.least(F.coalesce(F.col("span_next") - step_s, F.lit(t1)), F.lit(t1))
-    first = ((lo - F.lit(t0)) / F.lit(step_s)).cast("bigint")
-    last = ((hi - F.lit(t0)) / F.lit(step_s)).cast("bigint")
-    in_blocks = spans.where(lo <= hi).select(
-        "hours", "driver", "distance", "n", F.explode(dyadic_blocks(first, last, levels)).alias("b")
-    )
-    per_block = _leader_of(
-        in_blocks.select("hours", F.col("b.level").alias("level"), F.col("b.block").alias("block"),
-                         "driver", "distance", "n"),
-        ["hours", "level", "block"],
-    ).select("hours", "level", "block", F.col("best").alias("block_best"), F.col("trips").alias("block_n"))
-
-    in_block = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
-    covered = per_block.select("hours", F.explode(in_block).alias("tick_index"), "block_best", "block_n")
-    best = covered.groupBy("hours", "tick_index").agg(
-        F.min("block_best").alias("best"), F.sum("block_n").alias("trips")
+    spans = window_spans(events_s, t0, step_s, hours).where(lo <= hi).select(
+        "hours", "driver", "distance", "n",
+        ((lo - F.lit(t0)) / F.lit(step_s)).cast("bigint").alias("first"),
+        ((hi - F.lit(t0)) / F.lit(step_s)).cast("bigint").alias("last"),
     )
+    # Both uses of this read the distance and the trips, so it is worked out once.
+    greatest = _on_ticks(spans, levels, F.max("distance").alias("distance"), F.sum("n").alias("n")).where("n > 0")
+    able = _able_to_lead(spans, greatest).withColumn("best", F.struct((-F.col("distance")).alias("neg"), "driver"))
+    best = _on_ticks(able, levels, F.min("best").alias("best")).join(greatest, ["hours", "tick_index"])
     tick = F.lit(t0) + F.col("tick_index") * F.lit(step_s)
     return best.select(
         from_epoch_seconds(tick).alias("as_of"),
         F.col("hours").cast("int").alias("hours"),
         F.col("best.driver").alias("driver"),
-        to_double(-F.col("best.neg")).alias("distance"),
-        F.col("trips").cast("bigint").alias("trips"),
+        to_double(F.col("distance")).alias("distance"),
+        F.col("n").cast("bigint").alias("trips"),
     )
 
 
